@@ -28,7 +28,7 @@ def match_keywords(texts: DataFrame, keywords: list[str] = MEDICAL_KEYWORDS) ->
     """
     kws = F.array(*[F.lit(k.lower()) for k in _distinct_in_order(keywords)])
     low = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    found = F.filter(kws, lambda k: F.locate(k, low) > 0)
+    found = F.filter(kws, lambda k: low.contains(k))
     return texts.select("doc_id", found.alias("keywords"))
 
 

@@ -86,9 +86,10 @@ def extractor_stats(doc_files: DataFrame, candidates: DataFrame,
         F.sum(F.when(F.col("error").isNull(), F.length(F.coalesce("text", F.lit(""))))).alias("chars"),
     )
     failed = F.coalesce(F.col("failed"), F.lit(False))
-    # One row per configured extractor: a handful of rows to broadcast.
-    backends = doc_files.sparkSession.createDataFrame(extractors, "backend string, priority int")
-    grid = doc_files.select("doc_id").crossJoin(F.broadcast(backends))
+    # One row per document and configured extractor, made in place.
+    listed = F.array(*[F.struct(F.lit(n).alias("backend"), F.lit(p).cast("int").alias("priority"))
+                       for n, p in extractors])
+    grid = doc_files.select("doc_id", F.inline(listed))
     return grid.join(per, ["doc_id", "backend", "priority"], "left").select(
         "doc_id", "backend", "priority", failed.alias("failed"),
         F.when(failed, F.col("error")).alias("error"),

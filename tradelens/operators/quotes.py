@@ -107,3 +107,38 @@ def level_tick_quality(quotes: DataFrame, level: int = 1) -> DataFrame:
         F.sum(F.when(F.col("_short"), F.col("_n")).otherwise(0)).alias("short_book"),
         F.sum(F.when(F.col("_invalid"), F.col("_n")).otherwise(0)).alias("invalid_tick"),
     )
+
+
+# The stored quote schema, in column order.
+QUOTE_SCHEMA = (
+    "timestamp timestamp, date date, bids array<double>, asks array<double>, qtys array<double>, "
+    "ccypair string, quoteId string, name string"
+)
+
+
+def write_quotes(quotes: DataFrame, path: str, mode: str = "append") -> None:
+    """Create (``mode='overwrite'``) or bulk-append the quote store.
+
+    Rows are stored unchanged, repeats included, in folders
+    ``yyyymm=<year*100+month of date>``; within each file they are sorted
+    by ccypair then timestamp, so Parquet row-group statistics skip most of
+    a month for a one-pair, short-range lookup.  Range partitioning on
+    (yyyymm, ccypair, timestamp) spreads a hot pair over many tasks, each
+    writing few month folders.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError("mode must be 'append' or 'overwrite'")
+    keyed = quotes.select(*QUOTE_COLUMNS, month_key("date").alias("yyyymm"))
+    (
+        keyed.repartitionByRange("yyyymm", "ccypair", "timestamp")
+        .sortWithinPartitions("yyyymm", "ccypair", "timestamp")
+        .write.mode(mode)
+        .partitionBy("yyyymm")
+        .parquet(path)
+    )
+
+
+def read_quotes(spark, path: str) -> DataFrame:
+    """The quote store with its declared schema plus ``yyyymm``; filters on
+    ``yyyymm`` prune month folders, filters on pair and time reach the scan."""
+    return spark.read.schema(QUOTE_SCHEMA + ", yyyymm int").parquet(path)

@@ -180,3 +180,64 @@ def trade_report(trades: DataFrame, rows_per_page: int = 30) -> DataFrame:
         (F.pmod(F.col("k"), F.lit(rows_per_page)) + 1).cast("int").alias("row_no"),
         "cells",
     )
+
+
+# Amount columns read as numbers; the other trade columns stay text.
+NUMERIC_FIELDS = ["from_amt", "to_amt", "exchange_rate"]
+
+# CSV dialect of trade files: '"' quotes and escapes (doubled quotes),
+# values kept exactly, including surrounding white space.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
+def read_trades_csv(spark, path: str) -> DataFrame:
+    """Load trade CSV files with a header into typed rows.
+
+    Every field is read as text (no type inference); header names are
+    trimmed and lowercased and known aliases renamed; the amounts become
+    doubles when they are plain decimal numbers, else null; empty fields
+    are null; unknown columns pass through as text.
+    """
+    from tradelens.functions.text import plain_decimal_to_double
+
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    named = normalize_columns(raw)
+    return named.select(*[
+        plain_decimal_to_double(c).alias(c) if c in NUMERIC_FIELDS else F.col(c).cast("string").alias(c)
+        for c in named.columns
+    ])
+
+
+def write_trades_csv(trades: DataFrame, path: str) -> None:
+    """Write trades as CSV under ``path`` with one header line and no index,
+    replacing earlier output.  Values are written exactly (quoted when they
+    hold a comma, quote or line break); null is an empty field."""
+    (
+        trades.write.mode("overwrite")
+        .options(**CSV_OPTIONS)
+        .option("quoteAll", "false")
+        .option("emptyValue", '""')
+        .option("nullValue", "")
+        .csv(path)
+    )
+
+
+def read_written_csv(spark, path: str) -> DataFrame:
+    """Read back a trade CSV exactly as text: every column a string, and an
+    empty field as '' rather than null."""
+    raw = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("inferSchema", "false")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .csv(path)
+    )
+    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw.columns])

@@ -87,17 +87,24 @@ def insert_users(users: DataFrame, requests: DataFrame, now: dt.datetime) -> Dat
     """The register after a batch: existing rows plus one row per accepted
     request, id = highest existing id + request_no (unique, above all
     existing ids, gaps allowed), created_at = ``now``."""
+    return users.select(*USER_COLUMNS).unionByName(new_user_rows(requests, users, users, now))
+
+
+def new_user_rows(requests: DataFrame, register: DataFrame, id_base: DataFrame, now: dt.datetime) -> DataFrame:
+    """Rows to add for the requests accepted against ``register``: id =
+    highest id of ``id_base`` + request_no, created_at = ``now``.
+
+    The highest id is a scalar subquery (one value), not a join.
+    """
     if now.tzinfo is None:
         now = now.replace(tzinfo=dt.timezone.utc)
-    accepted = request_outcomes(requests, users).where("accepted")
-    top = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    # ``top`` is one row: a broadcast of it costs nothing.
-    new_rows = accepted.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("request_no")).cast("long").alias("id"),
+    accepted = request_outcomes(requests, register).where("accepted")
+    top = id_base.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    return accepted.select(
+        (top + F.col("request_no")).cast("long").alias("id"),
         "full_name", "email",
         F.lit(now).cast("timestamp").alias("created_at"),
     )
-    return users.select(*USER_COLUMNS).unionByName(new_rows)
 
 
 def rejected_requests(requests: DataFrame, users: DataFrame) -> DataFrame:

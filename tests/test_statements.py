@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tradelens.operators import tables
-from tradelens.plans import statements, statements_sql
+from tradelens.plans import fx, fx_sql, statements, statements_sql
 
 CELLS = ["statement_cells"]
+LAYOUT = ["layout_words", "layout_boxes"]
 
 CASES = {
-    "concat_tables": (statements.concat_tables, statements_sql.CONCAT_TABLES_SQL),
-    "promote_header": (statements.promote_header, statements_sql.PROMOTE_HEADER_SQL),
-    "statements_to_trades": (statements.statements_to_trades, statements_sql.STATEMENTS_TO_TRADES_SQL),
-    "export_tables": (statements.export_tables, statements_sql.EXPORT_TABLES_SQL),
+    "concat_tables": (statements.concat_tables, statements_sql.CONCAT_TABLES_SQL, CELLS),
+    "promote_header": (statements.promote_header, statements_sql.PROMOTE_HEADER_SQL, CELLS),
+    "statements_to_trades": (statements.statements_to_trades, statements_sql.STATEMENTS_TO_TRADES_SQL, CELLS),
+    "export_tables": (statements.export_tables, statements_sql.EXPORT_TABLES_SQL, CELLS),
+    "statement_run": (statements.statement_run, statements_sql.STATEMENT_RUN_SQL, CELLS + ["fx_quotes"]),
+    "ruled_tables": (statements.ruled_tables, statements_sql.RULED_TABLES_SQL, LAYOUT),
+    "reports_to_trades": (statements.reports_to_trades, statements_sql.REPORTS_TO_TRADES_SQL, LAYOUT),
+    "trade_report": (fx.trade_report, fx_sql.TRADE_REPORT_SQL, ["fx_trades"]),
 }
 
 
@@ -24,8 +29,8 @@ CASES = {
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_against_sql(spark, sf_small, odd_dir, name, which):
     folder = sf_small if which == "small" else odd_dir
-    job, sql = CASES[name]
-    assert_same(job(spark, folder), sql, folder, CELLS)
+    job, sql, inputs = CASES[name]
+    assert_same(job(spark, folder), sql, folder, inputs)
 
 
 SCHEMA = "doc_id string, page int, table_no int, row_no int, cells array<string>"
@@ -54,7 +59,8 @@ def test_header_rule_by_hand(spark):
 
 def test_extra_cells_and_concat_order(spark):
     long_row = [str(i) for i in range(11)]
-    df = spark.createDataFrame([("z.pdf", 2, 1, 1, ["h"]), ("z.pdf", 1, 1, 2, long_row)], SCHEMA)
+    # The page-1 row comes first, so it is the header even though it is listed second.
+    df = spark.createDataFrame([("z.pdf", 2, 1, 1, long_row), ("z.pdf", 1, 1, 2, ["h"])], SCHEMA)
     t = tables.statements_to_trades(df).collect()
     assert len(t) == 1 and t[0].account == "8" and t[0].extra == ["9", "10"]
     seq = [(r.seq, r.page) for r in tables.concat_tables(df).orderBy("seq").collect()]

@@ -340,3 +340,29 @@ WHERE ccypair = 'EURUSD'
 QUOTE_HISTORY_SQL = """SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, quoteId, name, bids, asks, qtys, date)
          AS INTEGER) AS rank, "timestamp", date, bids, asks, qtys, ccypair, quoteId, name
 FROM fx_quotes WHERE ccypair = 'USDJPY'"""
+
+
+def _fixed(col: str, places: int) -> str:
+    plain = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({col}, '{plain}') "
+        f"THEN CAST(CAST(round(CAST({col} AS DECIMAL(38,10)), {places}) AS DECIMAL(38,{places})) AS VARCHAR) "
+        f"ELSE {col} END, '')"
+    )
+
+
+# Statement trades laid out as paged report lines (30 lines a page).
+TRADE_REPORT_SQL = f"""WITH body AS (
+  SELECT source_file AS doc_id, txn_number,
+    [coalesce(trade_datetime, ''), coalesce(buy_sell, ''), coalesce(from_ccy, ''), coalesce(to_ccy, ''),
+     {_fixed('from_amt', 2)}, {_fixed('to_amt', 2)}, {_fixed('exchange_rate', 4)},
+     coalesce(txn_number, ''), coalesce(account, '')] AS cells
+  FROM fx_trades
+), lines AS (
+  SELECT doc_id, cells, row_number() OVER (PARTITION BY doc_id ORDER BY txn_number NULLS FIRST, cells) AS k FROM body
+  UNION ALL
+  SELECT DISTINCT source_file, ['TradeDateTime', 'Buy/Sell', 'From CCY', 'To CCY', 'From Amt', 'To Amt',
+                               'Exchange Rate', 'Txn Number', 'Account'], 0 FROM fx_trades
+)
+SELECT doc_id, CAST(k // 30 + 1 AS INTEGER) AS page, 1 AS table_no, CAST(k % 30 + 1 AS INTEGER) AS row_no, cells
+FROM lines"""

@@ -1,0 +1,28 @@
+"""Reference SQL (DuckDB) for the storage jobs, over views named after the
+tables: what the quote store and the trade CSV files must hold."""
+
+from __future__ import annotations
+
+from tradelens.operators.trades import TRADE_FIELDS
+
+_PLAIN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+
+# The quote store read back: every row unchanged, filed under its date's month.
+INGEST_QUOTES_SQL = """SELECT "timestamp", date, bids, asks, qtys, ccypair, quoteId, name,
+  CAST(year(date) * 100 + month(date) AS INTEGER) AS yyyymm
+FROM fx_quotes"""
+
+# Trades written as CSV and read back as text: null comes back as ''.
+WRITE_TRADES_CSV_SQL = "SELECT " + ", ".join(
+    f"coalesce({c}, '') AS {c}" for c in ["source_file", *TRADE_FIELDS]
+) + " FROM fx_trades"
+
+
+def _typed(c: str) -> str:
+    if c in ("from_amt", "to_amt", "exchange_rate"):
+        return f"CASE WHEN regexp_full_match({c}, '{_PLAIN}') THEN CAST({c} AS DOUBLE) END AS {c}"
+    return f"nullif({c}, '') AS {c}"
+
+
+# Trade CSV files loaded with typed amounts; empty fields are null.
+READ_TRADES_CSV_SQL = "SELECT " + ", ".join(_typed(c) for c in ["source_file", *TRADE_FIELDS]) + " FROM fx_trades"

@@ -127,75 +127,179 @@ def lookback_ticks(trades: DataFrame, quotes: DataFrame, lookback: float = 30, l
     return t.select(*KEY, "ccypair", "position", "quote_time", "quote_id", "venue", "bid", "ask")
 
 
-def routed_ticks(positioned: DataFrame, pivot: str = "USD") -> DataFrame:
-    """Choose each key's lookup from which candidates have rows, and keep the
-    ticks that take part in it.
-
-    Pivot trades use the direct pair if it has any row, else the reverse.
-    Cross trades use the first of routes 1-4 with rows on both legs; the
-    i-th tick of leg 1 pairs with the i-th of leg 2, so only positions below
-    the shorter leg's count are kept.
+# Candidate roles of a key: the direct and reverse pair for pivot trades,
+# the four pivot legs for cross trades.
+PIVOT_ROLES = ["xy", "yx"]
+CROSS_ROLES = ["xp", "px", "yp", "py"]
+
+
+def _whole_seconds(lookback: float) -> int:
+    if float(lookback) != int(lookback) or lookback <= 0:
+        raise ValueError("lookback must be a positive whole number of seconds")
+    return int(lookback)
+
+
+def second_quotes(quotes: DataFrame, level: int = 1) -> DataFrame:
+    """Quotes pre-aggregated per (ccypair, second): rows, usable rows, and
+    the extremes of the usable level prices, direct and inverted.
+
+    Trade times are whole seconds, so a lookback window of whole seconds
+    holds whole quote seconds; counting and ranging per second first makes
+    the later join independent of the tick rate.  The aggregate is partial
+    per task, so a hot pair costs one row per second, not one per tick.
     """
+    bid, ask = book_level("bids", level), book_level("asks", level)
+    q_us = F.unix_micros(F.col("timestamp"))
+    ticks = quotes.select(
+        "ccypair", _floor_div(q_us, _US).alias("sec"), bid.alias("bid"), ask.alias("ask"),
+    ).withColumn("valid", usable(F.col("bid"), F.col("ask")))
+    ok = F.col("valid")
+    return ticks.groupBy("ccypair", "sec").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(ok).alias("usable"),
+        F.max(F.when(ok, F.col("bid"))).alias("bid_max"),
+        F.min(F.when(ok, F.col("bid"))).alias("bid_min"),
+        F.max(F.when(ok, F.col("ask"))).alias("ask_max"),
+        F.min(F.when(ok, F.col("ask"))).alias("ask_min"),
+        F.max(F.when(ok, invert(F.col("ask")))).alias("inv_bid_max"),
+        F.min(F.when(ok, invert(F.col("ask")))).alias("inv_bid_min"),
+        F.max(F.when(ok, invert(F.col("bid")))).alias("inv_ask_max"),
+        F.min(F.when(ok, invert(F.col("bid")))).alias("inv_ask_min"),
+    )
+
+
+def _roles(pivot: str) -> Column:
+    """Array of (role, pair) structs for each key, by trade kind."""
     legs = _legs(pivot)
-    wk = Window.partitionBy(*KEY)
 
-    def rows_of(pair: Column) -> Column:
-        return F.sum(F.when(F.col("ccypair") == pair, 1).otherwise(0)).over(wk)
+    def of(names: list[str]) -> Column:
+        return F.array(*[F.struct(F.lit(r).alias("role"), legs[r].alias("pair")) for r in names])
+
+    return F.when(is_pivot_trade(pivot), of(PIVOT_ROLES)).otherwise(of(CROSS_ROLES))
+
+
+def window_stats(keys: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
+                 pivot: str = "USD") -> DataFrame:
+    """Per key: row and usable counts of every candidate role's window, and
+    the (inverted) price extremes of the direct and reverse pair.
+
+    Keys explode into their roles and the one or two ``lookback``-wide
+    buckets of seconds their window touches; per-second quotes take the
+    bucket of their second.  An equi-join on (pair, bucket) with the exact
+    window as a residual meets each quote second once per role.
+    """
+    span = _whole_seconds(lookback)
+    t_s = F.unix_seconds(F.col("trade_time"))
+    cand = (
+        keys.select(*KEY, t_s.alias("_t_s"), F.inline(_roles(pivot)))
+        .withColumn("_bucket", F.explode(F.sequence(
+            _floor_div(F.col("_t_s") - span, span), _floor_div(F.col("_t_s") - 1, span))))
+    )
+    secs = second_quotes(quotes, level).withColumn("_bucket", _floor_div(F.col("sec"), span))
+    joined = cand.join(secs.withColumnRenamed("ccypair", "pair"), ["pair", "_bucket"]).where(
+        (F.col("sec") >= F.col("_t_s") - span) & (F.col("sec") < F.col("_t_s"))
+    )
 
-    counted = positioned.select("*", *[rows_of(c).alias(f"_n_{k}") for k, c in legs.items()])
-    n = {k: F.col(f"_n_{k}") for k in legs}
+    def of(role: str, c: Column) -> Column:
+        return F.when(F.col("role") == role, c)
+
+    aggs = []
+    for r in PIVOT_ROLES + CROSS_ROLES:
+        aggs.append(F.coalesce(F.sum(of(r, F.col("rows"))), F.lit(0)).cast("long").alias(f"n_{r}"))
+    for r in PIVOT_ROLES:
+        aggs.append(F.coalesce(F.sum(of(r, F.col("usable"))), F.lit(0)).cast("long").alias(f"v_{r}"))
+    for name, prefix in (("xy", ""), ("yx", "inv_")):
+        aggs += [
+            F.max(of(name, F.col(f"{prefix}bid_max"))).alias(f"{name}_bid_max"),
+            F.min(of(name, F.col(f"{prefix}bid_min"))).alias(f"{name}_bid_min"),
+            F.max(of(name, F.col(f"{prefix}ask_max"))).alias(f"{name}_ask_max"),
+            F.min(of(name, F.col(f"{prefix}ask_min"))).alias(f"{name}_ask_min"),
+        ]
+    return joined.groupBy(*KEY).agg(*aggs)
+
+
+def choose_lookup(keys: DataFrame, stats: DataFrame, pivot: str = "USD") -> DataFrame:
+    """Every key with its lookup: 'direct' if the direct pair's window has
+    rows, else 'reverse' (even when empty) for pivot trades; 'cross' with
+    the first route whose two legs both have rows, or none, for the rest.
+    USD lookups carry their ranges and counts already."""
+    j = keys.join(stats, KEY, "left")
+    n = {r: F.coalesce(F.col(f"n_{r}"), F.lit(0)) for r in PIVOT_ROLES + CROSS_ROLES}
+    pivot_trade = is_pivot_trade(pivot)
     route = (
-        F.when(is_pivot_trade(pivot), F.lit(None))
+        F.when(pivot_trade, F.lit(None))
         .when((n["xp"] > 0) & (n["py"] > 0), 1)
         .when((n["xp"] > 0) & (n["yp"] > 0), 2)
         .when((n["px"] > 0) & (n["py"] > 0), 3)
         .when((n["px"] > 0) & (n["yp"] > 0), 4)
         .cast("int")
     )
-    lookup = F.when(is_pivot_trade(pivot), F.when(n["xy"] > 0, "direct").otherwise("reverse")).when(
-        route.isNotNull(), "cross"
-    )
-
-    with_route = counted.withColumn("route", route).withColumn("lookup", lookup)
-    lk, r = F.col("lookup"), F.col("route")
-    leg1 = _case([(lk == "direct", legs["xy"]), (lk == "reverse", legs["yx"])]
-                 + [(r == no, legs[spec[0]]) for no, spec in ROUTES.items()])
-    rows1 = _case([(lk == "direct", n["xy"]), (lk == "reverse", n["yx"])]
-                  + [(r == no, n[spec[0]]) for no, spec in ROUTES.items()])
+    direct = n["xy"] > 0
+    lookup = F.when(pivot_trade, F.when(direct, "direct").otherwise("reverse")).when(route.isNotNull(), "cross")
+    legs = _legs(pivot)
+    r = F.col("route")
+    leg1 = _case([(r == no, legs[spec[0]]) for no, spec in ROUTES.items()])
     leg2 = _case([(r == no, legs[spec[1]]) for no, spec in ROUTES.items()])
-    rows2 = _case([(r == no, n[spec[1]]) for no, spec in ROUTES.items()])
-    with_legs = with_route.select("*", leg1.alias("leg1"), rows1.cast("long").alias("leg1_rows"),
-                                  leg2.alias("leg2"), rows2.cast("long").alias("leg2_rows"))
-    slots = F.when(F.col("leg2").isNull(), F.col("leg1_rows")).otherwise(F.least("leg1_rows", "leg2_rows"))
-    keep = ((F.col("ccypair") == F.col("leg1")) | F.coalesce(F.col("ccypair") == F.col("leg2"), F.lit(False))) & (
-        F.col("position") < slots
-    )
-    labels = cross_label(pivot)
-    return with_legs.where(F.col("lookup").isNotNull() & keep).select(
-        *KEY, "lookup", "route", labels.alias("cross_used"), "leg1", "leg1_rows", "leg2", "leg2_rows",
-        "ccypair", "position", "quote_time", "bid", "ask",
-    )
+    counted = {k: F.col(f"_n_{k}") for k in n}
+    rows1 = _case([(r == no, counted[spec[0]]) for no, spec in ROUTES.items()])
+    rows2 = _case([(r == no, counted[spec[1]]) for no, spec in ROUTES.items()])
 
+    def pick(field: str) -> Column:
+        return F.when(pivot_trade, F.when(direct, F.col(f"xy_{field}")).otherwise(F.col(f"yx_{field}")))
 
-def cross_label(pivot: str = "USD") -> Column:
-    """'EURUSD * USDJPY'-style label of the chosen cross route."""
-    legs = _legs(pivot)
-    r = F.col("route")
-    return _case([
-        (r == no, F.concat(F.lit(prefix), legs[l1], F.lit(op), legs[l2]))
-        for no, (l1, l2, prefix, op) in ROUTES.items()
-    ])
+    with_route = j.select(*KEY, route.alias("route"), lookup.alias("lookup"),
+                          *[n[k].alias(f"_n_{k}") for k in n], F.col("v_xy"), F.col("v_yx"),
+                          *[pick(f).alias(f) for f in ("bid_max", "bid_min", "ask_max", "ask_min")])
+    lk = F.col("lookup")
+    found = F.when(lk == "direct", F.col("_n_xy")).when(lk == "reverse", F.col("_n_yx"))
+    usable_n = F.when(lk == "direct", F.coalesce("v_xy", F.lit(0))).when(lk == "reverse", F.coalesce("v_yx", F.lit(0)))
+    return with_route.select(
+        *KEY, "lookup", "route", cross_label(pivot).alias("cross_used"),
+        F.when(lk == "direct", legs["xy"]).when(lk == "reverse", legs["yx"]).alias("ccypair_used"),
+        F.when(pivot_trade, lk == "reverse").alias("reciprocal"),
+        leg1.alias("leg1"), rows1.cast("long").alias("leg1_rows"),
+        leg2.alias("leg2"), rows2.cast("long").alias("leg2_rows"),
+        found.cast("long").alias("ticks_found"), usable_n.cast("long").alias("ticks_valid"),
+        "bid_max", "bid_min", "ask_max", "ask_min",
+    )
 
 
-def aligned_slots(routed: DataFrame) -> DataFrame:
-    """One row per slot: a tick of the chosen pair (pivot trades) or an
-    aligned pair of leg ticks (cross trades), with its rate and validity.
+def cross_slots(routed: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1) -> DataFrame:
+    """Position-aligned tick pairs of each routed cross key's two legs.
 
-    Groups by (key, position) on the existing trade-key partitioning.
+    Only the two chosen legs are joined at tick level.  Each leg's window
+    ticks are numbered from 0 by (time, quote id, venue, bid, ask); the
+    i-th ticks of both legs form slot i, for i below the shorter leg's
+    count.  Output: key, route, ``position``, both legs' times and prices,
+    ``valid`` and the cross ``rate_bid`` / ``rate_ask``.
     """
-    is1 = F.col("ccypair") == F.col("leg1")
-    is2 = F.coalesce(F.col("ccypair") == F.col("leg2"), F.lit(False))
-    g = routed.groupBy(*KEY, "lookup", "route", "cross_used", "leg1", "leg1_rows", "leg2", "leg2_rows", "position").agg(
+    span = _whole_seconds(lookback) * _US
+    legs = F.array(F.struct(F.lit(1).alias("leg"), F.col("leg1").alias("ccypair")),
+                   F.struct(F.lit(2).alias("leg"), F.col("leg2").alias("ccypair")))
+    t_us = F.unix_micros(F.col("trade_time"))
+    cand = (
+        routed.where(F.col("lookup") == "cross")
+        .select(*KEY, "route", "leg1_rows", "leg2_rows", t_us.alias("_t_us"), F.inline(legs))
+        .withColumn("_bucket", F.explode(F.sequence(
+            _floor_div(F.col("_t_us") - span, span), _floor_div(F.col("_t_us") - 1, span))))
+    )
+    q_us = F.unix_micros(F.col("timestamp"))
+    ticks = quotes.select(
+        "ccypair", F.col("timestamp").alias("quote_time"), q_us.alias("_q_us"),
+        _floor_div(q_us, span).alias("_bucket"),
+        F.col("quoteId").alias("quote_id"), F.col("name").alias("venue"),
+        book_level("bids", level).alias("bid"), book_level("asks", level).alias("ask"),
+    )
+    hit = cand.join(ticks, ["ccypair", "_bucket"]).where(
+        (F.col("_q_us") >= F.col("_t_us") - span) & (F.col("_q_us") < F.col("_t_us"))
+    )
+    order = Window.partitionBy(*KEY, "leg").orderBy("quote_time", "quote_id", "venue", "bid", "ask")
+    numbered = hit.repartition(*KEY).select(
+        *KEY, "route", "leg1_rows", "leg2_rows", "leg", "quote_time", "bid", "ask",
+        (F.row_number().over(order) - 1).cast("int").alias("position"),
+    ).where(F.col("position") < F.least("leg1_rows", "leg2_rows"))
+    is1, is2 = F.col("leg") == 1, F.col("leg") == 2
+    g = numbered.groupBy(*KEY, "route", "position").agg(
         F.max(F.when(is1, F.col("quote_time"))).alias("leg1_time"),
         F.max(F.when(is2, F.col("quote_time"))).alias("leg2_time"),
         F.max(F.when(is1, F.col("bid"))).alias("b1"),
@@ -204,76 +308,60 @@ def aligned_slots(routed: DataFrame) -> DataFrame:
         F.max(F.when(is2, F.col("ask"))).alias("a2"),
     )
     b1, a1, b2, a2 = (F.col(c) for c in ("b1", "a1", "b2", "a2"))
-    lk, r = F.col("lookup"), F.col("route")
-    valid = F.when(lk == "cross", usable(b1, a1, b2, a2)).otherwise(usable(b1, a1))
+    r = F.col("route")
+    valid = usable(b1, a1, b2, a2)
     # Cross formulas evaluated left to right in double, as written:
     # 1: b1*b2, a1*a2; 2: b1/a2, a1/b2; 3: (1/a1)*b2, (1/b1)*a2; 4: (1/a1)/a2, (1/b1)/b2.
-    bid = (
-        F.when(lk == "direct", b1)
-        .when(lk == "reverse", invert(a1))
-        .when(r == 1, b1 * b2)
-        .when(r == 2, F.try_divide(b1, a2))
-        .when(r == 3, invert(a1) * b2)
-        .when(r == 4, F.try_divide(invert(a1), a2))
-    )
-    ask = (
-        F.when(lk == "direct", a1)
-        .when(lk == "reverse", invert(b1))
-        .when(r == 1, a1 * a2)
-        .when(r == 2, F.try_divide(a1, b2))
-        .when(r == 3, invert(b1) * a2)
-        .when(r == 4, F.try_divide(invert(b1), b2))
-    )
-    return g.select(
-        "*", valid.alias("valid"),
-        F.when(valid, bid).alias("rate_bid"),
-        F.when(valid, ask).alias("rate_ask"),
-    )
-
-
-def key_rates(slots: DataFrame) -> DataFrame:
-    """Per trade key with any lookup rows: the choice, tick counts and the
-    extremes of the valid rates."""
-    return slots.groupBy(*KEY, "lookup", "route", "cross_used", "leg1", "leg1_rows", "leg2", "leg2_rows").agg(
-        F.count(F.lit(1)).alias("ticks_found"),
-        F.count_if(F.col("valid")).alias("ticks_valid"),
-        F.max("rate_bid").alias("bid_max"),
-        F.min("rate_bid").alias("bid_min"),
-        F.max("rate_ask").alias("ask_max"),
-        F.min("rate_ask").alias("ask_min"),
+    bid = (F.when(r == 1, b1 * b2).when(r == 2, F.try_divide(b1, a2))
+           .when(r == 3, invert(a1) * b2).when(r == 4, F.try_divide(invert(a1), a2)))
+    ask = (F.when(r == 1, a1 * a2).when(r == 2, F.try_divide(a1, b2))
+           .when(r == 3, invert(b1) * a2).when(r == 4, F.try_divide(invert(b1), b2)))
+    return g.select("*", valid.alias("valid"), F.when(valid, bid).alias("rate_bid"),
+                    F.when(valid, ask).alias("rate_ask"))
+
+
+def cross_ranges(slots: DataFrame) -> DataFrame:
+    """Per routed cross key: usable slots and the extremes of their rates."""
+    return slots.groupBy(*KEY).agg(
+        F.count_if(F.col("valid")).alias("_valid_slots"),
+        F.max("rate_bid").alias("_bid_max"), F.min("rate_bid").alias("_bid_min"),
+        F.max("rate_ask").alias("_ask_max"), F.min("rate_ask").alias("_ask_min"),
     )
 
 
-def rates_by_key(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
-                 pivot: str = "USD") -> tuple[DataFrame, DataFrame]:
-    """(keys, key rates) for a trade table."""
+def per_key_rates(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
+                  pivot: str = "USD") -> DataFrame:
+    """Lookup choice, counts and rates for every distinct trade key."""
     keys = trade_keys(with_trade_key(trades))
-    slots = aligned_slots(routed_ticks(with_positions(lookback_join(keys, quotes, lookback, level, pivot)), pivot))
-    return keys, key_rates(slots)
+    chosen = choose_lookup(keys, window_stats(keys, quotes, lookback, level, pivot), pivot)
+    ranges = cross_ranges(cross_slots(chosen, quotes, lookback, level))
+    j = chosen.join(ranges, KEY, "left")
+    is_cross = F.col("lookup") == "cross"
 
+    def take(name: str) -> Column:
+        return F.when(is_cross, F.col(f"_{name}")).otherwise(F.col(name)).alias(name)
 
-def complete_rates(keys: DataFrame, rates: DataFrame, pivot: str = "USD") -> DataFrame:
-    """Rates for every key, including keys whose candidates had no rows:
-    pivot trades then fall back to the (empty) reverse pair, cross trades
-    have no route."""
-    r = rates.alias("r")
-    joined = keys.alias("k").join(r, KEY, "left")
-    legs = _legs(pivot)
-    pivot_trade = is_pivot_trade(pivot)
-    lookup = F.coalesce(F.col("lookup"), F.when(pivot_trade, F.lit("reverse")))
-    return joined.select(
-        *KEY,
-        lookup.alias("lookup"),
-        "route", "cross_used",
-        F.when(lookup == "direct", legs["xy"]).when(lookup == "reverse", legs["yx"]).alias("ccypair_used"),
-        F.when(pivot_trade, lookup == "reverse").alias("reciprocal"),
+    return j.select(
+        *KEY, "lookup", "route", "cross_used", "ccypair_used", "reciprocal",
         "leg1", "leg1_rows", "leg2", "leg2_rows",
-        F.coalesce("ticks_found", F.lit(0)).cast("long").alias("ticks_found"),
-        F.coalesce("ticks_valid", F.lit(0)).cast("long").alias("ticks_valid"),
-        "bid_max", "bid_min", "ask_max", "ask_min",
+        F.when(is_cross, F.least("leg1_rows", "leg2_rows")).otherwise(F.coalesce("ticks_found", F.lit(0)))
+        .cast("long").alias("ticks_found"),
+        F.when(is_cross, F.coalesce("_valid_slots", F.lit(0))).otherwise(F.coalesce("ticks_valid", F.lit(0)))
+        .cast("long").alias("ticks_valid"),
+        take("bid_max"), take("bid_min"), take("ask_max"), take("ask_min"),
     )
 
 
+def cross_label(pivot: str = "USD") -> Column:
+    """'EURUSD * USDJPY'-style label of the chosen cross route."""
+    legs = _legs(pivot)
+    r = F.col("route")
+    return _case([
+        (r == no, F.concat(F.lit(prefix), legs[l1], F.lit(op), legs[l2]))
+        for no, (l1, l2, prefix, op) in ROUTES.items()
+    ])
+
+
 def _salted_key_for_bad_rows(cols: list[str]) -> Column:
     # Rows without a key never match; give them distinct join values so
     # they do not all hash to one partition.
@@ -289,9 +377,7 @@ def enrich_trades(trades: DataFrame, quotes: DataFrame, lookback: float = 30, le
     columns pass through in order).  ``quotes`` needs timestamp, bids, asks,
     ccypair, quoteId and name.
     """
-    keys, rates = rates_by_key(trades, quotes, lookback, level, pivot)
-    per_key = complete_rates(keys, rates, pivot)
-    return attach_rates(trades, per_key, pivot)
+    return attach_rates(trades, per_key_rates(trades, quotes, lookback, level, pivot), pivot)
 
 
 def attach_rates(trades: DataFrame, per_key: DataFrame, pivot: str = "USD",
@@ -332,13 +418,6 @@ def attach_rates(trades: DataFrame, per_key: DataFrame, pivot: str = "USD",
     ).drop(*([] if carry else ["_good"]))
 
 
-def per_key_rates(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
-                  pivot: str = "USD") -> DataFrame:
-    """Rates and lookup details for every distinct trade key."""
-    keys, rates = rates_by_key(trades, quotes, lookback, level, pivot)
-    return complete_rates(keys, rates, pivot)
-
-
 def usd_rate_range(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
                    pivot: str = "USD") -> DataFrame:
     """Per distinct pivot-trade key: the pair used, whether it was inverted,
@@ -359,8 +438,8 @@ def resolve_cross_route(trades: DataFrame, quotes: DataFrame, lookback: float =
 def cross_rate_range(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
                      pivot: str = "USD") -> DataFrame:
     """Per routed cross-trade key: extremes of the per-pair cross rates."""
-    _, rates = rates_by_key(trades, quotes, lookback, level, pivot)
-    return rates.where(F.col("lookup") == "cross").select(
+    pk = per_key_rates(trades, quotes, lookback, level, pivot)
+    return pk.where(F.col("lookup") == "cross").select(
         *KEY, "cross_used", "bid_max", "bid_min", "ask_max", "ask_min"
     )
 
@@ -369,8 +448,9 @@ def cross_tick_rates(trades: DataFrame, quotes: DataFrame, lookback: float = 30,
                      pivot: str = "USD") -> DataFrame:
     """Every position-aligned pair of leg ticks of each routed cross key."""
     keys = trade_keys(with_trade_key(trades))
-    slots = aligned_slots(routed_ticks(with_positions(lookback_join(keys, quotes, lookback, level, pivot)), pivot))
-    return slots.where(F.col("lookup") == "cross").select(
+    chosen = choose_lookup(keys, window_stats(keys, quotes, lookback, level, pivot), pivot)
+    slots = cross_slots(chosen, quotes, lookback, level)
+    return slots.select(
         *KEY, "position", "leg1_time", "leg2_time", "b1", "a1", "b2", "a2", "valid",
         F.col("rate_bid").alias("cross_bid"), F.col("rate_ask").alias("cross_ask"),
     )

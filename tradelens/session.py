@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session time, AQE with skew-join
-# splitting, and Arrow for the few Python steps.
+# splitting, Arrow for the few Python steps, and no per-call call-site
+# capture while plans are built (it costs JVM round trips per expression).
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.text import is_blank, stem, strip
+from tradelens.operators.ordering import global_index
 
 FORM_FEED = "\f"
 
@@ -122,10 +123,11 @@ def winners(stats: DataFrame) -> DataFrame:
 def best_extraction(candidates: DataFrame, won: DataFrame) -> DataFrame:
     """The winner's pages: ``page`` from 1 in page order, null text as ''."""
     pages = candidates.where(F.col("error").isNull()).join(won, ["doc_id", "backend"], "left_semi")
-    w = Window.partitionBy("doc_id").orderBy("page")
-    return pages.select(
+    numbered = global_index(pages.select("doc_id", "backend", "page", "text"), ["page"], "_n", start=1,
+                            partition_by=["doc_id"])
+    return numbered.select(
         "doc_id", "backend",
-        F.row_number().over(w).cast("int").alias("page"),
+        F.col("_n").cast("int").alias("page"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
 

@@ -1,10 +1,16 @@
 """Numbering rows in a global order without funnelling them through one task.
 
-A window with no PARTITION BY moves every row into a single partition.  Here
-the rows are range-partitioned and sorted by Spark, checkpointed once (so
-both passes see identical partitions), counted per partition, and numbered
-as offset-of-partition + position-in-partition.  Only the per-partition
-counts (one row per partition) are broadcast.
+A window with no PARTITION BY moves every row into a single partition, and a
+window per group moves a hot group into one task.  Here the rows are
+range-partitioned and sorted by Spark on (group, order), counted per
+partition and group, and numbered as offset-of-partition-within-group +
+position-in-partition.  A group that spans many partitions is numbered by
+many tasks.
+
+When the session has a checkpoint folder, the sorted rows are checkpointed
+there once.  Without one the sort is simply recomputed: a partition's rows
+of one group always form one contiguous run of ids, so counts, offsets and
+positions agree between the passes (rows with equal sort keys may swap).
 """
 
 from __future__ import annotations
@@ -12,28 +18,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id() puts the partition index in the upper 31
-# bits and the record number within the partition in the lower 33 bits.
-_RECORD_BITS = 33
-
-
-def global_index(df: DataFrame, order: list[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Add ``name``: the 0- or 1-based position of each row in ``order``.
 
-    Returns the rows sorted by ``order`` with the index as the first column.
+def global_index(df: DataFrame, order: list[Column | str], name: str, start: int = 0,
+                 partition_by: list[str] | None = None) -> DataFrame:
+    """Add ``name``: the 0- or 1-based position of each row in ``order``,
+    counted from ``start`` within each group of ``partition_by`` (or over
+    all rows).  Returns the index as the first column, then ``df``'s columns.
     """
-    sorted_df = df.orderBy(*order).checkpoint(eager=True)
+    groups = list(partition_by or [])
+    sorted_df = df.orderBy(*groups, *order)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # Cut the lineage in the shared checkpoint folder: both passes then
+        # read the same files, and a lost executor does not re-sort.
+        sorted_df = sorted_df.checkpoint(eager=True)
     with_ids = sorted_df.select(
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mono"),
         *df.columns,
     )
-    counts = with_ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a tiny, bounded table.
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), _RECORD_BITS)
-    return (
-        with_ids.join(F.broadcast(offsets), "_pid")
-        .select((F.col("_offset") + local + F.lit(start)).alias(name), *df.columns)
+    # One row per (partition, group): bounded by partitions x groups, not rows.
+    counts = with_ids.groupBy("_pid", *groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
+    )
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_pid", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    if not groups:
+        # Only one row per partition: a tiny table to broadcast.
+        return with_ids.join(F.broadcast(offsets), "_pid").select(
+            (F.col("_offset") + F.col("_mono") - F.col("_first") + F.lit(start)).alias(name), *df.columns
+        )
+    left, right = with_ids.alias("_l"), offsets.alias("_r")
+    cond = F.col("_l._pid") == F.col("_r._pid")
+    for g in groups:
+        cond = cond & F.col(f"_l.{g}").eqNullSafe(F.col(f"_r.{g}"))
+    return left.join(right, cond).select(
+        (F.col("_r._offset") + F.col("_l._mono") - F.col("_r._first") + F.lit(start)).alias(name),
+        *[F.col(f"_l.{c}").alias(c) for c in df.columns],
     )

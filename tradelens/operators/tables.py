@@ -10,7 +10,7 @@ positions come from ``global_index``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.text import is_blank, norm_cell, stem
@@ -118,18 +118,20 @@ def export_lines(rows: DataFrame) -> DataFrame:
     (n from 1 over the document's tables in page, table_no order) and
     ``line_no`` from 1 by row_no within the table.
 
-    Both numberings are windows over one document (or one table), never
-    over the corpus.
+    Both numberings are counted over range partitions, so a document with
+    very many tables, or a very long table, is numbered by many tasks.
     """
     tables = rows.select("doc_id", "page", "table_no").distinct()
-    n = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("page", "table_no"))
-    named = tables.select(
+    numbered = global_index(tables, ["page", "table_no"], "n", start=1, partition_by=["doc_id"])
+    named = numbered.select(
         "doc_id", "page", "table_no",
-        F.concat(stem("doc_id"), F.lit("_table_"), n.cast("string")).alias("table_name"),
+        F.concat(stem("doc_id"), F.lit("_table_"), F.col("n").cast("string")).alias("table_name"),
+    )
+    lines = global_index(rows.select(*POSITION, csv_line().alias("line")), ["row_no"], "line_no", start=1,
+                         partition_by=["doc_id", "page", "table_no"])
+    return lines.join(named, ["doc_id", "page", "table_no"]).select(
+        "table_name", F.col("line_no").cast("int").alias("line_no"), "line"
     )
-    line_no = F.row_number().over(Window.partitionBy("doc_id", "page", "table_no").orderBy("row_no"))
-    lines = rows.select(*POSITION, csv_line().alias("line")).withColumn("line_no", line_no.cast("int"))
-    return lines.join(named, ["doc_id", "page", "table_no"]).select("table_name", "line_no", "line")
 
 
 def write_tables(lines: DataFrame, path: str) -> None:

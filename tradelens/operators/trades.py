@@ -149,10 +149,10 @@ def trade_report(trades: DataFrame, rows_per_page: int = 30) -> DataFrame:
     """Lay each statement file out as report lines: the header, then its
     trades by txn_number, paged ``rows_per_page`` lines to a page.
 
-    Line numbers come from a window per source_file (one report), so work is
-    spread over files, not gathered into one task.
+    Line numbers are counted per source_file over range partitions, so even
+    a very large report is numbered by many tasks.
     """
-    from pyspark.sql import Window
+    from tradelens.operators.ordering import global_index
 
     cells = F.array(
         F.coalesce(F.col("trade_datetime"), F.lit("")),
@@ -166,8 +166,8 @@ def trade_report(trades: DataFrame, rows_per_page: int = 30) -> DataFrame:
         F.coalesce(F.col("account"), F.lit("")),
     )
     body = trades.select(F.col("source_file").alias("doc_id"), "txn_number", cells.alias("cells"))
-    w = Window.partitionBy("doc_id").orderBy(F.asc_nulls_first("txn_number"), "cells")
-    lines = body.select("doc_id", "cells", F.row_number().over(w).alias("k"))
+    lines = global_index(body, [F.asc_nulls_first("txn_number"), "cells"], "k", start=1,
+                         partition_by=["doc_id"]).select("doc_id", "cells", "k")
     header = (
         trades.select(F.col("source_file").alias("doc_id")).distinct()
         .select("doc_id", F.array(*[F.lit(h) for h in REPORT_HEADER]).alias("cells"), F.lit(0).alias("k"))

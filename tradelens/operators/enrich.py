@@ -494,8 +494,8 @@ def enrichment_summary(trades: DataFrame, quotes: DataFrame, lookback: float = 3
     per = bad.unionByName(good).groupBy("outcome").agg(
         F.sum("_n").alias("trades"), F.sum(F.when(F.col("_priced"), F.col("_n")).otherwise(0)).alias("priced")
     )
-    spark = trades.sparkSession
-    labels = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    # All outcomes, made in place as a nine-row table.
+    labels = per.sparkSession.range(1).select(F.explode(F.array(*[F.lit(o) for o in OUTCOMES])).alias("outcome"))
     return labels.join(per, "outcome", "left").select(
         "outcome",
         F.coalesce("trades", F.lit(0)).cast("long").alias("trades"),

@@ -58,9 +58,10 @@ def keyword_document_counts(matches: DataFrame, keywords: list[str] = MEDICAL_KE
     counts = matches.select(F.explode("keywords").alias("keyword")).groupBy("keyword").agg(
         F.count(F.lit(1)).alias("documents")
     )
-    spark = matches.sparkSession
-    listed = spark.createDataFrame([(k, i) for i, k in enumerate(kws, start=1)], "keyword string, position int")
-    # ``listed`` has one row per keyword: the small, bounded side.
+    # One row per listed keyword, made in place: the small, bounded side.
+    listed = matches.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("keyword"), F.lit(i).alias("position")) for i, k in enumerate(kws, start=1)
+    ])))
     return counts.join(F.broadcast(listed), "keyword", "right").select(
         "keyword", "position", F.coalesce("documents", F.lit(0)).cast("long").alias("documents")
     )

@@ -151,3 +151,34 @@ def test_extract_pages_keeps_going(spark):
     assert rows[("good", "utf8", 2)] == ("p2", None)
     assert rows[("bad", "utf8", None)][1].startswith("UnicodeDecodeError")
     assert rows[("bad", "latin1", 1)][0] == "\xff\xfe\xfa"
+
+
+def test_page_dumps_written_per_document(spark, scratch, sf_small):
+    import os
+
+    from tradelens.plans import documents as document_jobs
+
+    dumps = document_jobs.read_documents(spark, sf_small)
+    out = os.path.join(scratch, "page-dumps")
+    doc_ops.write_page_dumps(dumps, out)
+    names = {r.name for r in dumps.select("name").collect()}
+    assert {d.split("=", 1)[1] for d in os.listdir(os.path.join(out, "txt")) if "=" in d} == names
+    back = {r.name: r.value for r in spark.read.text(os.path.join(out, "txt"), wholetext=True).collect()}
+    assert back == {r.name: (r.txt or "\n") for r in dumps.collect()}
+    parsed = {r.name: json.loads(r.value)
+              for r in spark.read.text(os.path.join(out, "json"), wholetext=True).collect()}
+    assert parsed == {r.name: json.loads(r.json) for r in dumps.collect()}
+
+
+def test_match_log_appends(spark, scratch, sf_small):
+    import os
+
+    from tradelens.plans import documents as document_jobs
+
+    matches = document_jobs.screen_documents(spark, sf_small)
+    log = os.path.join(scratch, "match-log")
+    screening.write_match_log(matches, log)
+    screening.write_match_log(matches, log)
+    lines = [r.value for r in spark.read.text(log).collect()]
+    expected = [r.line for r in matches.collect()]
+    assert sorted(lines) == sorted(expected + expected)

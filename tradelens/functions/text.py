@@ -19,7 +19,7 @@ WHITESPACE = (
 
 # A plain decimal number: optional sign, digits, optional decimal point.
 # No thousands separators, no spaces, no exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def strip(col: Column | str) -> Column:
@@ -64,4 +64,4 @@ def stem(col: Column | str) -> Column:
     Like ``pathlib.PurePath.stem``: a leading dot does not start a suffix.
     """
     name = last_segment(col)
-    return F.regexp_replace(name, r"(?<=.)\.[^.]*$", "")
+    return F.regexp_replace(name, r"(?<=.)\.[^.]*\z", "")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Day-first statement time: d/M/yy H:m:s with one or two digit fields,
 # '/' in the date, ':' in the time and exactly one space between.
 TRADE_TIME_PATTERN = (
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 )
 
 # Two-digit years below this pivot are 20yy, the rest 19yy.

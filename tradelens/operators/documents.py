@@ -205,14 +205,16 @@ def write_page_dumps(dumps: DataFrame, path: str) -> None:
     """Write ``name.txt`` and ``name_pages.json`` contents under ``path``,
     one folder per document name (``txt/name=<name>/``, ``json/name=<name>/``),
     replacing earlier output."""
-    for col, sub in (("txt", "txt"), ("json", "json")):
+    for col in ("txt", "json"):
+        # The text writer ends every value with a line break; the dump text
+        # already ends with one, so it is written without its last one.
+        value = F.regexp_replace(F.col(col), r"\n\z", "") if col == "txt" else F.col(col)
         (
-            dumps.select("name", F.col(col).alias("value"))
+            dumps.select("name", value.alias("value"))
             .repartition("name")
             .write.mode("overwrite")
-            .option("lineSep", "")
             .partitionBy("name")
-            .text(f"{path.rstrip('/')}/{sub}")
+            .text(f"{path.rstrip('/')}/{col}")
         )
 
 

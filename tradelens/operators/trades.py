@@ -109,7 +109,7 @@ def counter_amount(trades: DataFrame) -> DataFrame:
     )
 
 
-_CCY = r"^[A-Z]{3}$"
+_CCY = r"^[A-Z]{3}\z"
 
 
 def trade_problems(trades: DataFrame) -> DataFrame:

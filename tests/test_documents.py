@@ -131,12 +131,13 @@ def test_fetch_names_and_errors(spark):
     assert got["https://h.org/fail/x"] == ("x.pdf", None, doc_sources.FETCH_FAILED)
 
 
-def test_glob_regex():
-    import re
+def test_glob_regex(spark):
+    from pyspark.sql import functions as F
 
-    rx = re.compile(doc_sources.glob_regex("*.pdf"))
-    assert rx.match("a.pdf") and rx.match("_a.pdf") and rx.match(".pdf")
-    assert not rx.match("a.PDF")
+    names = spark.createDataFrame([("a.pdf",), ("_a.pdf",), (".pdf",), ("a.PDF",), ("a.pdf\n",)], "n string")
+    rx = doc_sources.glob_regex("*.pdf")
+    got = {r.n: r.ok for r in names.select("n", F.col("n").rlike(rx).alias("ok")).collect()}
+    assert got == {"a.pdf": True, "_a.pdf": True, ".pdf": True, "a.PDF": False, "a.pdf\n": False}
 
 
 def test_extract_pages_keeps_going(spark):

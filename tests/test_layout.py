@@ -62,3 +62,34 @@ def test_whitespace_tables_by_hand(spark):
         (2, 2): ["21/07/25 10:00", "Buy"],
         (2, 3): ["22/07/25", "Sell"],
     }
+
+
+def test_documents_to_trades_with_a_decoder(spark, sf_small):
+    import json
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tradelens.plans import statements
+
+    # Made-up document bodies: each report's words and boxes as JSON, plus one
+    # corrupt file.
+    words = spark.read.parquet(os.path.join(sf_small, "layout_words.parquet"))
+    boxes = spark.read.parquet(os.path.join(sf_small, "layout_boxes.parquet"))
+    w = words.groupBy("doc_id").agg(F.collect_list(F.array(
+        F.col("page").cast("double"), "x0", "x1", "top", "bottom")).alias("wp"), F.collect_list("text").alias("wt"))
+    b = boxes.groupBy("doc_id").agg(F.collect_list(F.array(
+        F.col("page").cast("double"), "x0", "x1", "top", "bottom")).alias("bp"))
+    bodies = w.join(b, "doc_id", "left").select(
+        "doc_id", F.to_json(F.struct("wp", "wt", "bp")).cast("binary").alias("content"))
+    corrupt = spark.createDataFrame([("/inbox/broken.pdf", bytearray(b"\x00not json"))], "doc_id string, content binary")
+
+    def decoder(content: bytes):
+        body = json.loads(content.decode("utf-8"))
+        ws = [(int(p[0]), p[1], p[2], p[3], p[4], t) for p, t in zip(body["wp"], body["wt"])]
+        bs = [(int(p[0]), p[1], p[2], p[3], p[4]) for p in (body.get("bp") or [])]
+        return ws, bs
+
+    got = statements.documents_to_trades(bodies.unionByName(corrupt), decoder)
+    want = statements.reports_to_trades(spark, sf_small)
+    assert sorted(got.collect()) == sorted(want.collect())

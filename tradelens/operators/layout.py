@@ -173,3 +173,52 @@ def whitespace_tables(words: DataFrame, row_tol: float = ROW_TOL, col_gap: float
     )
     cells = _dense_cells("_m", "ncols")
     return per_row.select(*PAGE, "table_no", "row_no", cells.alias("cells"))
+
+
+WORD_SCHEMA = "doc_id string, page int, x0 double, x1 double, top double, bottom double, text string"
+BOX_SCHEMA = "doc_id string, page int, x0 double, x1 double, top double, bottom double"
+_LAYOUT_SCHEMA = (
+    "doc_id string, kind string, page int, x0 double, x1 double, top double, bottom double, text string, "
+    "error string"
+)
+
+
+def extract_layout(docs: DataFrame, decoder) -> DataFrame:
+    """Decode each document's bytes into positioned words and ruled boxes.
+
+    ``docs`` has ``doc_id`` and ``content`` (binary, e.g. from
+    ``scan_documents``).  ``decoder(content)`` returns ``(words, boxes)``:
+    words as ``(page, x0, x1, top, bottom, text)`` and boxes as
+    ``(page, x0, x1, top, bottom)``.  Output rows carry ``kind`` 'word' or
+    'box'; a document the decoder rejects gives one 'error' row and the
+    others go on.  Decoding runs in Python over Arrow batches.
+    """
+    import pandas as pd
+
+    cols = ["doc_id", "kind", "page", "x0", "x1", "top", "bottom", "text", "error"]
+
+    def decode(batches):
+        for pdf in batches:
+            out = []
+            for doc_id, content in zip(pdf["doc_id"], pdf["content"]):
+                try:
+                    words, boxes = decoder(bytes(content) if content is not None else b"")
+                except Exception as exc:  # a failing document becomes an error row
+                    out.append((doc_id, "error", None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+                    continue
+                out += [(doc_id, "word", int(p), float(a), float(b), float(t), float(u), str(x), None)
+                        for p, a, b, t, u, x in words]
+                out += [(doc_id, "box", int(p), float(a), float(b), float(t), float(u), None, None)
+                        for p, a, b, t, u in boxes]
+            frame = pd.DataFrame(out, columns=cols)
+            yield frame.astype({"page": "Int32"})
+
+    return docs.select("doc_id", "content").mapInPandas(decode, _LAYOUT_SCHEMA)
+
+
+def layout_words(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("kind") == "word").select("doc_id", "page", "x0", "x1", "top", "bottom", "text")
+
+
+def layout_boxes(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("kind") == "box").select("doc_id", "page", "x0", "x1", "top", "bottom")

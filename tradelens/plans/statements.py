@@ -80,3 +80,16 @@ def tables_of_matches(spark: SparkSession, folder: str) -> DataFrame:
     matches = document_jobs.screen_documents(spark, folder).select("doc_id")
     words = read_table(spark, folder, "layout_words").join(matches, "doc_id", "left_semi")
     return tables.export_lines(layout.whitespace_tables(words))
+
+
+def documents_to_trades(docs: DataFrame, decoder) -> DataFrame:
+    """Statement documents (``doc_id``, binary ``content``) become one trade
+    table: decode words and boxes, rebuild the ruled tables, promote the
+    single header and name the columns.  Both the words and the boxes are
+    read from one decoding pass: it is checkpointed in the shared folder
+    when the session has one (otherwise decoded once per branch)."""
+    decoded = layout.extract_layout(docs, decoder)
+    if docs.sparkSession.sparkContext.getCheckpointDir():
+        decoded = decoded.checkpoint(eager=True)
+    rows = layout.ruled_tables(layout.layout_words(decoded), layout.layout_boxes(decoded))
+    return tables.statements_to_trades(rows, extra=False)

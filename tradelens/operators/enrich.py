@@ -329,11 +329,21 @@ def cross_ranges(slots: DataFrame) -> DataFrame:
     )
 
 
+def _shared(per_key: DataFrame) -> DataFrame:
+    """The per-key choice feeds two branches (the result and the cross tick
+    join), which Catalyst prunes differently, so their shuffles cannot be
+    reused.  With a shared checkpoint folder it is written once there (one
+    row per distinct trade key); otherwise each branch computes it."""
+    if per_key.sparkSession.sparkContext.getCheckpointDir():
+        return per_key.checkpoint(eager=True)
+    return per_key
+
+
 def per_key_rates(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
                   pivot: str = "USD") -> DataFrame:
     """Lookup choice, counts and rates for every distinct trade key."""
     keys = trade_keys(with_trade_key(trades))
-    chosen = choose_lookup(keys, window_stats(keys, quotes, lookback, level, pivot), pivot)
+    chosen = _shared(choose_lookup(keys, window_stats(keys, quotes, lookback, level, pivot), pivot))
     ranges = cross_ranges(cross_slots(chosen, quotes, lookback, level))
     j = chosen.join(ranges, KEY, "left")
     is_cross = F.col("lookup") == "cross"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tradelens.operators import tables
-from tradelens.plans import fx, fx_sql, statements, statements_sql
+from tradelens.plans import fx, fx_sql, statements, statements_sql, storage
 
 CELLS = ["statement_cells"]
 LAYOUT = ["layout_words", "layout_boxes"]
@@ -85,3 +85,17 @@ def test_written_tables_one_folder_each(spark, scratch, sf_small):
     back = spark.read.text(out).groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
     expected = lines.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
     assert sorted(back.collect()) == sorted(expected.collect())
+
+
+STORAGE = {
+    "ingest_quotes": (storage.ingest_quotes, storage.INGEST_QUOTES_SQL, ["fx_quotes"]),
+    "write_trades_csv": (storage.write_trades_csv, storage.WRITE_TRADES_CSV_SQL, ["fx_trades"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STORAGE))
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_storage_round_trips_against_sql(spark, sf_small, odd_dir, name, which):
+    folder = sf_small if which == "small" else odd_dir
+    job, sql, inputs = STORAGE[name]
+    assert_same(job(spark, folder), sql, folder, inputs)

@@ -1,29 +1,33 @@
-"""Query runs of the storage jobs: the quote store and trade CSV files are
-written to a fresh folder and read back by the library's readers."""
+"""Storage jobs: the month-partitioned quote store and trade CSV files.
+
+Each job writes below a fresh folder of the cluster's shared folder (see
+``tradelens.session.shared_dir``) and returns what was stored, read back.
+Reference SQL for each sits at the end.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from _checks.tradelens.scratch import run_dir
 from tradelens.operators import quotes as quote_ops
 from tradelens.operators import trades as trade_ops
 from tradelens.operators.trades import TRADE_FIELDS
+from tradelens.session import new_run_dir
 from tradelens.sources.tables import read_table
 
 
-def ingest_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Create the quote store from the fx_quotes batch and read it back."""
-    store = run_dir(spark, "quote_store")
-    quote_ops.write_quotes(read_table(spark, sf_dir, "fx_quotes"), store, mode="overwrite")
+    store = new_run_dir(spark, "quote_store")
+    quote_ops.write_quotes(read_table(spark, folder, "fx_quotes"), store, mode="overwrite")
     return quote_ops.read_quotes(spark, store)
 
 
-def write_trades_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_trades_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write fx_trades as CSV (header, no index, replacing earlier output)
     and return the files read back as text."""
-    out = run_dir(spark, "trades_csv")
-    trade_ops.write_trades_csv(read_table(spark, sf_dir, "fx_trades"), out)
+    out = new_run_dir(spark, "trades_csv")
+    trade_ops.write_trades_csv(read_table(spark, folder, "fx_trades"), out)
     return trade_ops.read_written_csv(spark, out)
 
 

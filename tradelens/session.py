@@ -31,20 +31,15 @@ def build_session(master: str | None = None, app_name: str = "tradelens", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
-
-    Jobs that need to write state or cut lineage put their files below it.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder all executors share"
-        )
-    return d.rstrip("/")
+    """The cluster's shared folder for job state and written results: the
+    checkpoint folder (``spark.checkpoint.dir``), or the warehouse folder
+    (``spark.sql.warehouse.dir``) when no checkpoint folder is set."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tradelens"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared checkpoint folder for one run of a job."""
+    """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tradelens/{name}/{uuid.uuid4().hex}"

@@ -65,8 +65,8 @@ def with_header_flags(rows: DataFrame, header: DataFrame | None = None) -> DataF
     join or shuffle is needed to compare against it.
     """
     h = header_row(rows) if header is None else header
-    hpos = h.select("_hpos").scalar()
-    hnorm = h.select("_hnorm").scalar()
+    found = h.select(F.struct("_hpos", "_hnorm")).scalar()
+    hpos, hnorm = found["_hpos"], found["_hnorm"]
     pos = F.struct(*POSITION)
     is_header = F.coalesce(pos == hpos, F.lit(False))
     is_copy = F.coalesce((pos > hpos) & (normalized_cells() == hnorm), F.lit(False))

@@ -93,3 +93,34 @@ def test_documents_to_trades_with_a_decoder(spark, sf_small):
     got = statements.documents_to_trades(bodies.unionByName(corrupt), decoder)
     want = statements.reports_to_trades(spark, sf_small)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_tables_of_matches_only_for_screened_documents(spark, tmp_path, sf_small):
+    import os
+    import shutil
+
+    from tradelens.operators import tables
+    from tradelens.plans import documents as document_jobs
+    from tradelens.plans import statements
+
+    # Made-up layout words for one screened and one unscreened inbox document.
+    screened = document_jobs.screen_documents(spark, sf_small).select("doc_id").first().doc_id
+    other = (document_jobs.match_keywords(spark, sf_small).where("size(keywords) = 0").select("doc_id")
+             .first().doc_id)
+    rows = [_word(10, 20, 10, "Item", doc=screened), _word(40, 50, 10, "Value", doc=screened),
+            _word(10, 20, 18, "a,b", doc=screened), _word(40, 50, 18, "1", doc=screened),
+            _word(10, 20, 10, "Secret", doc=other)]
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    for name in ("doc_files", "doc_pages"):
+        source, target = os.path.join(sf_small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet")
+        if os.path.isdir(source):
+            shutil.copytree(source, target)
+        else:
+            shutil.copy(source, target)
+    spark.createDataFrame(rows, WORDS).write.parquet(os.path.join(folder, "layout_words.parquet"))
+    got = sorted(tuple(r) for r in statements.tables_of_matches(spark, folder).collect())
+    words = spark.createDataFrame(rows[:4], WORDS)
+    want = sorted(tuple(r) for r in tables.export_lines(layout.whitespace_tables(words)).collect())
+    assert got == want
+    assert [r[2] for r in got] == ["Item,Value", '"a,b",1']

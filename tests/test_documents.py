@@ -183,3 +183,23 @@ def test_match_log_appends(spark, scratch, sf_small):
     lines = [r.value for r in spark.read.text(log).collect()]
     expected = [r.line for r in matches.collect()]
     assert sorted(lines) == sorted(expected + expected)
+
+
+def test_scan_documents_reads_files(spark, tmp_path):
+    # Made-up file bodies for the test.
+    root = tmp_path / "inbox"
+    (root / "a" / "b").mkdir(parents=True)
+    files = {
+        root / "top.pdf": b"%PDF top",
+        root / "a" / "mid.pdf": b"%PDF mid",
+        root / "a" / "b" / "deep.pdf": b"%PDF deep",
+        root / "a" / "upper.PDF": b"%PDF upper",
+        root / "a" / "notes.txt": b"text",
+    }
+    for path, body in files.items():
+        path.write_bytes(body)
+    deep = doc_sources.scan_documents(spark, str(root), "*.pdf", recursive=True)
+    got = {r.doc_id.rsplit("/", 1)[-1]: (r.size_bytes, bytes(r.content)) for r in deep.collect()}
+    assert got == {"top.pdf": (8, b"%PDF top"), "mid.pdf": (8, b"%PDF mid"), "deep.pdf": (9, b"%PDF deep")}
+    flat = doc_sources.scan_documents(spark, str(root), "*.pdf", recursive=False)
+    assert [r.doc_id.rsplit("/", 1)[-1] for r in flat.collect()] == ["top.pdf"]

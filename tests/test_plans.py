@@ -49,3 +49,19 @@ def test_store_prunes_months_and_reads_few_columns(spark, sf_small, scratch):
     plan = _plan(back.select("timestamp", "bids"))
     assert "PartitionFilters: [isnotnull(yyyymm" in plan and "= 202507" in plan
     assert "ReadSchema: struct<timestamp:timestamp,bids:array<double>,ccypair:string>" in plan
+
+
+def test_store_append_replace_and_file_order(spark, sf_small, tmp_path):
+    quotes = spark.read.parquet(os.path.join(sf_small, "fx_quotes.parquet"))
+    store = str(tmp_path / "store")
+    quote_ops.write_quotes(quotes, store, mode="overwrite")
+    quote_ops.write_quotes(quotes, store, mode="append")
+    assert quote_ops.read_quotes(spark, store).count() == 2 * quotes.count()
+    quote_ops.write_quotes(quotes, store, mode="overwrite")
+    back = quote_ops.read_quotes(spark, store)
+    as_json = F.to_json(F.struct(*quote_ops.QUOTE_COLUMNS))
+    assert sorted(r[0] for r in back.select(as_json).collect()) == sorted(r[0] for r in quotes.select(as_json).collect())
+    # Within every file, rows are sorted by pair, then time.
+    for f in [r.f for r in back.select(F.input_file_name().alias("f")).distinct().collect()]:
+        keys = [(r.ccypair, r.timestamp) for r in spark.read.parquet(f).select("ccypair", "timestamp").collect()]
+        assert keys == sorted(keys)

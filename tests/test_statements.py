@@ -99,3 +99,17 @@ def test_storage_round_trips_against_sql(spark, sf_small, odd_dir, name, which):
     folder = sf_small if which == "small" else odd_dir
     job, sql, inputs = STORAGE[name]
     assert_same(job(spark, folder), sql, folder, inputs)
+
+
+def test_statement_run_writes_and_replaces(spark, sf_small, tmp_path):
+    from tradelens.operators.trades import read_written_csv
+
+    out = str(tmp_path / "enriched")
+    first = statements.run_statements(spark, sf_small, out)
+    statements.run_statements(spark, sf_small, out)
+    back = read_written_csv(spark, out)
+    assert back.columns == first.columns
+    assert back.count() == first.count()
+    expected = first.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in first.columns])
+    # Doubles and booleans come back in Spark's own spelling, which is the same on both sides.
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in expected.collect())

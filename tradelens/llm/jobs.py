@@ -3,11 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradelens.llm import near_duplicates
+from tradelens.llm import contamination, licenses, near_duplicates, shards
+from tradelens.llm import exact_duplicates as duplicates
 from tradelens.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of each document, with the first and last place."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("starts").cast("long").alias("n_base"),
+        F.array_min("starts").cast("long").alias("first_word"), F.array_max("starts").cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal texts; of each group, the document with the largest id stays."""
+    return duplicates.exact_duplicates(read_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents over 40 equal shards, and where each would go with one more."""
+    return shards.assign_shards(read_table(spark, folder, "documents"), [1.0] * 40).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats ten consecutive words of benchmark items."""
+    found = contamination.find_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import contamination, licenses, near_duplicates, shards
+from tradelens.llm import contamination, licenses, near_duplicates, repeated_text, shards
 from tradelens.llm import exact_duplicates as duplicates
 from tradelens.sources.tables import read_table
 
@@ -42,3 +42,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier document holds."""
+    found = repeated_text.remove_repeated_text(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

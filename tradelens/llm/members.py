@@ -15,19 +15,19 @@ from pyspark.sql import functions as F
 BITS = 1 << 23  # one MB, whatever the number of ids
 
 
-def bit_of(id_col: Column | str) -> Column:
+def bit_of(id_col: Column | str, bits: int = BITS) -> Column:
     """The bit that an id sets."""
-    return F.pmod(F.xxhash64(id_col), F.lit(BITS))
+    return F.pmod(F.xxhash64(id_col), F.lit(bits))
 
 
-def bitmap_of(ids: DataFrame, id_col: str) -> np.ndarray:
-    """The bitmap of a table of ids, as BITS / 8 bytes."""
-    bit = ids.select((bit_of(id_col) + 1).alias("bit"))  # Spark's bitmaps count from 1
+def bitmap_of(numbers: DataFrame, bits: int = BITS) -> np.ndarray:
+    """The bitmap of a table of bit numbers (its only column), as bits / 8 bytes."""
+    bit = numbers.toDF("bit").select((F.col("bit") + 1).alias("bit"))  # Spark's bitmaps count from 1
     parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
-    bitmap = np.zeros(BITS // 8, dtype=np.uint8)
-    for row in parts.collect():  # at most BITS / 32768 rows of 4 KB
+    bitmap = np.zeros(bits // 8, dtype=np.uint8)
+    for row in parts.toLocalIterator():  # at most bits / 32768 rows of 4 KB
         start = (row["part"] - 1) * 4096
         bitmap[start:start + 4096] = np.frombuffer(row["bits"], np.uint8)
     return bitmap

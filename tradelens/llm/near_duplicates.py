@@ -135,7 +135,7 @@ def _links(texts: DataFrame, rows: DataFrame, classes: DataFrame, width: int, ne
     open_classes = classes.withColumn("key", _key()).join(owned, "key", "left").where(
         F.coalesce("count", F.lit(0)) <= spare).select("digest", "n", "first_id").checkpoint()
 
-    bitmap = bitmap_of(open_classes, "first_id")
+    bitmap = bitmap_of(open_classes.select(bit_of("first_id")))
     sets = texts.select("id", "text", bit_of("id").alias("bit")).mapInArrow(
         _sets(width, bitmap), "id long, digest binary, signature array<long>, shingles array<long>")
     sets = sets.join(open_classes.select("digest", "n", F.col("first_id").alias("id")), ["digest", "id"]).dropDuplicates(

@@ -107,7 +107,9 @@ def _clashes(docs: DataFrame, texts: DataFrame, id_col: str, text_col: str, dige
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id"), F.col("digest").alias("kept_digest"))
-    named = docs.withColumn("_digest", sha256(F.coalesce(text_col, F.lit(""))))
-    same = named[id_col].cast("long").eqNullSafe(kept["kept_id"]) & (named["_digest"] == kept["kept_digest"])
-    return named.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    def name(of: DataFrame, digest: Column) -> DataFrame:
+        return of.withColumn("_row", F.concat_ws(" ", F.col(id_col).cast("long").cast("string"), digest))
+
+    kept = name(exact_duplicates(docs, id_col, text_col).where("kept"), F.col("digest")).select("_row")
+    named = name(docs, sha256(F.coalesce(text_col, F.lit(""))))
+    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import contamination, licenses, near_duplicates, repeated_text, shards
+from tradelens.llm import bpe, contamination, fluency, language, licenses, near_duplicates, repeated_text, shards
 from tradelens.llm import exact_duplicates as duplicates
 from tradelens.sources.tables import read_table
 
@@ -50,3 +52,26 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents under a BPE vocabulary file, by default
+    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        return bpe.encode_digests(read_table(spark, folder, "documents"), file.read())
+
+
+def label_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them; the rest,
+    chosen by id, is held out to measure accuracy."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train_on(docs.where(~held_out))
+    return language.label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def rate_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """The perplexity of each document under a model of those labelled as good and harmless."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return fluency.rate_documents(read_table(spark, folder, "documents"), trusted)

@@ -147,16 +147,16 @@ def train(samples: list[tuple[str, bytes]], size: int = 8, steps: int = 500, bat
     return model
 
 
-def train_on(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE,
+def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE,
              **options) -> LanguageModel | None:
     """Fit a network to a bounded sample of labelled documents.
 
     About ``rows_per_language`` rows of each language are drawn, and one snippet of each.  Rows
     without text or language are ignored.  Returns None when nothing is left.
     """
-    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND length(text) > 0")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND length(text) > 0")
     counts = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    draw = F.xxhash64("text")
+    draw = F.xxhash64("id", "text")  # so that copies are drawn one by one
     share = F.lit(float(rows_per_language)) / F.col("rows")
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SNIPPET + 1)).cast("int")
     drawn = rows.join(counts, "lang").where(F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000).select(
@@ -187,3 +187,14 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_col: str =
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(_labels(model), "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The rows whose language can be told, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _labels(model)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col))
+            for found in label([pa.record_batch({"id": texts, "text": texts})]):
+                yield batch.filter(pa.array([lang != UNKNOWN for lang in found.column("lang_pred").to_pylist()], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)

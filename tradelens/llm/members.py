@@ -8,7 +8,10 @@ passes may still be unwanted: callers check that afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +39,24 @@ def bitmap_of(numbers: DataFrame, bits: int = BITS) -> np.ndarray:
 def holds(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each bit number is set."""
     return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
+
+
+def chosen(rows: DataFrame, bit_col: str, bitmap: np.ndarray, wanted: bool) -> DataFrame:
+    """The rows whose bit is set (or is not), without the column of bits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(batch.schema.get_field_index(bit_col)).to_numpy()
+            yield batch.filter(pa.array(holds(bitmap, bits) == wanted)).drop_columns([bit_col])
+    return rows.mapInArrow(run, rows.drop(bit_col).schema)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``ids`` (a column of the same name), with all
+    their columns.  Only rows that share a bit with an unwanted id are shuffled.  Rows with a
+    null id stay."""
+    ids = ids.select(F.col(id_col).cast("long").alias("_gone")).where("_gone IS NOT NULL").distinct().checkpoint()
+    marked = docs.withColumn("_bit", bit_of(F.col(id_col).cast("long")))
+    bitmap = bitmap_of(ids.select(bit_of("_gone")))
+    doubtful = chosen(marked, "_bit", bitmap, True)
+    stay = doubtful.join(ids, doubtful[id_col].cast("long") == ids["_gone"], "left_anti")
+    return chosen(marked, "_bit", bitmap, False).union(stay)

@@ -10,7 +10,7 @@ cost of reading and verifying candidates.
 The order is rarest first, so what makes a document its own fills its prefix:
 
 1. Every text becomes a shingle set; equal sets are one class from then on.
-2. A quarter of the shingle space is counted over all classes.  A class with more
+2. A part of the shingle space is counted over all classes.  A class with more
    shingles of its own than a near copy may have links to nothing.
 3. The others, few in most corpora, get exact counts and prefixes.
 4. Every prefix shingle first pairs its smallest set with the others.  Sets that
@@ -33,7 +33,6 @@ from tradelens.llm.components import connected_components
 from tradelens.llm.members import bit_of, bitmap_of, holds
 from tradelens.llm.texts import shingles
 
-COUNTED_SHARE = 4  # one shingle in so many is counted over all documents
 LEVELS = 4  # prefix levels that a set can choose from
 VERIFY_COST = 20.0  # of one candidate, in shingle matches
 SIGNATURE_BITS = 256
@@ -56,7 +55,7 @@ def _signature(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def _summaries(width: int):
+def _summaries(width: int, counted_in: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, counted = [], [], []
@@ -64,7 +63,7 @@ def _summaries(width: int):
                 found = shingles((text.as_py() or "").encode(), width)
                 sizes.append(len(found))
                 digests.append(_digest(found))
-                counted.append(found[found % np.uint64(COUNTED_SHARE) == 0])
+                counted.append(found[found % np.uint64(counted_in) == 0])
             yield pa.record_batch({"id": batch.column("id"), "n": pa.array(sizes, pa.int64()),
                                    "digest": pa.array(digests, pa.binary()), "counted": _long_lists(counted)})
     return run
@@ -86,12 +85,13 @@ def _ceil_share(n: Column, share: int, whole: int) -> Column:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
-                          near: int = 9, whole: int = 10) -> DataFrame:
+                          near: int = 9, whole: int = 10, counted_in: int = 4) -> DataFrame:
     """Group documents that are connected by links between near copies.
 
     A document's set holds its distinct runs of ``width`` words (white space
     separates words, A-Z count as a-z); a shorter text is one run.  Documents link
-    when ``whole`` * intersection >= ``near`` * union.
+    when ``whole`` * intersection >= ``near`` * union.  One shingle in ``counted_in`` is counted
+    over all documents: a matter of cost alone, which should be well above 1 - near / whole.
 
     Returns one row per input row: the id, ``n_shingles``, and ``component_id``, the
     smallest id that links lead to, the document's own included.  Documents without
@@ -101,7 +101,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = texts.mapInArrow(_summaries(width), "id long, n long, digest binary, counted array<long>").checkpoint()
+    rows = texts.mapInArrow(_summaries(width, counted_in), "id long, n long, digest binary, counted array<long>").checkpoint()
     classes = rows.where(F.col("n") > 0).groupBy("digest", "n").agg(F.min("id").alias("first_id")).where(
         F.col("first_id").isNotNull())
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.members import bit_of, bitmap_of, holds
+from tradelens.llm.members import bit_of, bitmap_of, chosen, holds
 from tradelens.llm.texts import range_hashes
 
 TOKEN_BYTES = 18
@@ -98,14 +98,6 @@ def _second_bit(tokens: np.ndarray) -> np.ndarray:
     return ((tokens >> np.uint64(30)) & np.uint64(TOKEN_BITS - 1)).astype(np.int64)
 
 
-def _chosen(bitmap: np.ndarray, wanted: bool):
-    """Rows whose id is (or is not) in the bitmap."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(holds(bitmap, batch.column("bit").to_numpy()) == wanted)).drop_columns(["bit"])
-    return run
-
-
 def _cut(length: int):
     """Cut the strings that start at the given places out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,11 +152,10 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
 
     marked = rows.withColumn("n_bytes", F.octet_length("text").cast("long")).withColumn("bit", bit_of("id"))
     bitmap = bitmap_of(changed.select(bit_of("id")))
-    schema = "id long, text string, content long, n_bytes long"
-    touched = marked.select("id", "text", "content", "n_bytes", "bit").mapInArrow(_chosen(bitmap, True), schema)
+    touched = chosen(marked, "bit", bitmap, True)
     cut = touched.join(changed, "id", "left").mapInArrow(
         _cut(length), "id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
-    whole = marked.select("id", "text", "content", "n_bytes", "bit").mapInArrow(_chosen(bitmap, False), schema).select(
+    whole = chosen(marked, "bit", bitmap, False).select(
         "id", "n_bytes", F.encode("text", "UTF-8").alias("kept"), F.expr("CAST(array() AS array<struct<start:bigint,end:bigint>>)").alias("removed"))
     return cut.union(whole).withColumnRenamed("id", id_col)
 

@@ -14,8 +14,8 @@ The order is rarest first, so what makes a document its own fills its prefix:
    shingles of its own than a near copy may have links to nothing.
 3. The others, few in most corpora, get exact counts and prefixes.
 4. Every prefix shingle first pairs its smallest set with the others.  Sets that
-   link to the same one are then joined already, so a large group of near copies
-   costs its size, not its square.  The remaining pairs follow.
+   these links connect need no more pairs, so a large group of near copies costs
+   its size, not its square.  The remaining pairs follow.
 5. Links are verified on whole sets and closed to components.
 """
 
@@ -143,7 +143,7 @@ def _links(texts: DataFrame, rows: DataFrame, classes: DataFrame, width: int, ne
 
     prefixes = _prefixes(sets, spare, near, whole).checkpoint()
     by_hub = _verified(_hub_pairs(prefixes, near, whole), sets, near, whole).checkpoint()
-    hubs = by_hub.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("hub"))
+    hubs = connected_components(by_hub).select(F.col("node").alias("id"), F.col("component").alias("hub"))
     rest = _verified(_other_pairs(prefixes, hubs, near, whole), sets, near, whole)
     return by_hub.union(rest)
 
@@ -201,7 +201,7 @@ def _hub_pairs(prefixes: DataFrame, near: int, whole: int) -> DataFrame:
 
 
 def _other_pairs(prefixes: DataFrame, hubs: DataFrame, near: int, whole: int) -> DataFrame:
-    """Candidates among sets that no common hub joins yet."""
+    """Candidates among sets that are not connected yet."""
     labelled = prefixes.join(hubs, "id", "left").withColumn("hub", F.coalesce("hub", "id"))
     # A shingle whose sets are all joined already needs no pairs.
     mixed = labelled.groupBy("shingle").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where(

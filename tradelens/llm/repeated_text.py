@@ -2,13 +2,16 @@
 
 Works like a suffix array of the whole corpus that keeps only the suffixes needed.
 Every string of ``length`` bytes has a leading token: of the short byte strings inside
-it, the one with the least hash.  Equal strings have equal leading tokens, and
-neighbouring ones mostly share theirs, so a corpus has far fewer tokens than suffixes.
+it, the one with the least hash.  Equal strings have equal leading tokens.  Neighbouring
+strings mostly share theirs and form a block, so a corpus has far fewer blocks than
+suffixes.
 
 1. Tokens are dealt out and compared; only those found in two different texts matter.
-2. The strings that start with such a token are compared across all documents, and the
-   smallest document id of each is found.
-3. Where a smaller id holds a string, its bytes are cut.
+2. Blocks with such a token are compared as wholes.  Inside a longer repeated passage
+   they are equal, and the smallest document id of each decides.
+3. Where one token has different blocks, the strings inside them are sorted and compared,
+   one block of each kind.
+4. Where a smaller id holds a string, its bytes are cut.
 
 Exact copies are recognised by their digest and take no part in 1.
 """
@@ -19,17 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.members import bit_of, bitmap_of, chosen, holds
-from tradelens.llm.texts import range_hashes
+from tradelens.llm.texts import range_hashes, span_hashes
 
 TOKEN_BYTES = 18
 TOKEN_BITS = 1 << 26  # 8 MB: the filter that one scan holds
 TOKENS_PER_SCAN = TOKEN_BITS // 32
+KINDS_PER_TASK = 500  # different blocks of one token that one task compares
 _BLOCK = 1 << 20
 _TAG = 1 << 20
+_ALL = (1 << 64) - 1
+_BLOCK_COLUMNS = ("token", "block", "id", "place", "strings")
+_BLOCK_SCHEMA = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -68,53 +75,103 @@ def _tag(content: np.ndarray) -> np.ndarray:
     return content & (_TAG - 1)
 
 
-def _strings(length: int, token: int, bitmap: np.ndarray, scan: int, scans: int):
-    """The strings whose leading token is marked: hash, id and place (start and tag)."""
+def _bits(number: Column) -> Column:
+    """The two bits of the filter that a number sets."""
+    return F.explode(F.array(number.bitwiseAND(TOKEN_BITS - 1), F.shiftrightunsigned(number, 30).bitwiseAND(TOKEN_BITS - 1)))
+
+
+def _marked(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Whether both bits of each number are set."""
+    most = np.uint64(TOKEN_BITS - 1)
+    return holds(bitmap, (numbers & most).astype(np.int64)) & holds(bitmap, ((numbers >> np.uint64(30)) & most).astype(np.int64))
+
+
+def _blocks(length: int, token: int, tokens: np.ndarray, kinds: np.ndarray | None = None):
+    """The blocks whose token is marked: token, hash, id, place (start and tag) and number of
+    strings.  With ``kinds``, only blocks marked there, with their bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, ids, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            found: list[list[np.ndarray]] = [[] for _ in range(5)]
+            parts: list[bytes] = []
             tags = _tag(batch.column("content").to_numpy())
             for text, own, tag in zip(batch.column("text"), batch.column("id").to_pylist(), tags):
-                for start, part in _parts((text.as_py() or "").encode(), length):
-                    tokens = _leading_tokens(part, length, token)
-                    marked = holds(bitmap, _first_bit(tokens)) & holds(bitmap, _second_bit(tokens))
-                    if scans > 1:
-                        marked &= tokens % np.uint64(scans) == scan
-                    at = np.flatnonzero(marked)
-                    if len(at):
-                        hashes.append(range_hashes(part, length)[at])
-                        ids.append(np.full(len(at), own))
-                        places.append((at + start) * _TAG + tag)
-            yield pa.record_batch({"string": pa.array(np.concatenate(hashes).view(np.int64)), "id": pa.array(np.concatenate(ids)),
-                                   "place": pa.array(np.concatenate(places))})
+                for offset, part in _parts((text.as_py() or "").encode(), length):
+                    leading = _leading_tokens(part, length, token)
+                    starts = np.flatnonzero(np.concatenate([[True], leading[1:] != leading[:-1]]))
+                    ends = np.concatenate([starts[1:], [len(leading)]])
+                    own_blocks = _marked(tokens, leading[starts])
+                    starts, ends = starts[own_blocks], ends[own_blocks]
+                    if not len(starts):
+                        continue
+                    hashes = span_hashes(part, starts, ends + (length - 1))
+                    if kinds is not None:
+                        first = _marked(kinds, hashes ^ np.uint64(own & _ALL))
+                        starts, ends, hashes = starts[first], ends[first], hashes[first]
+                        parts += [part[a:b + length - 1] for a, b in zip(starts.tolist(), ends.tolist())]
+                    for values, new in zip(found, (leading[starts].view(np.int64), hashes.view(np.int64), np.full(len(starts), own),
+                                                   (starts + offset) * _TAG + tag, ends - starts)):
+                        values.append(new)
+            columns = dict(zip(_BLOCK_COLUMNS, (pa.array(np.concatenate([np.zeros(0, np.int64), *values])) for values in found)))
+            yield pa.record_batch(columns | ({} if kinds is None else {"bytes": pa.array(parts, pa.binary())}))
     return run
 
 
-def _first_bit(tokens: np.ndarray) -> np.ndarray:
-    return (tokens & np.uint64(TOKEN_BITS - 1)).astype(np.int64)
+def _strings(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, id and place of each string in a batch of blocks with their bytes."""
+    counts = batch.column("strings").to_numpy()
+    if not len(counts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    text = b"".join(batch.column("bytes").to_pylist())
+    first = np.repeat(np.cumsum(counts + (length - 1)) - counts - (length - 1), counts)
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return (range_hashes(text, length)[first + within], np.repeat(batch.column("id").to_numpy(), counts),
+            np.repeat(batch.column("place").to_numpy(), counts) + within * _TAG)
+
+
+def _compare(length: int):
+    """Sort the strings of all blocks at hand, and return runs of those that a smaller id has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [_strings(batch, length) for batch in batches]
+        if not found:
+            return
+        strings, ids, places = (np.concatenate(values) for values in zip(*found))
+        order = np.lexsort((ids, strings))
+        strings, ids, places = strings[order], ids[order], places[order]
+        new = np.concatenate([[True], strings[1:] != strings[:-1]])[:len(strings)]
+        repeated = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(ids) else np.zeros(0, bool)
+        ids, places = ids[repeated], places[repeated]
+        order = np.lexsort((places, ids))
+        ids, places = ids[order], places[order]
+        starts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (np.diff(places) != _TAG)])[:len(ids)])
+        yield pa.record_batch({"id": ids[starts], "place": places[starts], "strings": np.diff(np.concatenate([starts, [len(ids)]]))})
+    return run
 
 
-def _second_bit(tokens: np.ndarray) -> np.ndarray:
-    return ((tokens >> np.uint64(30)) & np.uint64(TOKEN_BITS - 1)).astype(np.int64)
+def _single(length: int):
+    """One row for each string of the blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strings, ids, places = _strings(batch, length)
+            yield pa.record_batch({"string": strings.view(np.int64), "id": ids, "place": places})
+    return run
 
 
 def _cut(length: int):
-    """Cut the strings that start at the given places out of each text."""
+    """Cut the given runs of strings out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
             tags = _tag(batch.column("content").to_numpy())
             for text, places, copy, tag in zip(batch.column("text"), batch.column("places"), batch.column("copy").to_pylist(), tags):
                 data = (text.as_py() or "").encode()
-                places = np.array(places.as_py() or [], dtype=np.int64)
-                starts = np.sort(places[places % _TAG == tag] // _TAG)
-                if copy and len(data) >= length:
-                    spans = [(0, len(data))]
-                elif len(starts):
-                    breaks = np.flatnonzero(np.diff(starts) > length) + 1
-                    spans = [(int(s[0]), int(s[-1]) + length) for s in np.split(starts, breaks)]
-                else:
-                    spans = []
+                runs = [(r["place"] // _TAG, r["place"] // _TAG + r["strings"] + length - 1) for r in places.as_py() or []
+                        if r["place"] % _TAG == tag]
+                spans: list[tuple[int, int]] = []
+                for start, end in [(0, len(data))] if copy and len(data) >= length else sorted(runs):
+                    if spans and start <= spans[-1][1]:
+                        spans[-1] = (spans[-1][0], max(end, spans[-1][1]))
+                    else:
+                        spans.append((start, end))
                 edges = [0, *(e for span in spans for e in span), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in spans])
@@ -142,7 +199,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     tokens = named.select("text", "content").mapInArrow(_tokens(length, token_bytes), "token long, content long")
     shared = tokens.groupBy("token").agg(F.min("content").alias("low"), F.max("content").alias("high")).where(
         F.col("low") != F.col("high")).select("token").checkpoint()
-    starts = _repeated_places(named, shared, length, token_bytes).groupBy("id").agg(F.collect_list("place").alias("places")).checkpoint()
+    starts = _repeated_places(named, shared, length, token_bytes).groupBy("id").agg(
+        F.collect_list(F.struct("place", "strings")).alias("places")).checkpoint()
 
     # Of exact copies, all but the smallest id lose everything.
     digest = named.select("id", F.sha2("text", 256).alias("digest")).checkpoint()
@@ -161,17 +219,34 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
 
 
 def _repeated_places(named: DataFrame, shared: DataFrame, length: int, token_bytes: int) -> DataFrame:
-    """Places of strings that a smaller id holds, too.
+    """Runs of strings that a smaller id holds, too: id, place and number of strings.
 
-    A scan can hold so many shared tokens; for more, the documents are scanned again.
+    The filter of a scan can hold so many shared tokens; for more, the tokens are split and
+    the documents are scanned again.
     """
     scans = shared.count() // TOKENS_PER_SCAN + 1
     found = None
     for scan in range(scans):
-        own = shared.where(F.expr(f"pmod(pmod(token, {scans}) + IF(token < 0, {(1 << 64) % scans}, 0), {scans}) = {scan}")) if scans > 1 else shared
-        bits = own.select(F.explode(F.array(
-            F.col("token").bitwiseAND(TOKEN_BITS - 1), F.shiftrightunsigned("token", 30).bitwiseAND(TOKEN_BITS - 1))))
-        strings = named.mapInArrow(_strings(length, token_bytes, bitmap_of(bits, TOKEN_BITS), scan, scans), "string long, id long, place long")
-        found = strings if found is None else found.union(strings)
-    first = found.groupBy("string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    return found.join(first, "string").where("id > first_id").select("id", "place")
+        own = shared.where(F.pmod(F.xxhash64("token"), F.lit(scans)) == scan)
+        places = _places_of(named, bitmap_of(own.select(_bits(F.col("token"))), TOKEN_BITS), length, token_bytes)
+        found = places if found is None else found.union(places)
+    return found
+
+
+def _places_of(named: DataFrame, tokens: np.ndarray, length: int, token_bytes: int) -> DataFrame:
+    blocks = named.mapInArrow(_blocks(length, token_bytes, tokens), _BLOCK_SCHEMA)
+    kinds = blocks.groupBy("token", "block").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).checkpoint()
+    repeated = kinds.where("first_id < last_id").select("block", "first_id")
+    whole = blocks.select("block", "id", "place", "strings").join(repeated, "block").where("id > first_id").select("id", "place", "strings")
+
+    mixed = kinds.groupBy("token").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    firsts = kinds.join(mixed, "token").select(_bits(F.col("block").bitwiseXOR(F.col("first_id"))))
+    different = named.mapInArrow(_blocks(length, token_bytes, tokens, bitmap_of(firsts, TOKEN_BITS)), f"{_BLOCK_SCHEMA}, bytes binary")
+    different = different.join(mixed, "token")
+    # Blocks of one token are compared in one task, unless there are too many of them.
+    few = different.where(F.col("kinds") <= KINDS_PER_TASK).repartition("token").mapInArrow(
+        _compare(length), "id long, place long, strings long")
+    many = different.where(F.col("kinds") > KINDS_PER_TASK).mapInArrow(_single(length), "string long, id long, place long")
+    first = many.groupBy("string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    many = many.join(first, "string").where("id > first_id").select("id", "place", F.lit(1).cast("long").alias("strings"))
+    return whole.union(few).union(many)

@@ -103,3 +103,11 @@ def range_hashes(text: bytes, length: int) -> np.ndarray:
         k = m - length + 1
         found[start:start + k] = (sums[length:] - sums[:k]) * powers(k, inverse=True)
     return mix(found)
+
+
+def span_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of the given byte ranges of ``text``."""
+    n = len(text)
+    sums = np.zeros(n + 1, dtype=_U)
+    np.cumsum((np.frombuffer(text, np.uint8).astype(_U) + _U(1)) * powers(n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(n + 1, inverse=True)[starts] + (ends - starts).astype(_U))

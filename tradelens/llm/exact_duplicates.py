@@ -17,8 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.session import new_run_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition's store would reserve several MB of disk, even for a few texts.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -39,16 +42,18 @@ def track_texts(arriving: DataFrame, checkpoint: str) -> StreamingQuery:
     """
     spark = arriving.sparkSession
     texts = arriving.groupBy("digest").agg(F.max(F.struct("id", "file")).alias("stays"), F.count("*").alias("copies"))
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         return texts.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(
             availableNow=True).start()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def tracked_texts(spark: SparkSession, checkpoint: str) -> DataFrame:

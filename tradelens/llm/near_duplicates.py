@@ -55,17 +55,24 @@ def _signature(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def _summaries(width: int, counted_in: int):
+def _summaries(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, counted = [], [], []
-            for text in batch.column("text"):
-                found = shingles((text.as_py() or "").encode(), width)
-                sizes.append(len(found))
-                digests.append(_digest(found))
-                counted.append(found[found % np.uint64(counted_in) == 0])
-            yield pa.record_batch({"id": batch.column("id"), "n": pa.array(sizes, pa.int64()),
-                                   "digest": pa.array(digests, pa.binary()), "counted": _long_lists(counted)})
+            sets = [shingles((text.as_py() or "").encode(), width) for text in batch.column("text")]
+            yield pa.record_batch({"id": batch.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
+                                   "digest": pa.array([_digest(s) for s in sets], pa.binary())})
+    return run
+
+
+def _counted(width: int, counted_in: int):
+    """The shingles to count over all documents, each with the key of its class."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles((text.as_py() or "").encode(), width) for text in batch.column("text")]
+            keys = np.array([int.from_bytes(_digest(s)[:8], signed=True) for s in sets], dtype=np.int64)
+            parts = [s[s % np.uint64(counted_in) == 0] for s in sets]
+            yield pa.record_batch({"key": np.repeat(keys, [len(p) for p in parts]),
+                                   "shingle": np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)})
     return run
 
 
@@ -101,11 +108,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = texts.mapInArrow(_summaries(width, counted_in), "id long, n long, digest binary, counted array<long>").checkpoint()
+    rows = texts.mapInArrow(_summaries(width), "id long, n long, digest binary").checkpoint()
     classes = rows.where(F.col("n") > 0).groupBy("digest", "n").agg(F.min("id").alias("first_id")).where(
         F.col("first_id").isNotNull())
 
-    found = connected_components(_links(texts, rows, classes, width, near, whole))
+    found = connected_components(_links(texts, classes, width, near, whole, counted_in))
     members = classes.select("digest", "first_id", _key().alias("node")).join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -118,18 +125,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def _key() -> Column:
-    """A short name for a class of equal sets."""
-    return F.xxhash64("digest")
+    """A short name for a class of equal sets: the start of its digest."""
+    return F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
 
 
-def _links(texts: DataFrame, rows: DataFrame, classes: DataFrame, width: int, near: int, whole: int) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, width: int, near: int, whole: int, counted_in: int) -> DataFrame:
     """Verified links (a, b) that connect all classes of a component."""
     # A near copy lacks at most this many shingles of the other set.
     spare = F.col("n") - _ceil_share(F.col("n"), near, whole)
 
     # Own shingles: those counted in one class only.  Minima and maxima are combined
     # before the shuffle, so a shingle in a third of all documents is one row a task.
-    seen = rows.where(F.col("n") > 0).select(_key().alias("key"), F.explode("counted").alias("shingle"))
+    seen = texts.select("text").mapInArrow(_counted(width, counted_in), "key long, shingle long")
     owned = seen.groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other")).where(
         F.col("key") == F.col("other")).groupBy("key").count()
     open_classes = classes.withColumn("key", _key()).join(owned, "key", "left").where(

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.members import bit_of, bitmap_of, chosen, holds
 from tradelens.llm.texts import range_hashes, span_hashes
+from tradelens.session import new_run_dir
 
 TOKEN_BYTES = 18
 TOKEN_BITS = 1 << 26  # 8 MB: the filter that one scan holds
@@ -86,9 +87,10 @@ def _marked(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return holds(bitmap, (numbers & most).astype(np.int64)) & holds(bitmap, ((numbers >> np.uint64(30)) & most).astype(np.int64))
 
 
-def _blocks(length: int, token: int, tokens: np.ndarray, kinds: np.ndarray | None = None):
+def _blocks(length: int, token: int, tokens: np.ndarray, kinds: np.ndarray | None = None, crowded: np.ndarray | None = None):
     """The blocks whose token is marked: token, hash, id, place (start and tag) and number of
-    strings.  With ``kinds``, only blocks marked there, with their bytes."""
+    strings.  With ``kinds``, only blocks marked there, with their bytes and whether
+    ``crowded`` marks their token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[np.ndarray]] = [[] for _ in range(5)]
@@ -112,7 +114,10 @@ def _blocks(length: int, token: int, tokens: np.ndarray, kinds: np.ndarray | Non
                                                    (starts + offset) * _TAG + tag, ends - starts)):
                         values.append(new)
             columns = dict(zip(_BLOCK_COLUMNS, (pa.array(np.concatenate([np.zeros(0, np.int64), *values])) for values in found)))
-            yield pa.record_batch(columns | ({} if kinds is None else {"bytes": pa.array(parts, pa.binary())}))
+            if kinds is not None:
+                many = _marked(crowded, columns["token"].to_numpy().view(np.uint64))
+                columns |= {"bytes": pa.array(parts, pa.binary()), "crowded": pa.array(many)}
+            yield pa.record_batch(columns)
     return run
 
 
@@ -228,25 +233,37 @@ def _repeated_places(named: DataFrame, shared: DataFrame, length: int, token_byt
     found = None
     for scan in range(scans):
         own = shared.where(F.pmod(F.xxhash64("token"), F.lit(scans)) == scan)
-        places = _places_of(named, bitmap_of(own.select(_bits(F.col("token"))), TOKEN_BITS), length, token_bytes)
+        places = _places_of(named, _filter_of(own.select(_bits(F.col("token")))), length, token_bytes)
         found = places if found is None else found.union(places)
     return found
 
 
+def _filter_of(bits: DataFrame) -> np.ndarray:
+    return bitmap_of(bits, TOKEN_BITS)
+
+
+def _stored(found: DataFrame, path: str) -> DataFrame:
+    """Write a table that several steps read, so that the documents are scanned once for it."""
+    found.write.parquet(path)
+    return found.sparkSession.read.parquet(path)
+
+
 def _places_of(named: DataFrame, tokens: np.ndarray, length: int, token_bytes: int) -> DataFrame:
+    out = new_run_dir(named.sparkSession, "repeated_text")
     blocks = named.mapInArrow(_blocks(length, token_bytes, tokens), _BLOCK_SCHEMA)
-    kinds = blocks.groupBy("token", "block").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).checkpoint()
+    kinds = _stored(blocks.groupBy("token", "block").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")), f"{out}/kinds")
     repeated = kinds.where("first_id < last_id").select("block", "first_id")
     whole = blocks.select("block", "id", "place", "strings").join(repeated, "block").where("id > first_id").select("id", "place", "strings")
 
     mixed = kinds.groupBy("token").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    firsts = kinds.join(mixed, "token").select(_bits(F.col("block").bitwiseXOR(F.col("first_id"))))
-    different = named.mapInArrow(_blocks(length, token_bytes, tokens, bitmap_of(firsts, TOKEN_BITS)), f"{_BLOCK_SCHEMA}, bytes binary")
-    different = different.join(mixed, "token")
+    firsts = _filter_of(kinds.join(mixed, "token").select(_bits(F.col("block").bitwiseXOR(F.col("first_id")))))
+    crowded = _filter_of(mixed.where(F.col("kinds") > KINDS_PER_TASK).select(_bits(F.col("token"))))
+    different = _stored(named.mapInArrow(_blocks(length, token_bytes, tokens, firsts, crowded),
+                                         f"{_BLOCK_SCHEMA}, bytes binary, crowded boolean"), f"{out}/different")
     # Blocks of one token are compared in one task, unless there are too many of them.
-    few = different.where(F.col("kinds") <= KINDS_PER_TASK).repartition("token").mapInArrow(
+    few = different.where("NOT crowded").drop("block", "crowded").repartition("token").mapInArrow(
         _compare(length), "id long, place long, strings long")
-    many = different.where(F.col("kinds") > KINDS_PER_TASK).mapInArrow(_single(length), "string long, id long, place long")
+    many = different.where("crowded").mapInArrow(_single(length), "string long, id long, place long")
     first = many.groupBy("string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     many = many.join(first, "string").where("id > first_id").select("id", "place", F.lit(1).cast("long").alias("strings"))
     return whole.union(few).union(many)

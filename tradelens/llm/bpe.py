@@ -6,9 +6,9 @@ are applied one after another, each as a small gadget: the merge of ``u`` and ``
 removes ``v`` from what may follow ``u``, and adds the new token wherever ``u`` may
 stand; what may follow it is what may follow ``v`` at that time.
 
-A word's text has one accepted reading.  Encoding follows the table from every place in
-the word that a reading has reached, and each place is reached once.  Decoding joins the
-labels of the arcs that were taken.
+A word's text has one accepted reading, and so has each of its beginnings.  Encoding
+follows the table along the longest arcs, and steps back where it ends; a place that led
+nowhere is never tried again.  Decoding joins the labels of the arcs that were taken.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 500_000
+ROWS_AT_ONCE = 500
 _NEVER = 1 << 60
 # White space as the vocabulary's normaliser knows it.
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -104,7 +106,8 @@ class BpeEncoder:
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.end = model["end_of_word_suffix"] or ""
         self.automaton = TokenAutomaton.compile(model["vocab"], merges)
-        self.prefixes = {label[:i] for label in model["vocab"] for i in range(1, len(label) + 1)}
+        # Every start of a token, with the token's number if it is one.
+        self.starts = dict.fromkeys((label[:i] for label in model["vocab"] for i in range(1, len(label) + 1)), -1) | model["vocab"]
         self.characters = _byte_characters()
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.labels = dict(enumerate(self.automaton.labels)) | {i: s for s, i in self.special.items()}
@@ -116,25 +119,35 @@ class BpeEncoder:
     def encode_word(self, word: str) -> list[int]:
         """The tokens of one word that the split pattern gave."""
         text = "".join(map(self.characters.__getitem__, word.encode()))
-        numbers, prefixes, follows, n = self.automaton.numbers, self.prefixes, self.automaton.follows, len(text)
-        reached: list[tuple[int, int] | None] = [None] * (n + 1)  # by place: the last token and its start
-        for start in range(n):
-            last = reached[start][0] if start else -1
-            for end in range(start + 1, n + 1):
-                part = text[start:end]
-                if part not in prefixes:
+        n, follows = len(text), self.automaton.follows
+        path, places, failed = [(-1, self._arcs(text, 0))], [0], set()
+        while True:
+            last, arcs = path[-1]
+            while arcs:
+                end, token = arcs.pop()
+                if end not in failed and (last < 0 or follows(last, token)):
+                    if end == n:
+                        return [t for t, _ in path[1:]] + [token]
+                    path.append((token, self._arcs(text, end)))
+                    places.append(end)
                     break
-                if reached[end] is None:
-                    token = numbers.get(part if end < n else part + self.end)
-                    if token is not None and (last < 0 or follows(last, token)):
-                        reached[end] = (token, start)
-            if reached[n]:
-                break
-        found, at = [], n
-        while at:
-            token, at = reached[at]
-            found.append(token)
-        return found[::-1]
+            else:
+                path.pop()
+                failed.add(places.pop())
+
+    def _arcs(self, text: str, start: int) -> list[tuple[int, int]]:
+        """The tokens that continue a word at a place, with their ends, longest last."""
+        starts, n, found = self.starts, len(text), []
+        for end in range(start + 1, n):
+            token = starts.get(text[start:end])
+            if token is None:
+                return found
+            if token >= 0:
+                found.append((end, token))
+        token = starts.get(text[start:] + self.end, -1)
+        if token >= 0:
+            found.append((n, token))
+        return found
 
     def _piece(self, piece: str) -> Piece:
         """The tokens of a piece without white space, remembered for its next use."""
@@ -169,10 +182,23 @@ class BpeEncoder:
         return " ".join([self.labels[i] for i in ids])
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> BpeEncoder:
+    """One encoder for each Python worker, which keeps its words from task to task."""
+    return BpeEncoder(definition)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time: tokens take several times the room of their text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _encoded(definition: str, texts: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BpeEncoder(definition)
-        for batch in batches:
+        encoder = _encoder(definition)
+        for batch in _slices(batches):
             sizes, ids, decoded = [], [], []
             for text in batch.column("text"):
                 found = encoder.pieces(text.as_py())

@@ -127,7 +127,8 @@ def rate_documents(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     trusted = trusted_ids.select(F.col(id_col).cast("long").alias("id")).distinct()
-    model = train(rows.join(trusted, "id", "left_semi"))
+    # The trusted ids grow with the corpus, so they are never broadcast.
+    model = train(rows.join(trusted.hint("merge"), "id", "left_semi"))
     scores = rows.mapInArrow(_scores(model), "id long, lang string, perplexity double").checkpoint()
     known = scores.where("perplexity IS NOT NULL").join(trusted, "id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack)

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -93,10 +94,6 @@ class TokenAutomaton:
         return True
 
 
-# Tokens, their ids as text and their labels, with one space between.
-Piece = tuple[tuple[int, ...], str, str]
-
-
 class BpeEncoder:
     """Encodes text as a tokenizer file with word ends ("</w>") says."""
 
@@ -114,7 +111,9 @@ class BpeEncoder:
         self.between = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         pattern = next(p["pattern"]["Regex"] for p in parsed["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern)
-        self.known: dict[str, Piece] = {}
+        # Token ids and labels by piece, as text: Python's collector need not track it.
+        self.ids: dict[str, str] = {}
+        self.known_labels: dict[str, str] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """The tokens of one word that the split pattern gave."""
@@ -149,33 +148,45 @@ class BpeEncoder:
             found.append((n, token))
         return found
 
-    def _piece(self, piece: str) -> Piece:
-        """The tokens of a piece without white space, remembered for its next use."""
-        if len(self.known) >= WORDS_REMEMBERED:
-            self.known.clear()
+    def _learn(self, piece: str) -> str:
+        """Encode a piece without white space, and remember it for its next use."""
+        if len(self.ids) >= WORDS_REMEMBERED:
+            self.ids.clear()
+            self.known_labels.clear()
             self.automaton.arcs.clear()
-        tokens = [t for w in self.words.findall(piece) for t in self.encode_word(w)]
-        found = self.known[piece] = (tuple(tokens), " ".join(map(str, tokens)), self.decode(tokens))
+        words = self.words.findall(piece)
+        if words == [piece]:
+            tokens = self.encode_word(piece)
+            found, labels = " ".join(map(str, tokens)), self.decode(tokens)
+        else:  # mostly a word known already, with a comma or stop
+            parts = [(self.ids.get(w) or self._learn(w), self.known_labels[w]) for w in words]
+            found, labels = (" ".join(part) for part in zip(*parts))
+        self.ids[piece], self.known_labels[piece] = found, labels
         return found
 
-    def pieces(self, text: str | None) -> list[Piece]:
-        """A text's pieces in order; special tokens written out in it count as such."""
-        found: list[Piece] = []
-        text, start, known = text or "", 0, self.known
+    def encode_text(self, text: str | None) -> tuple[str, str]:
+        """A text's token ids and their labels, each with one space between.  Special tokens
+        written out in the text count as such."""
+        ids: list[str] = []
+        labels: list[str] = []
+        text, start = text or "", 0
         for special in [*self.between.finditer(text), None]:
             part = unicodedata.normalize("NFC", text[start:special.start() if special else len(text)])
             # Letters change case one by one: no final sigma.
             part = part.replace("Σ", "σ").lower()
-            found += [known.get(p) or self._piece(p) for p in (_SPACE.split(part) if _ODD_SPACE.search(part) else part.split()) if p]
+            for piece in _SPACE.split(part) if _ODD_SPACE.search(part) else part.split():
+                if piece:
+                    ids.append(self.ids.get(piece) or self._learn(piece))
+                    labels.append(self.known_labels[piece])
             if special:
-                token = self.special[special[0]]
-                found.append(((token,), str(token), special[0]))
+                ids.append(str(self.special[special[0]]))
+                labels.append(special[0])
                 start = special.end()
-        return found
+        return " ".join(ids), " ".join(labels)
 
     def encode(self, text: str | None) -> list[int]:
         """The token ids of a text."""
-        return [t for tokens, _, _ in self.pieces(text) for t in tokens]
+        return list(map(int, self.encode_text(text)[0].split()))
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the tokens, as the vocabulary writes them, with spaces between."""
@@ -201,14 +212,13 @@ def _encoded(definition: str, texts: bool):
         for batch in _slices(batches):
             sizes, ids, decoded = [], [], []
             for text in batch.column("text"):
-                found = encoder.pieces(text.as_py())
-                sizes.append(sum([len(p[0]) for p in found]))
-                labels = " ".join([p[2] for p in found])
+                numbers, labels = encoder.encode_text(text.as_py())
+                sizes.append(numbers.count(" ") + 1 if numbers else 0)
                 if texts:
-                    ids.append([t for p in found for t in p[0]])
+                    ids.append(np.array(numbers.split(), dtype=np.int32))
                     decoded.append(labels)
                 else:
-                    ids.append(hashlib.sha256(" ".join([p[1] for p in found]).encode()).hexdigest())
+                    ids.append(hashlib.sha256(numbers.encode()).hexdigest())
                     decoded.append(hashlib.sha256(labels.encode()).hexdigest())
             names = ("tokens", "decoded") if texts else ("ids_sha256", "decoded_sha256")
             yield pa.record_batch({"id": batch.column("id"), "n_tokens": pa.array(sizes, pa.int64()),

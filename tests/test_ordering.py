@@ -1,5 +1,5 @@
 """Row numbering over range partitions equals a plain row_number, also for
-a group holding most rows and for ties, with and without a checkpoint."""
+a group holding most rows, for ties and for many partitions."""
 
 from __future__ import annotations
 
@@ -29,3 +29,14 @@ def test_global_numbering_is_a_permutation(spark):
     assert sorted(r.seq for r in rows) == list(range(5000))
     by_seq = [r.k for r in sorted(rows, key=lambda r: r.seq)]
     assert by_seq == sorted(by_seq)
+
+
+def test_numbering_of_wide_rows_over_many_partitions(spark):
+    # Enough wide rows to fill several partitions, which a second sort would cut elsewhere.
+    df = spark.range(0, 400_000, numPartitions=16).select(
+        F.xxhash64("id").alias("k"), (F.col("id") % 3).alias("grp"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("wide"))
+    got = global_index(df, ["k"], "n").agg(F.min("n"), F.max("n"), F.countDistinct("n")).first()
+    assert tuple(got) == (0, 399_999, 400_000)
+    grouped = global_index(df, ["k"], "n", partition_by=["grp"]).groupBy("grp").agg(
+        (F.max("n") + 1 == F.countDistinct("n")).alias("ok"), F.min("n").alias("first"))
+    assert all(r.ok and r.first == 0 for r in grouped.collect())

@@ -237,7 +237,9 @@ def extract_pages(docs: DataFrame, decoders: list[tuple[str, Callable[[bytes], I
             for doc_id, content in zip(pdf["doc_id"], pdf["content"]):
                 for prio, (name, fn) in enumerate(decoders, start=1):
                     try:
-                        texts = list(fn(bytes(content) if content is not None else b""))
+                        if content is None:
+                            raise ValueError("no content")
+                        texts = list(fn(bytes(content)))
                     except Exception as exc:  # a failing decoder becomes an error row
                         texts, err = None, f"{type(exc).__name__}: {exc}"
                     if texts is None:

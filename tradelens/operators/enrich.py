@@ -72,6 +72,16 @@ def _floor_div(c: Column, width: int) -> Column:
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
 
 
+def quotes_near(keys: DataFrame, quotes: DataFrame, lookback: float) -> DataFrame:
+    """The quotes between the first trade's window and the last trade.  The limits are
+    constants, so a scan of years of quotes skips all files and row groups outside."""
+    first, last = keys.agg(F.min(F.unix_micros("trade_time")), F.max(F.unix_micros("trade_time"))).first()
+    if first is None:
+        return quotes.where(F.lit(False))
+    since = F.timestamp_micros(F.lit(first - int(round(lookback * _US))))
+    return quotes.where((F.col("timestamp") >= since) & (F.col("timestamp") < F.timestamp_micros(F.lit(last))))
+
+
 def lookback_join(keys: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
                   pivot: str = "USD", bucket_seconds: float | None = None) -> DataFrame:
     """Every quote of every candidate pair with ``t - lookback <= timestamp < t``.
@@ -123,6 +133,7 @@ def lookback_ticks(trades: DataFrame, quotes: DataFrame, lookback: float = 30, l
                    pivot: str = "USD") -> DataFrame:
     """The interval join with tick positions, for auditing lookups."""
     keys = trade_keys(with_trade_key(trades))
+    quotes = quotes_near(keys, quotes, lookback)
     t = with_positions(lookback_join(keys, quotes, lookback, level, pivot))
     return t.select(*KEY, "ccypair", "position", "quote_time", "quote_id", "venue", "bid", "ask")
 
@@ -343,6 +354,7 @@ def per_key_rates(trades: DataFrame, quotes: DataFrame, lookback: float = 30, le
                   pivot: str = "USD") -> DataFrame:
     """Lookup choice, counts and rates for every distinct trade key."""
     keys = trade_keys(with_trade_key(trades))
+    quotes = quotes_near(keys, quotes, lookback)
     chosen = _shared(choose_lookup(keys, window_stats(keys, quotes, lookback, level, pivot), pivot))
     ranges = cross_ranges(cross_slots(chosen, quotes, lookback, level))
     j = chosen.join(ranges, KEY, "left")
@@ -428,12 +440,18 @@ def attach_rates(trades: DataFrame, per_key: DataFrame, pivot: str = "USD",
     ).drop(*([] if carry else ["_good"]))
 
 
+def _lookups(trades: DataFrame, quotes: DataFrame, lookback: float, level: int, pivot: str, wanted: Column) -> DataFrame:
+    """The lookup of each distinct key that is wanted, without pricing crosses."""
+    keys = trade_keys(with_trade_key(trades)).where(wanted)
+    quotes = quotes_near(keys, quotes, lookback)
+    return choose_lookup(keys, window_stats(keys, quotes, lookback, level, pivot), pivot)
+
+
 def usd_rate_range(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
                    pivot: str = "USD") -> DataFrame:
     """Per distinct pivot-trade key: the pair used, whether it was inverted,
     and the range of its valid ticks."""
-    pk = per_key_rates(trades, quotes, lookback, level, pivot)
-    return pk.where(is_pivot_trade(pivot)).select(
+    return _lookups(trades, quotes, lookback, level, pivot, is_pivot_trade(pivot)).select(
         *KEY, "ccypair_used", "reciprocal", "bid_max", "bid_min", "ask_max", "ask_min"
     )
 
@@ -441,8 +459,7 @@ def usd_rate_range(trades: DataFrame, quotes: DataFrame, lookback: float = 30, l
 def resolve_cross_route(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
                         pivot: str = "USD") -> DataFrame:
     """Per distinct cross-trade key: the first route with rows on both legs."""
-    pk = per_key_rates(trades, quotes, lookback, level, pivot)
-    return pk.where(~is_pivot_trade(pivot)).select(*KEY, "route", "cross_used", "leg1_rows", "leg2_rows")
+    return _lookups(trades, quotes, lookback, level, pivot, ~is_pivot_trade(pivot)).select(*KEY, "route", "cross_used", "leg1_rows", "leg2_rows")
 
 
 def cross_rate_range(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
@@ -457,7 +474,8 @@ def cross_rate_range(trades: DataFrame, quotes: DataFrame, lookback: float = 30,
 def cross_tick_rates(trades: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
                      pivot: str = "USD") -> DataFrame:
     """Every position-aligned pair of leg ticks of each routed cross key."""
-    keys = trade_keys(with_trade_key(trades))
+    keys = trade_keys(with_trade_key(trades)).where(~is_pivot_trade(pivot))
+    quotes = quotes_near(keys, quotes, lookback)
     chosen = choose_lookup(keys, window_stats(keys, quotes, lookback, level, pivot), pivot)
     slots = cross_slots(chosen, quotes, lookback, level)
     return slots.select(

@@ -1,16 +1,14 @@
 """Numbering rows in a global order without funnelling them through one task.
 
 A window with no PARTITION BY moves every row into a single partition, and a
-window per group moves a hot group into one task.  Here the rows are
-range-partitioned and sorted by Spark on (group, order), counted per
-partition and group, and numbered as offset-of-partition-within-group +
-position-in-partition.  A group that spans many partitions is numbered by
-many tasks.
-
-When the session has a checkpoint folder, the sorted rows are checkpointed
-there once.  Without one the sort is simply recomputed: a partition's rows
-of one group always form one contiguous run of ids, so counts, offsets and
-positions agree between the passes (rows with equal sort keys may swap).
+window per group moves a hot group into one task.  Here Spark range-partitions
+and sorts the rows on (group, order) and writes them once, each with its
+partition and its place in it.  Rows are then numbered as
+offset-of-partition-within-group + place.  A group that spans many partitions is
+numbered by many tasks.
+
+Both passes must see the same partitions, and Spark may cut them differently when
+it sorts again, so the sorted rows always come from the written table.
 """
 
 from __future__ import annotations
@@ -18,24 +16,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.session import new_run_dir
+
 
 def global_index(df: DataFrame, order: list[Column | str], name: str, start: int = 0,
                  partition_by: list[str] | None = None) -> DataFrame:
     """Add ``name``: the 0- or 1-based position of each row in ``order``,
     counted from ``start`` within each group of ``partition_by`` (or over
     all rows).  Returns the index as the first column, then ``df``'s columns.
+
+    The sorted rows are kept in the session's shared folder (see
+    ``tradelens.session.shared_dir``) for as long as the result may be read.
     """
     groups = list(partition_by or [])
-    sorted_df = df.orderBy(*groups, *order)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # Cut the lineage in the shared checkpoint folder: both passes then
-        # read the same files, and a lost executor does not re-sort.
-        sorted_df = sorted_df.checkpoint(eager=True)
-    with_ids = sorted_df.select(
+    path = new_run_dir(df.sparkSession, "ordered_rows")
+    df.orderBy(*groups, *order).select(
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mono"),
         *df.columns,
-    )
+    ).write.parquet(path)
+    with_ids = df.sparkSession.read.parquet(path)
     # One row per (partition, group): bounded by partitions x groups, not rows.
     counts = with_ids.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")

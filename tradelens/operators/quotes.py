@@ -59,25 +59,23 @@ def month_key(col: Column | str) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def range_rows(quotes: DataFrame, pair: str, start, end, partitioned: bool = False) -> DataFrame:
+def range_rows(quotes: DataFrame, pair: str, start, end) -> DataFrame:
     """The rows of ``pair`` with ``start <= timestamp < end`` (unordered):
-    literal predicates that Parquet pushdown and month pruning can use."""
+    literal predicates that reach the Parquet scan.  Months of a quote store
+    are no help: they follow the supplied date, which may differ from the time's."""
     s, e = _ts(start), _ts(end)
     rows = quotes.where((F.col("ccypair") == pair) & (F.col("timestamp") >= s) & (F.col("timestamp") < e))
-    if partitioned:
-        rows = rows.where(F.col("yyyymm").between(month_key(F.to_date(s)), month_key(F.to_date(e))))
     return rows.select("timestamp", "bids", "asks", "quoteId", "name")
 
 
-def quotes_in_range(quotes: DataFrame, pair: str, start, end, partitioned: bool = False) -> DataFrame:
+def quotes_in_range(quotes: DataFrame, pair: str, start, end) -> DataFrame:
     """Time, bids and asks of ``pair`` with ``start <= timestamp < end``,
     numbered oldest first (``seq`` from 0).
 
     The pair and time predicates are plain literals, so they reach the
-    Parquet scan; on a store written by ``write_quotes`` (``partitioned``)
-    the months of the range also prune ``yyyymm`` partitions.
+    Parquet scan.
     """
-    rows = range_rows(quotes, pair, start, end, partitioned)
+    rows = range_rows(quotes, pair, start, end)
     out = global_index(rows, ["timestamp", "quoteId", "name", "bids", "asks"], "seq")
     return out.select(F.col("seq").cast("int").alias("seq"), "timestamp", "bids", "asks")
 

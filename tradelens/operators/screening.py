@@ -27,9 +27,11 @@ def match_keywords(texts: DataFrame, keywords: list[str] = MEDICAL_KEYWORDS) ->
     every keyword is a JVM substring test; no Python runs per row.
     """
     kws = F.array(*[F.lit(k.lower()) for k in _distinct_in_order(keywords)])
-    low = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    found = F.filter(kws, lambda k: low.contains(k))
-    return texts.select("doc_id", found.alias("keywords"))
+    low = F.array(F.lower(F.coalesce(F.col("text"), F.lit(""))))
+    # As an element of an array, the lower-case text is computed before the keywords are tried.
+    found = F.transform(low, lambda text: F.filter(kws, lambda k: text.contains(k)))
+    # Exploding the one list keeps later filters from computing it again.
+    return texts.select("doc_id", F.explode(found).alias("keywords"))
 
 
 def screen_documents(texts: DataFrame, keywords: list[str] = MEDICAL_KEYWORDS,

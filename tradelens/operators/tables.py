@@ -152,7 +152,8 @@ def write_tables(lines: DataFrame, path: str) -> None:
 
 
 def write_trade_table(trades: DataFrame, path: str) -> None:
-    """Write a trade table as CSV with one header line, replacing ``path``."""
+    """Write a trade table as CSV with one header line, replacing ``path``.
+    Cells after the ninth become one field, ``extra``, in CSV form."""
     from tradelens.operators.trades import write_trades_csv
 
-    write_trades_csv(trades.drop("extra") if "extra" in trades.columns else trades, path)
+    write_trades_csv(trades.withColumn("extra", csv_line("extra")) if "extra" in trades.columns else trades, path)

@@ -41,15 +41,23 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     canonical names (``TradeDateTime`` -> ``trade_datetime``,
     ``Buy/Sell`` -> ``buy_sell``).  Other columns keep their trimmed,
     lowercased name."""
-    names = [c.strip().lower() for c in df.columns]
-    rename = {}
-    for canonical, aliases in COLUMN_ALIASES.items():
-        for alias in aliases:
-            if alias in names:
-                rename[names.index(alias)] = canonical
-                break
-    out = [rename.get(i, n) for i, n in enumerate(names)]
-    return df.toDF(*out)
+    return df.toDF(*canonical_names(df.columns))
+
+
+def canonical_names(columns: list[str]) -> list[str]:
+    """The canonical name of each column.  Of several columns for one name, the
+    first gets it; the others keep their own, numbered if it is taken."""
+    known = {alias: canonical for canonical, aliases in COLUMN_ALIASES.items() for alias in (*aliases, canonical)}
+    out: list[str] = []
+    for own in (c.strip().lower() for c in columns):
+        name = known.get(own, own)
+        if name in out:
+            name = own
+        number = 2
+        while name in out:
+            name, number = f"{own}_{number}", number + 1
+        out.append(name)
+    return out
 
 
 def side(col: Column | str = "buy_sell") -> Column:
@@ -96,11 +104,15 @@ def counter_amount(trades: DataFrame) -> DataFrame:
     s = side("buy_sell")
     ok = s.isin("buy", "sell") & is_plain_decimal("from_amt") & is_plain_decimal("to_amt") & is_plain_decimal("exchange_rate")
     rows = trades.where(ok).select("buy_sell", "from_amt", "to_amt", "exchange_rate").distinct()
-    dec = "decimal(38,10)"
-    fa, ta, r = (F.col(c).cast(dec) for c in ("from_amt", "to_amt", "exchange_rate"))
+    fa, ta, r = (F.col(c).cast("decimal(38,10)") for c in ("from_amt", "to_amt", "exchange_rate"))
     is_buy = side("buy_sell") == "buy"
-    product = F.when(is_buy, fa * r).otherwise(ta * r)
-    expected = F.round(product, 2).cast("decimal(20,2)")
+    # These types keep all places of the product, so that it is rounded once.  Larger
+    # numbers fall back to a product of fewer places.
+    amount = F.when(is_buy, F.col("from_amt")).otherwise(F.col("to_amt"))
+    short, rate = amount.try_cast("decimal(22,6)"), F.col("exchange_rate").try_cast("decimal(15,10)")
+    exact = F.when((short == amount.cast("decimal(38,10)")) & (rate == r), short * rate)
+    rough = F.when(is_buy, fa * r).otherwise(ta * r)
+    expected = F.coalesce(F.round(exact, 2).cast("decimal(20,2)"), F.round(rough, 2).cast("decimal(20,2)"))
     stated = F.when(is_buy, ta).otherwise(fa)
     return rows.select(
         "buy_sell", "from_amt", "to_amt", "exchange_rate",
@@ -204,12 +216,25 @@ def read_trades_csv(spark, path: str) -> DataFrame:
     Every field is read as text (no type inference); header names are
     trimmed and lowercased and known aliases renamed; the amounts become
     doubles when they are plain decimal numbers, else null; empty fields
-    are null; unknown columns pass through as text.
+    are null; unknown columns pass through as text.  Columns are matched by
+    name between files; a column that a file lacks is null in its rows.
     """
     from tradelens.functions.text import plain_decimal_to_double
 
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    named = normalize_columns(raw)
+    # Files may order their columns differently, so those with the same header are read together.
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value")
+    first = lines.groupBy("file").agg(F.min_by("value", F.struct("block", "at")).alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():  # one short row for each file, like Spark's own listing
+        files.setdefault(row["header"], []).append(row["file"])
+    named = None
+    for same in files.values():
+        own = normalize_columns(spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(same))
+        named = own if named is None else named.unionByName(own, allowMissingColumns=True)
+    if named is None:
+        named = spark.createDataFrame([], ", ".join(f"{c} string" for c in TRADE_FIELDS))
     return named.select(*[
         plain_decimal_to_double(c).alias(c) if c in NUMERIC_FIELDS else F.col(c).cast("string").alias(c)
         for c in named.columns

@@ -87,42 +87,26 @@ def enrich_delivery_stream(deliveries: DataFrame, quotes: DataFrame, out: str, c
                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep an enriched trade table current as statement files arrive.
 
-    ``deliveries`` is a file stream of trade rows; each file is one
-    delivery and holds whole statements (``source_file``).  A statement
-    delivered again replaces all its earlier rows.  Every micro-batch
-    writes its enriched rows to ``out/rows`` and the statements it
-    delivered to ``out/files``; ``read_current`` shows, per statement, the
-    rows of its latest delivery only, never a mix.
+    ``deliveries`` is a stream of trade rows with a ``delivery_id`` that grows
+    from one delivery to the next.  A delivery may come in several files and
+    micro-batches.  A statement (``source_file``) delivered again replaces all
+    rows of its earlier deliveries: ``read_current`` shows the latest only.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.select("*", F.col("_metadata.file_path").alias("_file"),
-                              F.col("_metadata.file_modification_time").alias("_mtime"))
-        # Within one micro-batch, the newest file delivering a statement wins.
-        latest = tagged.groupBy("source_file").agg(F.max(F.struct("_mtime", "_file")).alias("_v"))
-        rows = tagged.join(latest, "source_file").where(
-            (F.col("_v._mtime") == F.col("_mtime")) & (F.col("_v._file") == F.col("_file"))
-        )
-        trade_cols = [c for c in batch.columns if not c.startswith("_")]
-        enriched = enrich.enrich_trades(rows.select(*trade_cols), quotes, lookback, level, pivot)
-        _write_batch(enriched, batch_id, f"{out}/rows")
-        files = rows.groupBy("source_file").agg(F.first("_file").alias("delivered_from"),
-                                               F.count(F.lit(1)).alias("trades"))
-        _write_batch(files, batch_id, f"{out}/files")
+        _write_batch(enrich.enrich_trades(batch, quotes, lookback, level, pivot), batch_id, f"{out}/rows")
 
-    stream = deliveries.select("*", "_metadata")
-    return _start(stream, handle, checkpoint, available_now, processing_time)
+    return _start(deliveries, handle, checkpoint, available_now, processing_time)
 
 
-def read_current(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """Per statement, the enriched rows of its latest delivery."""
-    files = spark.read.parquet(f"{out}/files")
-    latest = files.groupBy("source_file").agg(F.max(BATCH).alias(BATCH))
-    return spark.read.parquet(f"{out}/rows").join(latest, ["source_file", BATCH], "left_semi").select(*columns)
+def processed_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """The trades that each delivery brought for each statement."""
+    return spark.read.parquet(f"{out}/rows").groupBy("source_file", "delivery_id").agg(F.count(F.lit(1)).alias("trades"))
 
 
-def processed_files(spark: SparkSession, out: str) -> DataFrame:
-    """Which statements each micro-batch delivered, from which file."""
-    return spark.read.parquet(f"{out}/files")
+def read_current(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+    """Per statement, the enriched rows of its latest delivery."""
+    latest = processed_deliveries(spark, out).groupBy("source_file").agg(F.max("delivery_id").alias("delivery_id"))
+    return spark.read.parquet(f"{out}/rows").join(latest, ["source_file", "delivery_id"], "left_semi").select(*columns)
 
 
 # Quote store ------------------------------------------------------------------

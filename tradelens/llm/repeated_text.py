@@ -35,7 +35,7 @@ TOKENS_PER_SCAN = TOKEN_BITS // 32
 KINDS_PER_TASK = 500  # different blocks of one token that one task compares
 _BLOCK = 1 << 20
 _TAG = 1 << 20
-_ALL = (1 << 64) - 1
+_NAME = (1 << 40) - 1  # bits of a text's hash that tell texts with a common token apart
 _BLOCK_COLUMNS = ("token", "block", "id", "place", "strings")
 _BLOCK_SCHEMA = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -51,23 +51,45 @@ def _leading_tokens(text: bytes, length: int, token: int) -> np.ndarray:
     return np.minimum(least[:len(least) - (wide - span)], least[wide - span:]) if wide > span else least
 
 
-def _parts(text: bytes, length: int) -> Iterator[tuple[int, bytes]]:
-    """Blocks that hold every string of ``length`` bytes once, with their start."""
-    for start in range(0, len(text) - length + 1, _BLOCK):
-        yield start, text[start:start + _BLOCK + length - 1]
+def _runs(texts: pa.Array, length: int, token: int) -> Iterator[tuple]:
+    """Runs of strings with the same leading token, for about a block of text at a time: the
+    joined text, and for each run its row, its start in the joined text and in its own text,
+    its number of strings and its token."""
+    parts: list[tuple[int, int, bytes]] = []
+    size = 0
+    for row, text in enumerate(texts):
+        data = (text.as_py() or "").encode()
+        for start in range(0, len(data) - length + 1, _BLOCK):
+            parts.append((row, start, data[start:start + _BLOCK + length - 1]))
+            size += len(parts[-1][2])
+            if size >= _BLOCK:
+                yield _runs_of(parts, length, token)
+                parts, size = [], 0
+    if parts:
+        yield _runs_of(parts, length, token)
+
+
+def _runs_of(parts: list[tuple[int, int, bytes]], length: int, token: int) -> tuple:
+    joined = b"".join(data for _, _, data in parts)
+    sizes = np.array([len(data) for _, _, data in parts])
+    ends = np.cumsum(sizes)
+    # Strings must not cross from one text to the next.
+    counts = sizes - (length - 1)
+    at = np.arange(counts.sum()) + np.repeat(ends - sizes - (np.cumsum(counts) - counts), counts)
+    leading = _leading_tokens(joined, length, token)[at]
+    first = np.flatnonzero(np.concatenate([[True], (leading[1:] != leading[:-1]) | (np.diff(at) != 1)]))
+    starts = at[first]
+    part = np.searchsorted(ends, starts, side="right")
+    rows, offsets = (np.array([p[i] for p in parts])[part] for i in (0, 1))
+    return joined, rows, starts, starts - (ends - sizes)[part] + offsets, np.diff(np.concatenate([first, [len(at)]])), leading[first]
 
 
 def _tokens(length: int, token: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for text, content in zip(batch.column("text"), batch.column("content").to_numpy()):
-                for _, part in _parts((text.as_py() or "").encode(), length):
-                    tokens = _leading_tokens(part, length, token)
-                    tokens = tokens[np.concatenate([[True], tokens[1:] != tokens[:-1]])]
-                    found.append(tokens)
-                    owners.append(np.full(len(tokens), content))
-            yield pa.record_batch({"token": pa.array(np.concatenate(found).view(np.int64)), "content": pa.array(np.concatenate(owners))})
+            contents = batch.column("content").to_numpy() & _NAME
+            for _, rows, _, _, _, tokens in _runs(batch.column("text"), length, token):
+                yield pa.record_batch({"token": tokens.view(np.int64), "content": contents[rows]})
     return run
 
 
@@ -93,31 +115,19 @@ def _blocks(length: int, token: int, tokens: np.ndarray, kinds: np.ndarray | Non
     ``crowded`` marks their token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[list[np.ndarray]] = [[] for _ in range(5)]
-            parts: list[bytes] = []
-            tags = _tag(batch.column("content").to_numpy())
-            for text, own, tag in zip(batch.column("text"), batch.column("id").to_pylist(), tags):
-                for offset, part in _parts((text.as_py() or "").encode(), length):
-                    leading = _leading_tokens(part, length, token)
-                    starts = np.flatnonzero(np.concatenate([[True], leading[1:] != leading[:-1]]))
-                    ends = np.concatenate([starts[1:], [len(leading)]])
-                    own_blocks = _marked(tokens, leading[starts])
-                    starts, ends = starts[own_blocks], ends[own_blocks]
-                    if not len(starts):
-                        continue
-                    hashes = span_hashes(part, starts, ends + (length - 1))
-                    if kinds is not None:
-                        first = _marked(kinds, hashes ^ np.uint64(own & _ALL))
-                        starts, ends, hashes = starts[first], ends[first], hashes[first]
-                        parts += [part[a:b + length - 1] for a, b in zip(starts.tolist(), ends.tolist())]
-                    for values, new in zip(found, (leading[starts].view(np.int64), hashes.view(np.int64), np.full(len(starts), own),
-                                                   (starts + offset) * _TAG + tag, ends - starts)):
-                        values.append(new)
-            columns = dict(zip(_BLOCK_COLUMNS, (pa.array(np.concatenate([np.zeros(0, np.int64), *values])) for values in found)))
-            if kinds is not None:
-                many = _marked(crowded, columns["token"].to_numpy().view(np.uint64))
-                columns |= {"bytes": pa.array(parts, pa.binary()), "crowded": pa.array(many)}
-            yield pa.record_batch(columns)
+            tags, own = _tag(batch.column("content").to_numpy()), batch.column("id").to_numpy()
+            for text, rows, starts, places, counts, leading in _runs(batch.column("text"), length, token):
+                hashes = span_hashes(text, starts, starts + counts + (length - 1))
+                chosen_runs = _marked(tokens, leading)
+                if kinds is not None:
+                    chosen_runs &= _marked(kinds, hashes ^ own[rows].view(np.uint64))
+                rows, starts, places, counts, leading, hashes = (
+                    values[chosen_runs] for values in (rows, starts, places, counts, leading, hashes))
+                columns = dict(zip(_BLOCK_COLUMNS, (leading.view(np.int64), hashes.view(np.int64), own[rows], places * _TAG + tags[rows], counts)))
+                if kinds is not None:
+                    data = [text[a:b] for a, b in zip(starts.tolist(), (starts + counts + (length - 1)).tolist())]
+                    columns |= {"bytes": pa.array(data, pa.binary()), "crowded": _marked(crowded, leading)}
+                yield pa.record_batch(columns)
     return run
 
 
@@ -161,14 +171,23 @@ def _single(length: int):
     return run
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts well before they are shuffled."""
+    for batch in batches:
+        packed = [pa.compress(text.as_py().encode(), "zstd", asbytes=True) for text in batch.column("text")]
+        yield pa.record_batch({"id": batch.column("id"), "content": batch.column("content"), "n_bytes": batch.column("n_bytes"),
+                               "packed": pa.array(packed, pa.binary())})
+
+
 def _cut(length: int):
     """Cut the given runs of strings out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
             tags = _tag(batch.column("content").to_numpy())
-            for text, places, copy, tag in zip(batch.column("text"), batch.column("places"), batch.column("copy").to_pylist(), tags):
-                data = (text.as_py() or "").encode()
+            for text, size, places, copy, tag in zip(batch.column("packed"), batch.column("n_bytes").to_pylist(), batch.column("places"),
+                                                     batch.column("copy").to_pylist(), tags):
+                data = pa.decompress(text.as_py(), size, "zstd", asbytes=True)
                 runs = [(r["place"] // _TAG, r["place"] // _TAG + r["strings"] + length - 1) for r in places.as_py() or []
                         if r["place"] % _TAG == tag]
                 spans: list[tuple[int, int]] = []
@@ -215,7 +234,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
 
     marked = rows.withColumn("n_bytes", F.octet_length("text").cast("long")).withColumn("bit", bit_of("id"))
     bitmap = bitmap_of(changed.select(bit_of("id")))
-    touched = chosen(marked, "bit", bitmap, True)
+    touched = chosen(marked, "bit", bitmap, True).mapInArrow(_pack, "id long, content long, n_bytes long, packed binary")
     cut = touched.join(changed, "id", "left").mapInArrow(
         _cut(length), "id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
     whole = chosen(marked, "bit", bitmap, False).select(

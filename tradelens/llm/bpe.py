@@ -26,8 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS_REMEMBERED = 500_000
-ROWS_AT_ONCE = 500
+WORDS_REMEMBERED = 250_000
+ROWS_AT_ONCE = 200
 _NEVER = 1 << 60
 # White space as the vocabulary's normaliser knows it.
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

@@ -33,7 +33,7 @@ TOKEN_BYTES = 18
 TOKEN_BITS = 1 << 26  # 8 MB: the filter that one scan holds
 TOKENS_PER_SCAN = TOKEN_BITS // 32
 KINDS_PER_TASK = 500  # different blocks of one token that one task compares
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18  # bytes of text searched at a time
 _TAG = 1 << 20
 _NAME = (1 << 40) - 1  # bits of a text's hash that tell texts with a common token apart
 _BLOCK_COLUMNS = ("token", "block", "id", "place", "strings")

@@ -19,6 +19,8 @@ Exact copies are recognised by their digest and take no part in 1.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from tradelens.session import new_run_dir
 TOKEN_BYTES = 18
 TOKEN_BITS = 1 << 26  # 8 MB: the filter that one scan holds
 TOKENS_PER_SCAN = TOKEN_BITS // 32
+TOKENS_AT_ONCE = 1 << 20  # tokens that one task gathers before it packs them
+PARTS_PER_TASK = 8
 KINDS_PER_TASK = 500  # different blocks of one token that one task compares
 _BLOCK = 1 << 18  # bytes of text searched at a time
 _TAG = 1 << 20
@@ -84,15 +88,73 @@ def _runs_of(parts: list[tuple[int, int, bytes]], length: int, token: int) -> tu
     return joined, rows, starts, starts - (ends - sizes)[part] + offsets, np.diff(np.concatenate([first, [len(at)]])), leading[first]
 
 
-def _tokens(length: int, token: int):
+def _merged(rows: np.ndarray) -> np.ndarray:
+    """One row for each token, with the lowest and the highest name of the texts that hold it.
+    The columns are token, lowest and highest name."""
+    rows = rows[np.argsort(rows[:, 0])]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])[:len(rows)])
+    if not len(first):
+        return rows
+    return np.stack([rows[first, 0], np.minimum.reduceat(rows[:, 1], first), np.maximum.reduceat(rows[:, 2], first)], axis=1)
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """Sorted tokens as differences, and the highest name as its difference from the lowest.
+    Bytes of equal weight stand together, so that the many zeros compress well."""
+    small = np.stack([np.diff(rows[:, 0], prepend=np.uint64(0)), rows[:, 1], rows[:, 1] ^ rows[:, 2]], axis=1)
+    return small.view(np.uint8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    small = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(24, -1).T).view(np.uint64)
+    return np.stack([np.cumsum(small[:, 0], dtype=np.uint64), small[:, 1], small[:, 1] ^ small[:, 2]], axis=1)
+
+
+def _tokens(length: int, token: int, parts: int):
+    """The distinct leading tokens of many texts at a time, packed by range of their hash."""
+    edges = np.array([(part << 64) // parts for part in range(parts)], dtype=np.uint64)
+
+    def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
+        rows = _merged(np.concatenate(found))
+        cuts = [*np.searchsorted(rows[:, 0], edges).tolist(), len(rows)]
+        filled = [part for part in range(parts) if cuts[part] < cuts[part + 1]]
+        return pa.record_batch({"part": pa.array(filled, pa.int32()),
+                                "tokens": pa.array([_packed(rows[cuts[p]:cuts[p + 1]]) for p in filled], pa.binary())})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            contents = batch.column("content").to_numpy() & _NAME
+            names = (batch.column("content").to_numpy() & _NAME).view(np.uint64)
             for _, rows, _, _, _, tokens in _runs(batch.column("text"), length, token):
-                yield pa.record_batch({"token": tokens.view(np.int64), "content": contents[rows]})
+                found.append(_merged(np.stack([tokens, names[rows], names[rows]], axis=1)))
+                size += len(found[-1])
+                if size >= TOKENS_AT_ONCE:
+                    yield dealt(found)
+                    found, size = [], 0
+        if found:
+            yield dealt(found)
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens that two different texts hold, from packed tokens sorted by part."""
+    rows = (row for batch in batches for row in zip(batch.column("part").to_pylist(), batch.column("tokens")))
+    for _, same in groupby(rows, key=itemgetter(0)):
+        found = _merged(np.concatenate([_unpacked(tokens.as_py()) for _, tokens in same]))
+        yield pa.record_batch({"token": found[found[:, 1] != found[:, 2], 0].view(np.int64)})
+
+
+def _shared_tokens(named: DataFrame, length: int, token: int) -> DataFrame:
+    """The leading tokens found in two different texts.
+
+    Tokens are dealt by range of their hash, in more parts than there are tasks, so each
+    task compares a small part of them at a time.
+    """
+    parts = PARTS_PER_TASK * int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = named.select("text", "content").mapInArrow(_tokens(length, token, parts), "part int, tokens binary")
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(_shared, "token long")
+
+
 def _tag(content: np.ndarray) -> np.ndarray:
     """A few bits of a text's hash: they tell apart texts with the same id."""
     return content & (_TAG - 1)
@@ -220,9 +282,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("content"))
     named = rows.where(F.col("id").isNotNull())
 
-    tokens = named.select("text", "content").mapInArrow(_tokens(length, token_bytes), "token long, content long")
-    shared = tokens.groupBy("token").agg(F.min("content").alias("low"), F.max("content").alias("high")).where(
-        F.col("low") != F.col("high")).select("token").checkpoint()
+    shared = _shared_tokens(named, length, token_bytes).checkpoint()
     starts = _repeated_places(named, shared, length, token_bytes).groupBy("id").agg(
         F.collect_list(F.struct("place", "strings")).alias("places")).checkpoint()
 

@@ -34,7 +34,7 @@ from tradelens.session import new_run_dir
 TOKEN_BYTES = 18
 TOKEN_BITS = 1 << 26  # 8 MB: the filter that one scan holds
 TOKENS_PER_SCAN = TOKEN_BITS // 32
-TOKENS_AT_ONCE = 1 << 20  # tokens that one task gathers before it packs them
+TOKENS_AT_ONCE = 1 << 18  # tokens that one task gathers before it packs them
 PARTS_PER_TASK = 8
 KINDS_PER_TASK = 500  # different blocks of one token that one task compares
 _BLOCK = 1 << 18  # bytes of text searched at a time

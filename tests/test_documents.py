@@ -16,6 +16,7 @@ from tradelens.sources import documents as doc_sources
 FILES_PAGES = ["doc_files", "doc_pages"]
 
 CASES = {
+    "page_text_listing": (documents.page_text_listing, documents_sql.PAGE_TEXT_LISTING_SQL, ["doc_pages"]),
     "scan_documents": (documents.scan_documents, documents_sql.SCAN_DOCUMENTS_SQL, ["doc_files"]),
     "split_pages": (documents.split_pages, documents_sql.SPLIT_PAGES_SQL, ["doc_files"]),
     "best_extraction": (documents.best_extraction, documents_sql.BEST_EXTRACTION_SQL, FILES_PAGES),

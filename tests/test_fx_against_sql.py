@@ -11,6 +11,8 @@ from tradelens.plans import fx, fx_sql
 TRADES_AND_QUOTES = ["fx_trades", "fx_quotes"]
 
 CASES = {
+    "quote_bars": (fx.quote_bars, fx_sql.QUOTE_BARS_SQL, ["fx_quotes"]),
+    "quote_gaps": (fx.quote_gaps, fx_sql.QUOTE_GAPS_SQL, TRADES_AND_QUOTES),
     "enrich_trades": (fx.enrich_trades, fx_sql.ENRICH_TRADES_SQL, TRADES_AND_QUOTES),
     "enrich_trades_custom": (fx.enrich_trades_custom, fx_sql.ENRICH_TRADES_CUSTOM_SQL, TRADES_AND_QUOTES),
     "usd_rate_range": (fx.usd_rate_range, fx_sql.USD_RATE_RANGE_SQL, TRADES_AND_QUOTES),

@@ -64,7 +64,7 @@ def test_whitespace_tables_by_hand(spark):
     }
 
 
-def test_documents_to_trades_with_a_decoder(spark, sf_small):
+def test_trades_of_documents_with_a_decoder(spark, sf_small, tmp_path):
     import json
     import os
 
@@ -90,9 +90,10 @@ def test_documents_to_trades_with_a_decoder(spark, sf_small):
         bs = [(int(p[0]), p[1], p[2], p[3], p[4]) for p in (body.get("bp") or [])]
         return ws, bs
 
-    got = statements.documents_to_trades(bodies.unionByName(corrupt), decoder)
+    got = statements.run_documents(bodies.unionByName(corrupt), decoder, str(tmp_path / "layouts"))
     want = statements.reports_to_trades(spark, sf_small)
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(got["trades"].drop("extra").collect()) == sorted(want.collect())
+    assert [r.doc_id for r in got["unreadable"].collect()] == ["/inbox/broken.pdf"]
 
 
 def test_tables_of_matches_only_for_screened_documents(spark, tmp_path, sf_small):
@@ -124,3 +125,21 @@ def test_tables_of_matches_only_for_screened_documents(spark, tmp_path, sf_small
     want = sorted(tuple(r) for r in tables.export_lines(layout.whitespace_tables(words)).collect())
     assert got == want
     assert [r[2] for r in got] == ["Item,Value", '"a,b",1']
+
+
+def test_layout_files_become_trades(spark, tmp_path):
+    import json
+
+    from tradelens.operators import layout
+    from tradelens.plans import statements
+
+    # Made-up statement: a header and one row of two ruled cells, and damaged copies of it.
+    words = [{"text": t, "x0": x, "x1": x + 5, "top": y, "bottom": y + 3} for t, x, y in
+             [("Time", 1, 1), ("Side", 21, 1), ("Noon", 1, 9), ("Buy", 21, 9)]]
+    boxes = [{"x0": x, "x1": x + 20, "top": y, "bottom": y + 8} for x in (0, 20) for y in (0, 8)]
+    body = json.dumps({"metadata": None, "pages": [{"text": None, "words": words, "boxes": boxes}, {"text": "", "words": None}]}).encode()
+    docs = spark.createDataFrame(
+        [("a", body), ("cut", body[:-5]), ("null", None), ("empty", b""), ("bytes", b"\xff" + body)], "doc_id string, content binary")
+    got = statements.run_documents(docs, layout.layout_file, str(tmp_path / "layouts"))
+    assert [(r.doc_id, r.row_no, r.trade_datetime, r.buy_sell, r.account) for r in got["trades"].collect()] == [("a", 2, "Noon", "Buy", None)]
+    assert {r.doc_id for r in got["unreadable"].collect()} == {"cut", "null", "empty", "bytes"}

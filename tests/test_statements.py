@@ -103,13 +103,28 @@ def test_storage_round_trips_against_sql(spark, sf_small, odd_dir, name, which):
 
 def test_statement_run_writes_and_replaces(spark, sf_small, tmp_path):
     from tradelens.operators.trades import read_written_csv
+    from tradelens.sources import snapshots
 
     out = str(tmp_path / "enriched")
     first = statements.run_statements(spark, sf_small, out)
     statements.run_statements(spark, sf_small, out)
-    back = read_written_csv(spark, out)
+    back = read_written_csv(spark, snapshots.newest(spark, out))
     assert back.columns == first.columns
     assert back.count() == first.count()
     expected = first.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in first.columns])
     # Doubles and booleans come back in Spark's own spelling, which is the same on both sides.
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_a_failed_run_keeps_the_published_result(spark, tmp_path):
+    import pytest
+
+    from tradelens.sources import snapshots
+
+    out = str(tmp_path / "published")
+    snapshots.publish(spark.range(3), out)
+    with pytest.raises(Exception):
+        snapshots.publish(spark.range(9).select(F.raise_error(F.lit("made-up failure")).alias("id")), out)
+    assert spark.read.parquet(snapshots.newest(spark, out)).count() == 3
+    snapshots.publish(spark.range(5), out)
+    assert spark.read.parquet(snapshots.newest(spark, out)).count() == 5

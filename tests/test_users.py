@@ -11,6 +11,7 @@ from tradelens.operators import users as user_ops
 from tradelens.plans import users, users_sql
 
 CASES = {
+    "register_run": (users.register_run, users_sql.REGISTER_RUN_SQL, ["app_users", "user_deletions", "user_requests"]),
     "validate_users": (users.validate_users, users_sql.VALIDATE_USERS_SQL, ["user_requests"]),
     "request_outcomes": (users.request_outcomes, users_sql.REQUEST_OUTCOMES_SQL, ["user_requests", "app_users"]),
     "insert_users": (users.insert_users, users_sql.INSERT_USERS_SQL, ["user_requests", "app_users"]),

@@ -35,6 +35,9 @@ WHOLE_TEXT_PRIORITY = 3
 # The extractors compared per document, as (name, priority), in fold order.
 EXTRACTORS = [("alpha", 1), ("beta", 2), (WHOLE_TEXT_BACKEND, WHOLE_TEXT_PRIORITY)]
 
+# Shown in a listing for a page without text.
+NO_TEXT = "[No text found]"
+
 PAGE_SCHEMA = "doc_id string, backend string, priority int, page int, text string, error string"
 
 
@@ -174,6 +177,18 @@ def document_text(doc_files: DataFrame, doc_pages: DataFrame, backend: str = "be
     )
 
 
+def page_text_listing(doc_pages: DataFrame, backend: str) -> DataFrame:
+    """Each document's text as one extractor read it, page by page under a
+    '--- Page N ---' line, unchanged; a page without text says so.  Documents
+    on which the extractor failed are absent."""
+    per = doc_pages.where(F.col("backend") == backend).groupBy("doc_id").agg(
+        F.count("error").alias("_errors"), F.sort_array(F.collect_list(F.struct("page", "text"))).alias("_pages"))
+    blocks = F.transform("_pages", lambda p, i: F.concat(
+        F.lit("--- Page "), (i + 1).cast("string"), F.lit(" ---\n"),
+        F.coalesce(F.nullif(p["text"], F.lit("")), F.lit(NO_TEXT)), F.lit("\n")))
+    return per.where("_errors = 0").select("doc_id", F.array_join(blocks, "").alias("listing"))
+
+
 def page_dumps(doc_files: DataFrame, best_pages: DataFrame) -> DataFrame:
     """Per document: ``name`` (file stem), ``txt`` (a '--- Page N ---' block
     of stripped text per page) and ``json`` ({metadata, pages}); a document

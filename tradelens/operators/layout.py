@@ -15,6 +15,8 @@ nearby boxes rather than every box of its page.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,3 +224,17 @@ def layout_words(decoded: DataFrame) -> DataFrame:
 
 def layout_boxes(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") == "box").select("doc_id", "page", "x0", "x1", "top", "bottom")
+
+
+def layout_errors(decoded: DataFrame) -> DataFrame:
+    """The documents that could not be decoded, with the reason."""
+    return decoded.where(F.col("kind") == "error").select("doc_id", "error")
+
+
+def layout_file(content: bytes) -> tuple[list[tuple], list[tuple]]:
+    """Decoder for layout files: one UTF-8 JSON object whose ``pages`` list words and boxes."""
+    pages = list(enumerate(json.loads(content.decode("utf-8"))["pages"], start=1))
+    edges = ("x0", "x1", "top", "bottom")
+    words = [(n, *(w[e] for e in edges), w["text"]) for n, page in pages for w in page.get("words") or []]
+    boxes = [(n, *(b[e] for e in edges)) for n, page in pages for b in page.get("boxes") or []]
+    return words, boxes

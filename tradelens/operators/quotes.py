@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.times import parse_trade_time
 from tradelens.operators.ordering import global_index
 
 QUOTE_COLUMNS = ["timestamp", "date", "bids", "asks", "qtys", "ccypair", "quoteId", "name"]
@@ -146,3 +147,55 @@ def read_quotes(spark, path: str) -> DataFrame:
     """The quote store with its declared schema plus ``yyyymm``; filters on
     ``yyyymm`` prune month folders, filters on pair and time reach the scan."""
     return spark.read.schema(QUOTE_SCHEMA + ", yyyymm int").parquet(path)
+
+
+def quote_bars(quotes: DataFrame, level: int = 1) -> DataFrame:
+    """One-minute bars per pair over the usable prices of one book level:
+    open, high, low and close of bid and ask, and the number of ticks.
+
+    Minutes without a usable price are absent.  Every column is a partial
+    aggregate, so a busy pair sends one row per minute and task to the shuffle.
+    """
+    bid, ask = book_level("bids", level), book_level("asks", level)
+    ticks = quotes.select("ccypair", F.date_trunc("minute", "timestamp").alias("minute"), bid.alias("bid"), ask.alias("ask"),
+                          F.struct("timestamp", "quoteId", "name", bid.alias("bid"), ask.alias("ask")).alias("tick"))
+    bars = ticks.where(usable(F.col("bid"), F.col("ask"))).groupBy("ccypair", "minute").agg(
+        F.min("tick").alias("first"), F.max("tick").alias("last"), F.count(F.lit(1)).alias("ticks"),
+        *[f(side).alias(f"{side}_{name}") for side in ("bid", "ask") for name, f in (("high", F.max), ("low", F.min))],
+    )
+    prices = [column for side in ("bid", "ask") for column in (
+        F.col(f"first.{side}").alias(f"{side}_open"), f"{side}_high", f"{side}_low", F.col(f"last.{side}").alias(f"{side}_close"))]
+    return bars.select("ccypair", "minute", *prices, "ticks")
+
+
+def quote_gaps(trades: DataFrame, quotes: DataFrame, lookback: int = 30, pivot: str = "USD") -> DataFrame:
+    """Stretches of more than ``lookback`` seconds without a quote of a pair, and how
+    many trades looked for one of its prices there in vain.
+
+    Two quotes in the same slot of ``lookback`` seconds are never that far apart, so only the
+    first and last quote of each slot are compared: their number depends on the time
+    covered, not on the number of quotes.
+    """
+    width = lookback * 1_000_000
+    slots = quotes.groupBy("ccypair", F.floor(F.unix_micros("timestamp") / width).alias("slot")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    silent = F.unix_micros("next_quote") - F.unix_micros("last_quote")
+    gaps = slots.select(
+        "ccypair", F.col("last").alias("last_quote"),
+        F.lead("first").over(Window.partitionBy("ccypair").orderBy("slot")).alias("next_quote"),
+    ).where(silent > width)
+
+    x, y, p = F.col("x"), F.col("y"), F.lit(pivot)
+    pairs = F.when((x == p) | (y == p), F.array(F.concat(x, y), F.concat(y, x))).otherwise(
+        F.array(F.concat(x, p), F.concat(p, x), F.concat(y, p), F.concat(p, y)))
+    lookups = trades.groupBy(parse_trade_time("trade_datetime").alias("t"), F.upper("from_ccy").alias("x"), F.upper("to_ccy").alias("y")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).where("t IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL").select(
+        "t", "n", F.date_trunc("hour", "t").alias("hour"), F.explode(F.array_distinct(pairs)).alias("ccypair"))
+    # Gaps and trades meet by pair and hour; the exact times decide.
+    hours = F.explode(F.sequence(F.date_trunc("hour", "last_quote"), F.date_trunc("hour", "next_quote"), F.expr("INTERVAL 1 HOUR")))
+    g, k = gaps.withColumn("hour", hours).alias("g"), lookups.alias("k")
+    inside = (F.unix_micros("k.t") > F.unix_micros("g.last_quote") + width) & (F.col("k.t") <= F.col("g.next_quote"))
+    met = g.join(k, (F.col("g.ccypair") == F.col("k.ccypair")) & (F.col("g.hour") == F.col("k.hour")) & inside, "left")
+    return met.groupBy("g.ccypair", "g.last_quote", "g.next_quote").agg(F.coalesce(F.sum("k.n"), F.lit(0)).alias("trades")).select(
+        "ccypair", "last_quote", "next_quote", (silent / 1_000_000).alias("silent_seconds"), "trades")

@@ -107,6 +107,13 @@ def new_user_rows(requests: DataFrame, register: DataFrame, id_base: DataFrame,
     )
 
 
+def apply_changes(users: DataFrame, deletions: DataFrame, requests: DataFrame, now: dt.datetime) -> DataFrame:
+    """The register after all deletions and then all sign-up requests.  The email
+    of a deleted user is free again; its id is not."""
+    remaining = delete_users(users, deletions)
+    return remaining.unionByName(new_user_rows(requests, remaining, users, now))
+
+
 def rejected_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Requests that were turned down, with the messages the form shows."""
     return request_outcomes(requests, users).where(~F.col("accepted"))

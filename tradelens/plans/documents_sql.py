@@ -127,3 +127,12 @@ KEYWORD_DOCUMENT_COUNTS_SQL = f"""WITH {_MATCH}
 SELECT kw.k AS keyword, CAST(kw.pos AS INTEGER) AS position,
        (SELECT count(*) FROM m WHERE list_contains(m.keywords, kw.k)) AS documents
 FROM kw"""
+
+# Page texts of the 'beta' extractor under numbered page lines.
+PAGE_TEXT_LISTING_SQL = """SELECT doc_id, string_agg('--- Page ' || n || ' ---' || chr(10)
+       || coalesce(nullif(text, ''), '[No text found]') || chr(10), '' ORDER BY n) AS listing
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY page NULLS FIRST) AS n,
+         count(error) OVER (PARTITION BY doc_id) AS errors
+  FROM doc_pages WHERE backend = 'beta'
+) WHERE errors = 0 GROUP BY doc_id"""

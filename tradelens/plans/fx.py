@@ -140,3 +140,13 @@ def quotes_in_range(spark: SparkSession, folder: str) -> DataFrame:
 def quote_history(spark: SparkSession, folder: str) -> DataFrame:
     """Full USDJPY history, newest first."""
     return quote_ops.quote_history(read_table(spark, folder, "fx_quotes"), "USDJPY")
+
+
+def quote_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute price bars per currency pair, for charts."""
+    return quote_ops.quote_bars(read_table(spark, folder, "fx_quotes"), BOOK_LEVEL)
+
+
+def quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Silent stretches of the quote feed, with the trades that looked for a price there."""
+    return quote_ops.quote_gaps(*_inputs(spark, folder), LOOKBACK_SECONDS, PIVOT)

@@ -366,3 +366,31 @@ TRADE_REPORT_SQL = f"""WITH body AS (
 )
 SELECT doc_id, CAST(k // 30 + 1 AS INTEGER) AS page, 1 AS table_no, CAST(k % 30 + 1 AS INTEGER) AS row_no, cells
 FROM lines"""
+
+
+# One-minute bars of usable level-1 prices.
+QUOTE_BARS_SQL = f"""WITH t AS (
+  SELECT ccypair, date_trunc('minute', "timestamp") AS minute, "timestamp" AS ts, quoteId, name, bids[2] AS b, asks[2] AS a
+  FROM fx_quotes WHERE {_valid('bids[2]', 'asks[2]')}
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY ccypair, minute ORDER BY ts, quoteId, name, b, a) AS i,
+         count(*) OVER (PARTITION BY ccypair, minute) AS n
+  FROM t
+)
+SELECT ccypair, minute, max(b) FILTER (i = 1) AS bid_open, max(b) AS bid_high, min(b) AS bid_low, max(b) FILTER (i = n) AS bid_close,
+       max(a) FILTER (i = 1) AS ask_open, max(a) AS ask_high, min(a) AS ask_low, max(a) FILTER (i = n) AS ask_close, n AS ticks
+FROM r GROUP BY ccypair, minute, n"""
+
+# Neighbouring quotes of a pair over 30 s apart, with the trades priced from 30 s after the first on.
+QUOTE_GAPS_SQL = f"""WITH q AS (SELECT DISTINCT ccypair, "timestamp" AS ts FROM fx_quotes),
+g AS (SELECT ccypair, ts AS last_quote, lead(ts) OVER (PARTITION BY ccypair ORDER BY ts) AS next_quote FROM q),
+tr AS (SELECT {_time('trade_datetime')} AS t, upper(from_ccy) AS x, upper(to_ccy) AS y FROM fx_trades),
+c AS (
+  SELECT t, unnest(list_distinct(CASE WHEN x = 'USD' OR y = 'USD' THEN [x || y, y || x]
+                                      ELSE [x || 'USD', 'USD' || x, y || 'USD', 'USD' || y] END)) AS pair
+  FROM tr WHERE t IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+)
+SELECT g.ccypair, last_quote, next_quote, (epoch_us(next_quote) - epoch_us(last_quote)) / 1e6 AS silent_seconds, count(c.t) AS trades
+FROM g LEFT JOIN c ON c.pair = g.ccypair AND epoch_us(c.t) > epoch_us(last_quote) + 30000000 AND epoch_us(c.t) <= epoch_us(next_quote)
+WHERE epoch_us(next_quote) - epoch_us(last_quote) > 30000000
+GROUP BY g.ccypair, last_quote, next_quote"""

@@ -13,6 +13,8 @@ from tradelens.operators import enrich, layout, tables
 from tradelens.operators.trades import write_trades_csv
 from tradelens.plans import documents as document_jobs
 from tradelens.plans.fx import BOOK_LEVEL, LOOKBACK_SECONDS, PIVOT
+from tradelens.session import new_run_dir
+from tradelens.sources import snapshots
 from tradelens.sources.tables import read_table
 
 
@@ -52,11 +54,11 @@ def statement_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_statements(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Extract, enrich and write the trades as CSV to ``out``, replacing the
-    previous result, in one Spark application with no file in between.
-    Any failing stage fails the write, so nothing partial replaces ``out``."""
+    """Extract and enrich the trades, and publish them as CSV below ``out`` in one Spark
+    application.  A run that fails leaves the previous result in place; ``snapshots.newest``
+    names the folder of the last complete one."""
     result = statement_run(spark, folder)
-    write_trades_csv(result, out)
+    snapshots.publish(result, out, write_trades_csv)
     return result
 
 
@@ -82,14 +84,19 @@ def tables_of_matches(spark: SparkSession, folder: str) -> DataFrame:
     return tables.export_lines(layout.whitespace_tables(words))
 
 
-def documents_to_trades(docs: DataFrame, decoder) -> DataFrame:
-    """Statement documents (``doc_id``, binary ``content``) become one trade
-    table: decode words and boxes, rebuild the ruled tables, promote the
-    single header and name the columns.  Both the words and the boxes are
-    read from one decoding pass: it is checkpointed in the shared folder
-    when the session has one (otherwise decoded once per branch)."""
-    decoded = layout.extract_layout(docs, decoder)
-    if docs.sparkSession.sparkContext.getCheckpointDir():
-        decoded = decoded.checkpoint(eager=True)
+def run_documents(docs: DataFrame, decoder, out: str) -> dict[str, DataFrame]:
+    """Statement documents (``doc_id``, binary ``content``) become one trade table: decode
+    words and boxes, rebuild the ruled tables, promote the single header and name the columns.
+
+    The decoded layout is written to ``out``, so that each document is decoded once.  Returns
+    the ``trades`` and the ``unreadable`` documents with the reason.
+    """
+    layout.extract_layout(docs, decoder).write.parquet(out)
+    decoded = docs.sparkSession.read.parquet(out)
     rows = layout.ruled_tables(layout.layout_words(decoded), layout.layout_boxes(decoded))
-    return tables.statements_to_trades(rows, extra=False)
+    return {"trades": tables.statements_to_trades(rows), "unreadable": layout.layout_errors(decoded)}
+
+
+def documents_to_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """One trade table from newly arrived statement files."""
+    return run_documents(read_table(spark, folder, "file_contents"), layout.layout_file, new_run_dir(spark, "layouts"))["trades"]

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import users as user_ops
+from tradelens.session import new_run_dir
+from tradelens.sources import snapshots
 from tradelens.sources.tables import read_table
 
 # Creation time given to users inserted by the batch job.
@@ -51,3 +53,22 @@ def search_users(spark: SparkSession, folder: str) -> DataFrame:
 def list_users(spark: SparkSession, folder: str) -> DataFrame:
     """All users, newest first."""
     return user_ops.list_users(read_table(spark, folder, "app_users"), "")
+
+
+def run_register(users: DataFrame, deletions: DataFrame, requests: DataFrame, out: str,
+                 now: dt.datetime = BATCH_TIME) -> dict[str, DataFrame]:
+    """Apply a night's changes and publish the new register below ``out``; the one before
+    stays readable until then.  Returns the register as published, the ``rejected``
+    requests with their messages and the ``unknown`` ids that were to be deleted."""
+    folder = snapshots.publish(user_ops.apply_changes(users, deletions, requests, now), out)
+    return {
+        "register": users.sparkSession.read.parquet(folder),
+        "rejected": user_ops.rejected_requests(requests, user_ops.delete_users(users, deletions)),
+        "unknown": user_ops.unknown_user_ids(users, deletions),
+    }
+
+
+def register_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The register after a night's deletions and sign-ups, as published."""
+    tables = [read_table(spark, folder, name) for name in ("app_users", "user_deletions", "user_requests")]
+    return run_register(*tables, new_run_dir(spark, "register"))["register"]

@@ -66,3 +66,11 @@ WHERE contains(lower(full_name), 'mül') OR contains(lower(email), 'mül')"""
 LIST_USERS_SQL = """SELECT row_number() OVER (ORDER BY created_at DESC, id DESC) AS rank,
        id, full_name, email, created_at, strftime(created_at, '%Y-%m-%d %H:%M') AS created
 FROM app_users"""
+
+# The register after all deletions, then all sign-up requests.
+REGISTER_RUN_SQL = f"""WITH remaining AS ({DELETE_USERS_SQL}), {_OUTCOMES.replace("app_users", "remaining")}
+SELECT id, full_name, email, created_at FROM remaining
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM app_users) + request_no, name, mail,
+       TIMESTAMPTZ '2025-08-01 00:00:00+00'
+FROM outcome WHERE accepted"""

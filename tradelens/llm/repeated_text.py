@@ -36,6 +36,7 @@ TOKEN_BITS = 1 << 26  # 8 MB: the filter that one scan holds
 TOKENS_PER_SCAN = TOKEN_BITS // 32
 TOKENS_AT_ONCE = 1 << 18  # tokens that one task gathers before it packs them
 PARTS_PER_TASK = 8
+ROWS_AT_ONCE = 500  # texts that one task cuts before it hands them on
 KINDS_PER_TASK = 500  # different blocks of one token that one task compares
 _BLOCK = 1 << 18  # bytes of text searched at a time
 _TAG = 1 << 20
@@ -233,9 +234,15 @@ def _single(length: int):
     return run
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress texts well before they are shuffled."""
-    for batch in batches:
+    for batch in _slices(batches):
         packed = [pa.compress(text.as_py().encode(), "zstd", asbytes=True) for text in batch.column("text")]
         yield pa.record_batch({"id": batch.column("id"), "content": batch.column("content"), "n_bytes": batch.column("n_bytes"),
                                "packed": pa.array(packed, pa.binary())})
@@ -244,7 +251,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(length: int):
     """Cut the given runs of strings out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             kept, removed = [], []
             tags = _tag(batch.column("content").to_numpy())
             for text, size, places, copy, tag in zip(batch.column("packed"), batch.column("n_bytes").to_pylist(), batch.column("places"),

@@ -206,22 +206,34 @@ def _strings(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray
             np.repeat(batch.column("place").to_numpy(), counts) + within * _TAG)
 
 
+def _whole_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Small groups of batches that hold all blocks of their tokens, from blocks sorted by token."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        tokens = batch.column("token").to_numpy()
+        last = int(np.searchsorted(tokens, tokens[-1])) if len(tokens) else 0
+        if last:
+            yield [*rest, batch.slice(0, last)]
+            rest = []
+        rest.append(batch.slice(last))
+    if rest:
+        yield rest
+
+
 def _compare(length: int):
-    """Sort the strings of all blocks at hand, and return runs of those that a smaller id has."""
+    """Sort the strings of a few tokens at a time, and return runs of those that a smaller id has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [_strings(batch, length) for batch in batches]
-        if not found:
-            return
-        strings, ids, places = (np.concatenate(values) for values in zip(*found))
-        order = np.lexsort((ids, strings))
-        strings, ids, places = strings[order], ids[order], places[order]
-        new = np.concatenate([[True], strings[1:] != strings[:-1]])[:len(strings)]
-        repeated = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(ids) else np.zeros(0, bool)
-        ids, places = ids[repeated], places[repeated]
-        order = np.lexsort((places, ids))
-        ids, places = ids[order], places[order]
-        starts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (np.diff(places) != _TAG)])[:len(ids)])
-        yield pa.record_batch({"id": ids[starts], "place": places[starts], "strings": np.diff(np.concatenate([starts, [len(ids)]]))})
+        for group in _whole_tokens(batches):
+            strings, ids, places = (np.concatenate(values) for values in zip(*(_strings(batch, length) for batch in group)))
+            order = np.lexsort((ids, strings))
+            strings, ids, places = strings[order], ids[order], places[order]
+            new = np.concatenate([[True], strings[1:] != strings[:-1]])[:len(strings)]
+            repeated = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(ids) else np.zeros(0, bool)
+            ids, places = ids[repeated], places[repeated]
+            order = np.lexsort((places, ids))
+            ids, places = ids[order], places[order]
+            starts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (np.diff(places) != _TAG)])[:len(ids)])
+            yield pa.record_batch({"id": ids[starts], "place": places[starts], "strings": np.diff(np.concatenate([starts, [len(ids)]]))})
     return run
 
 
@@ -347,8 +359,8 @@ def _places_of(named: DataFrame, tokens: np.ndarray, length: int, token_bytes: i
     different = _stored(named.mapInArrow(_blocks(length, token_bytes, tokens, firsts, crowded),
                                          f"{_BLOCK_SCHEMA}, bytes binary, crowded boolean"), f"{out}/different")
     # Blocks of one token are compared in one task, unless there are too many of them.
-    few = different.where("NOT crowded").drop("block", "crowded").repartition("token").mapInArrow(
-        _compare(length), "id long, place long, strings long")
+    few = different.where("NOT crowded").drop("block", "crowded").repartition("token").sortWithinPartitions("token")
+    few = few.mapInArrow(_compare(length), "id long, place long, strings long")
     many = different.where("crowded").mapInArrow(_single(length), "string long, id long, place long")
     first = many.groupBy("string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     many = many.join(first, "string").where("id > first_id").select("id", "place", F.lit(1).cast("long").alias("strings"))

@@ -1,0 +1,28 @@
+"""Disk use of jobs that store their intermediate results."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes the shuffle files of each query once the query ends.
+
+    For steps whose results are written or checkpointed: nothing reads their shuffle files
+    again.  Build a DataFrame that callers may run more than once outside the block.
+    """
+    before = spark.conf.get(_SETTING, None)
+    spark.conf.set(_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SETTING)
+        else:
+            spark.conf.set(_SETTING, before)

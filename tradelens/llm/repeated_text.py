@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.disk import shuffles_freed
 from tradelens.llm.members import bit_of, bitmap_of, chosen, holds
 from tradelens.llm.texts import range_hashes, span_hashes
 from tradelens.session import new_run_dir
@@ -301,18 +302,19 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("content"))
     named = rows.where(F.col("id").isNotNull())
 
-    shared = _shared_tokens(named, length, token_bytes).checkpoint()
-    starts = _repeated_places(named, shared, length, token_bytes).groupBy("id").agg(
-        F.collect_list(F.struct("place", "strings")).alias("places")).checkpoint()
+    with shuffles_freed(docs.sparkSession):
+        shared = _shared_tokens(named, length, token_bytes).checkpoint()
+        starts = _repeated_places(named, shared, length, token_bytes).groupBy("id").agg(
+            F.collect_list(F.struct("place", "strings")).alias("places")).checkpoint()
 
-    # Of exact copies, all but the smallest id lose everything.
-    digest = named.select("id", F.sha2("text", 256).alias("digest")).checkpoint()
-    first = digest.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    copies = digest.join(first, "digest").where("id > first_id").select("id", F.lit(True).alias("copy")).distinct()
-    changed = starts.join(copies, "id", "full").checkpoint()
+        # Of exact copies, all but the smallest id lose everything.
+        digest = named.select("id", F.sha2("text", 256).alias("digest")).checkpoint()
+        first = digest.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+        copies = digest.join(first, "digest").where("id > first_id").select("id", F.lit(True).alias("copy")).distinct()
+        changed = starts.join(copies, "id", "full").checkpoint()
+        bitmap = bitmap_of(changed.select(bit_of("id")))
 
     marked = rows.withColumn("n_bytes", F.octet_length("text").cast("long")).withColumn("bit", bit_of("id"))
-    bitmap = bitmap_of(changed.select(bit_of("id")))
     touched = chosen(marked, "bit", bitmap, True).mapInArrow(_pack, "id long, content long, n_bytes long, packed binary")
     cut = touched.join(changed, "id", "left").mapInArrow(
         _cut(length), "id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")

@@ -15,7 +15,8 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within this block, Spark deletes the shuffle files of each query once the query ends.
 
     For steps whose results are written or checkpointed: nothing reads their shuffle files
-    again.  Build a DataFrame that callers may run more than once outside the block.
+    again.  Build a DataFrame that callers may run more than once outside the block, and don't
+    use ``toLocalIterator`` in it: its query counts as ended before the rows are read.
     """
     before = spark.conf.get(_SETTING, None)
     spark.conf.set(_SETTING, "true")

@@ -30,7 +30,7 @@ def bitmap_of(numbers: DataFrame, bits: int = BITS) -> np.ndarray:
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
     bitmap = np.zeros(bits // 8, dtype=np.uint8)
-    for row in parts.toLocalIterator():  # at most bits / 32768 rows of 4 KB
+    for row in parts.collect():  # at most bits / 32768 rows of 4 KB
         start = (row["part"] - 1) * 4096
         bitmap[start:start + 4096] = np.frombuffer(row["bits"], np.uint8)
     return bitmap

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.disk import shuffles_freed
 from tradelens.llm.members import bit_of, bitmap_of, chosen, holds
+from tradelens.llm.settings import STORED_STEPS, session_settings
 from tradelens.llm.texts import range_hashes, span_hashes
 from tradelens.session import new_run_dir
 
@@ -302,7 +302,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("content"))
     named = rows.where(F.col("id").isNotNull())
 
-    with shuffles_freed(docs.sparkSession):
+    with session_settings(docs.sparkSession, STORED_STEPS):
         shared = _shared_tokens(named, length, token_bytes).checkpoint()
         starts = _repeated_places(named, shared, length, token_bytes).groupBy("id").agg(
             F.collect_list(F.struct("place", "strings")).alias("places")).checkpoint()

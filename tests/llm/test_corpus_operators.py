@@ -170,6 +170,15 @@ def test_urls_are_judged_by_the_list_of_their_day(spark):
         None, "example.com", "example.com", None, None, "example.com", "a.org/x", None, None, None, None, None]
 
 
+def test_a_listed_address_may_have_any_number_of_path_segments(spark):
+    deep = "a.org/" + "/".join(f"p{i}" for i in range(40))
+    at = F.timestamp_seconds(F.lit(0))
+    listed = spark.createDataFrame([(deep, "add")], "rule string, action string").withColumn("listed_at", at)
+    captures = spark.createDataFrame(enumerate([f"http://{deep}", f"http://{deep}/more?q", f"http://{deep[:-4]}"]), "page_id int, url string")
+    found = {r.page_id: r.rule for r in url_filters.filter_captures(captures.withColumn("fetched_at", at), listed).collect()}
+    assert found == {0: deep, 1: deep, 2: None}
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).where("doc_id < 0")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MOST_PARTS = 8  # path segments that a rule can name
-
 
 def rule_intervals(entries: DataFrame) -> DataFrame:
     """``rule``, ``since`` and ``until`` (exclusive; null while the rule holds) from entries
@@ -38,7 +36,7 @@ def url_rules(url: Column) -> Column:
     names = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(names) - 1)),
                           lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
-    parts = F.slice(F.array_remove(F.split(path, "/"), ""), 1, MOST_PARTS)
+    parts = F.array_remove(F.split(path, "/"), "")
     paths = F.transform(parts, lambda _, i: F.concat_ws("/", host, F.array_join(F.slice(parts, 1, i + 1), "/")))
     return F.when(F.length(host) > 0, F.concat(domains, paths)).otherwise(F.array().cast("array<string>"))
 

@@ -4,9 +4,11 @@ texts, empty, repeated and odd ones.  All texts are made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,18 +148,61 @@ def test_language_accuracy_on_held_out_documents(spark, sf_mid):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def _kneser_ney(texts):
+    """The probability of a word after another, from plain dictionaries."""
+    pairs = Counter(pair for t in texts for pair in zip(["", *t], [*t, ""]))
+    kinds = Counter(after for _, after in pairs)
+
+    def discounts(counts):
+        a, b, c, d = (max(1, sum(n == k for n in counts.values())) for k in (1, 2, 3, 4))
+        share = a / (a + 2 * b)
+        raw = (1 - 2 * share * b / a, 2 - 3 * share * c / b, 3 - 4 * share * d / c)
+        return [min(max(x, 0.1), k + 0.9) for k, x in enumerate(raw)]
+
+    of_pairs, of_kinds = discounts(pairs), discounts(kinds)
+    freed = sum(of_kinds[min(n, 3) - 1] for n in kinds.values()) / len(pairs)
+
+    def probability(before, after):
+        n = kinds[after]
+        alone = (n - of_kinds[min(n, 3) - 1] if n else 0) / len(pairs) + freed / (len(kinds) + 1)
+        seen = {w: n for (b, w), n in pairs.items() if b == before}
+        if not seen:
+            return alone
+        n = seen.get(after, 0)
+        left = sum(of_pairs[min(k, 3) - 1] for k in seen.values())
+        return ((n - of_pairs[min(n, 3) - 1] if n else 0) + left * alone) / sum(seen.values())
+
+    assert all(abs(sum(probability(b, w) for w in [*kinds, "unseen"]) - 1) < 1e-9 for b in kinds)
+    return probability
+
+
 def test_fluency_model_sums_to_one_and_tells_junk(spark, sf_mid):
-    docs, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
-    trusted = labels.where("quality = 1")
-    model = fluency.train(docs.join(trusted, "doc_id", "left_semi"))
-    import numpy as np
+    rng = random.Random(5)
+    words = ["Über", "über", "the", "The", "日", "本", ",", "x1", *(f"w{i}" for i in range(30))]
+    trusted = [rng.choices(words, range(len(words), 0, -1), k=40) for _ in range(30)]
+    asked = [*trusted[:3], ["the", "never", "seen", "The"], ["über"]]
+    probability = _kneser_ney(trusted)
+    model = fluency.train(_docs(spark, [" ".join(t) for t in trusted]))
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(asked)], "row long, text string")
+    found = {r.row: r.perplexity for r in fluency.perplexities(rows, model).collect()}
+    for i, text in enumerate(asked):
+        logs = [math.log(probability(*pair)) for pair in zip(["", *text], [*text, ""])]
+        assert found[i] == pytest.approx(math.exp(-sum(logs) / len(logs)))
 
-    assert np.allclose(np.exp(model.logs.astype(float)).reshape(-1, fluency.SYMBOLS).sum(1), 1, atol=1e-4)
-    rated = fluency.rate_documents(docs, trusted).join(labels, "doc_id")
+    docs, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
+    rated = fluency.rate_documents(docs, labels.where("quality = 1")).join(labels, "doc_id")
     kept = {r.quality: r.kept for r in rated.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[1] > 0.97 and kept[0] < 0.5
 
 
+def test_fluency_tells_order_case_and_letters_beyond_ascii(spark):
+    good = [f"the {a} cat über{b} sat on my {a} mat" for a in ("red", "old", "big") for b in "abcd"]
+    odd = ["mat the my on red sat cat überb red", good[0].upper(), good[0].replace("ü", "ö"), good[0]]
+    rated = fluency.rate_documents(_docs(spark, good + odd), spark.range(len(good)).withColumnRenamed("id", "doc_id")).collect()
+    *worse, same = [r.perplexity for r in sorted(rated, key=lambda r: r.doc_id)[len(good):]]
+    assert min(worse) > 1.2 * same
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     entries = [("example.com", "add", 1), ("example.com", "remove", 3), ("example.com", "add", 5), ("a.org/x", "add", 2), (None, "add", 1)]
     asked = [("http://www.example.com/p", day) for day in (0, 1, 2, 3, 4, 5)] + [

@@ -199,6 +199,7 @@ def test_fluency_tells_order_case_and_letters_beyond_ascii(spark):
     good = [f"the {a} cat über{b} sat on my {a} mat" for a in ("red", "old", "big") for b in "abcd"]
     odd = ["mat the my on red sat cat überb red", good[0].upper(), good[0].replace("ü", "ö"), good[0]]
     rated = fluency.rate_documents(_docs(spark, good + odd), spark.range(len(good)).withColumnRenamed("id", "doc_id")).collect()
+    assert {r.most for r in rated} == {max(r.perplexity for r in rated if r.doc_id < len(good))}
     *worse, same = [r.perplexity for r in sorted(rated, key=lambda r: r.doc_id)[len(good):]]
     assert min(worse) > 1.2 * same
 

@@ -167,13 +167,13 @@ def perplexities(rows: DataFrame, model: FluencyModel) -> DataFrame:
                                 for c, name in (("all", "perplexity"), ("others", "by_others"))])
 
 
-def rate_documents(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.25, id_col: str = "doc_id",
+def rate_documents(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, id_col: str = "doc_id",
                    text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Rate every document by a model of the trusted ones.
 
     ``trusted_ids`` has a column named ``id_col``.  Returns one row per document: the id,
-    ``lang``, ``perplexity`` (of a trusted document, under the others), ``most`` (``slack``
-    times the ``quantile`` of the trusted documents in its language, or of all where it has none) and
+    ``lang``, ``perplexity`` (of a trusted document, under the others), ``most`` (the
+    ``quantile`` of the trusted documents in its language, or of all where it has none) and
     ``kept``.
 
     A text without words has no perplexity and is not kept.  Without trusted text, there is no
@@ -196,7 +196,7 @@ def rate_documents(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.
         rated, "row", "left").join(trusted.withColumn("trusted", F.lit(True)), "id", "left").select(
         "id", "lang", "filled", "trusted", F.when(F.col("trusted"), F.col("by_others")).otherwise(F.col("perplexity")).alias("perplexity")).checkpoint()
     known = scores.where("trusted AND perplexity IS NOT NULL")
-    limit = F.percentile_approx("perplexity", quantile, 10_000) * slack
+    limit = F.percentile_approx("perplexity", quantile, 10_000)
     by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own"))
     overall = known.agg(limit.alias("overall"))
     found = scores.join(by_language, "lang", "left").join(F.broadcast(overall), how="cross")  # one row

@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradelens.llm import (bpe, contamination, exact_duplicates, fluency, language, licenses, near_duplicates, repeated_text, shards,
                            url_filters)
 from tradelens.llm.components import connected_components
@@ -148,6 +149,18 @@ def test_language_accuracy_on_held_out_documents(spark, sf_mid):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_pipeline_drops_texts_of_no_clear_language(spark):
+    rng = random.Random(4)
+    one, two = ([" ".join("".join(rng.choices(letters, k=5)) for _ in range(30)) for _ in range(60)] for letters in ("abcd", "efgh"))
+    odd = [f"{one[0]} {two[0]}", "123", None]
+    docs = _docs(spark, one, "xx").union(_docs(spark, two, "yy").withColumn("doc_id", F.col("doc_id") + 100)).union(
+        _docs(spark, odd, None).withColumn("doc_id", F.col("doc_id") + 200))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert len(kept) > 110 and max(kept) < 200
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 121
+
+
 def _kneser_ney(texts):
     """The probability of a word after another, from plain dictionaries."""
     pairs = Counter(pair for t in texts for pair in zip(["", *t], [*t, ""]))

@@ -189,12 +189,28 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, id_col: str =
     return rows.mapInArrow(_labels(model), "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """The rows whose language can be told, with all their columns."""
+def least_score(held_out: DataFrame, model: LanguageModel | None, quantile: float = 0.005, rows: int = 2000, id_col: str = "doc_id",
+                text_col: str = "text", lang_col: str = "lang") -> float:
+    """The score that all but ``quantile`` of labelled documents reach.  ``held_out`` should not
+    have trained the model; about ``rows`` of its documents are read."""
+    known = held_out.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+    share = rows / max(1, known.count()) if model else 0
+    drawn = known.where(F.pmod(F.xxhash64(id_col, text_col, F.lit(2)), F.lit(1_000_000)) < share * 1_000_000)
+    found = label_languages(drawn, model, id_col, text_col).where(F.col("lang_pred") != UNKNOWN)
+    return found.agg(F.percentile("score", F.lit(quantile))).first()[0] or 0.0
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.0, text_col: str = "text") -> DataFrame:
+    """The rows whose language can be told, with all their columns: those with a letter and a
+    score of ``least`` or more.  Without a model, a letter is enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = _labels(model)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col))
+            if model is None:
+                yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_()))
+                continue
             for found in label([pa.record_batch({"id": texts, "text": texts})]):
-                yield batch.filter(pa.array([lang != UNKNOWN for lang in found.column("lang_pred").to_pylist()], pa.bool_()))
+                kept = [lang != UNKNOWN and score >= least for lang, score in zip(*(found.column(c).to_pylist() for c in ("lang_pred", "score")))]
+                yield batch.filter(pa.array(kept, pa.bool_()))
     return docs.mapInArrow(run, docs.schema)

@@ -161,6 +161,11 @@ def test_pipeline_drops_texts_of_no_clear_language(spark):
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 121
 
 
+def test_pipeline_returns_the_decoded_text(spark):
+    found = corpus_pipeline.encode(spark, _docs(spark, ["Some words"]), "").first()
+    assert found.n_tokens == len(found.tokens) and found.decoded == "some</w> words</w>"
+
+
 def _kneser_ney(texts):
     """The probability of a word after another, from plain dictionaries."""
     pairs = Counter(pair for t in texts for pair in zip(["", *t], [*t, ""]))

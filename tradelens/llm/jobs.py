@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, contamination, fluency, language, licenses, near_duplicates, repeated_text, shards
+from tradelens.llm import bpe, byte_bpe, contamination, fluency, language, licenses, near_duplicates, repeated_text, shards
 from tradelens.llm import exact_duplicates as duplicates
 from tradelens.sources.tables import read_table
 
@@ -62,6 +62,14 @@ def encode_documents(spark: SparkSession, folder: str, vocabulary: str | None =
         return bpe.encode_digests(read_table(spark, folder, "documents"), file.read())
 
 
+def encode_bytes(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents under a byte-level vocabulary of ranks, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        return byte_bpe.encode_digests(read_table(spark, folder, "documents"), file.read())
+
+
 def label_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from three quarters of them; the rest,
     chosen by id, is held out to measure accuracy."""

@@ -159,17 +159,22 @@ def test_page_dumps_written_per_document(spark, scratch, sf_small):
     import os
 
     from tradelens.plans import documents as document_jobs
+    from tradelens.sources.named_files import file_stems
 
     dumps = document_jobs.read_documents(spark, sf_small)
     out = os.path.join(scratch, "page-dumps")
     doc_ops.write_page_dumps(dumps, out)
-    names = {r.name for r in dumps.select("name").collect()}
-    assert {d.split("=", 1)[1] for d in os.listdir(os.path.join(out, "txt")) if "=" in d} == names
-    back = {r.name: r.value for r in spark.read.text(os.path.join(out, "txt"), wholetext=True).collect()}
-    assert back == {r.name: (r.txt or "\n") for r in dumps.collect()}
-    parsed = {r.name: json.loads(r.value)
-              for r in spark.read.text(os.path.join(out, "json"), wholetext=True).collect()}
-    assert parsed == {r.name: json.loads(r.json) for r in dumps.collect()}
+    found = {}
+    for top, _, names in os.walk(out):
+        for name in names:
+            with open(os.path.join(top, name), encoding="utf-8", newline="") as file:
+                found[os.path.relpath(os.path.join(top, name), out)] = file.read()
+    stems = {r.doc_id: r.stem for r in file_stems(dumps).collect()}
+    assert len(found) == 2 * dumps.count()
+    for r in dumps.collect():
+        assert stems[r.doc_id].split("/")[-1].split("~")[0] == r.name
+        assert found[f"{stems[r.doc_id]}.txt"] == r.txt
+        assert found[f"{stems[r.doc_id]}_pages.json"] == r.json
 
 
 def test_match_log_appends(spark, scratch, sf_small):

@@ -143,3 +143,24 @@ def test_layout_files_become_trades(spark, tmp_path):
     got = statements.run_documents(docs, layout.layout_file, str(tmp_path / "layouts"))
     assert [(r.doc_id, r.row_no, r.trade_datetime, r.buy_sell, r.account) for r in got["trades"].collect()] == [("a", 2, "Noon", "Buy", None)]
     assert {r.doc_id for r in got["unreadable"].collect()} == {"cut", "null", "empty", "bytes"}
+
+
+def test_a_wide_word_does_not_merge_columns(spark):
+    rows = [("Name", "Value", "Unit"), ("a", "1", "kg"), ("b", "", ""), ("c", "3", "m")]
+    words = [_word(10 + 30 * c, 22 + 30 * c, 10 + 8 * r, text) for r, row in enumerate(rows) for c, text in enumerate(row) if text]
+    words.append(_word(10, 65, 42, "a-very-long-remark"))
+    words.append(_word(130, 140, 18, "seldom"))  # a column with one entry
+    found = layout.whitespace_tables(spark.createDataFrame(words, WORDS)).collect()
+    assert [r.cells for r in sorted(found)] == [
+        ["Name", "Value", "Unit", ""], ["a", "1", "kg", "seldom"], ["b", "", "", ""], ["c", "3", "m", ""], ["a-very-long-remark", "", "", ""]]
+
+
+def test_a_layout_without_numbers_is_an_error_row(spark):
+    # A made-up decoder: some files have a word without a position.
+    def decoder(content: bytes):
+        return [(1, None if content == b"bad" else 1, 2, 3, 4, "w")], []
+
+    docs = spark.createDataFrame([("a", bytearray(b"bad")), ("b", bytearray(b"ok"))], "doc_id string, content binary")
+    decoded = layout.extract_layout(docs, decoder)
+    assert [r.doc_id for r in layout.layout_errors(decoded).collect()] == ["a"]
+    assert [r.doc_id for r in layout.layout_words(decoded).collect()] == ["b"]

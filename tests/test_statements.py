@@ -78,13 +78,16 @@ def test_written_tables_one_folder_each(spark, scratch, sf_small):
 
     lines = statements.export_tables(spark, sf_small)
     out = os.path.join(scratch, "tables-export")
-    tables.write_tables(lines, out)
-    names = {r.table_name for r in lines.select("table_name").distinct().collect()}
-    folders = {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("table_name=")}
-    assert folders == names
-    back = spark.read.text(out).groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-    expected = lines.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-    assert sorted(back.collect()) == sorted(expected.collect())
+    tables.write_tables(spark.read.parquet(f"{sf_small}/statement_cells.parquet"), out)
+    want = {}
+    for r in sorted(lines.collect()):
+        want[f"{r.table_name}.csv"] = want.get(f"{r.table_name}.csv", "") + r.line + "\n"
+    found = {}
+    for top, _, names in os.walk(out):
+        for name in names:
+            with open(os.path.join(top, name), encoding="utf-8", newline="") as file:
+                found[name] = file.read()
+    assert found == want
 
 
 STORAGE = {

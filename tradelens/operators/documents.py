@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tradelens.functions.text import is_blank, stem, strip
 from tradelens.operators.ordering import global_index
+from tradelens.sources.named_files import file_stems, write_named_files
 
 FORM_FEED = "\f"
 
@@ -217,20 +218,11 @@ def page_dumps(doc_files: DataFrame, best_pages: DataFrame) -> DataFrame:
 
 
 def write_page_dumps(dumps: DataFrame, path: str) -> None:
-    """Write ``name.txt`` and ``name_pages.json`` contents under ``path``,
-    one folder per document name (``txt/name=<name>/``, ``json/name=<name>/``),
-    replacing earlier output."""
-    for col in ("txt", "json"):
-        # The text writer ends every value with a line break; the dump text
-        # already ends with one, so it is written without its last one.
-        value = F.regexp_replace(F.col(col), r"\n\z", "") if col == "txt" else F.col(col)
-        (
-            dumps.select("name", value.alias("value"))
-            .repartition("name")
-            .write.mode("overwrite")
-            .partitionBy("name")
-            .text(f"{path.rstrip('/')}/{col}")
-        )
+    """Write ``<stem>.txt`` and ``<stem>_pages.json`` for every document below the new folder ``path``."""
+    named = dumps.join(file_stems(dumps), "doc_id")
+    write_named_files(named.select(F.inline(F.array(
+        F.struct(F.concat("stem", F.lit(".txt")).alias("file"), F.col("txt").alias("value")),
+        F.struct(F.concat("stem", F.lit("_pages.json")).alias("file"), F.col("json").alias("value"))))), path)
 
 
 def extract_pages(docs: DataFrame, decoders: list[tuple[str, Callable[[bytes], Iterable[str]]]]) -> DataFrame:

@@ -140,7 +140,9 @@ def whitespace_tables(words: DataFrame, row_tol: float = ROW_TOL, col_gap: float
     centre moves down more than ``row_tol``.  Tables: a new table starts
     where consecutive rows are more than ``table_gap`` apart.  Columns, per
     table: words sorted by x0; a new column starts where a word begins more
-    than ``col_gap`` right of every earlier word's x1.  A cell is the words
+    than ``col_gap`` right of every earlier word's x1.  Words that reach over
+    a gap of the other rows (see ``_reaching``) don't count for this and go to
+    the column in which they start.  A cell is the words
     of one row and column in x0 order, joined by one space; '' when empty.
     """
     cy = (F.col("top") + F.col("bottom")) / 2
@@ -157,13 +159,13 @@ def whitespace_tables(words: DataFrame, row_tol: float = ROW_TOL, col_gap: float
         "*", F.when(F.lag("_y1").over(by_row).isNull() | (F.col("_y0") - F.lag("_y1").over(by_row) > table_gap), 1)
         .otherwise(0).alias("_new_table"),
     ).select(*PAGE, "_row", F.sum("_new_table").over(by_row.rowsBetween(running, 0)).cast("int").alias("table_no"))
-    placed = rows.join(tabled, [*PAGE, "_row"])
+    placed = _reaching(rows.join(tabled, [*PAGE, "_row"]), col_gap)
     per_table = Window.partitionBy(*PAGE, "table_no")
-    by_x = per_table.orderBy("x0", "x1", "cy")
-    reach = F.max("x1").over(by_x.rowsBetween(running, -1))
-    cols = placed.select(
-        "*", F.when(reach.isNull() | (F.col("x0") > reach + col_gap), 1).otherwise(0).alias("_new_col")
-    ).select("*", F.sum("_new_col").over(by_x.rowsBetween(running, 0)).cast("int").alias("col_no"))
+    by_x = per_table.orderBy("x0", "_wide", "x1", "cy")
+    reach = F.max(F.when(~F.col("_wide"), F.col("x1"))).over(by_x.rowsBetween(running, -1))
+    starts = ~F.col("_wide") & (reach.isNull() | (F.col("x0") > reach + col_gap))
+    cols = placed.select("*", starts.cast("int").alias("_new_col")).select(
+        "*", F.greatest(F.sum("_new_col").over(by_x.rowsBetween(running, 0)), F.lit(1)).cast("int").alias("col_no"))
     cols = cols.select("*", F.max("col_no").over(per_table).alias("ncols"),
                        F.dense_rank().over(per_table.orderBy("_row")).cast("int").alias("row_no"))
     texts = cols.groupBy(*PAGE, "table_no", "row_no", "ncols", "col_no").agg(
@@ -177,6 +179,33 @@ def whitespace_tables(words: DataFrame, row_tol: float = ROW_TOL, col_gap: float
     return per_row.select(*PAGE, "table_no", "row_no", cells.alias("cells"))
 
 
+def _reaching(words: DataFrame, col_gap: float) -> DataFrame:
+    """Mark the words that reach over a gap between columns (``_wide``).
+
+    A sweep over the width of a table counts how many of its rows have text at each place.  Where more than
+    one row in ten does (and at least two do), there is a column for sure; a word that touches two of these is wide.
+    """
+    table = [*PAGE, "table_no"]
+    by_x = Window.partitionBy(*table, "_row").orderBy("x0", "x1")
+    reach = F.max("x1").over(by_x.rowsBetween(Window.unboundedPreceding, -1))
+    # Words with only a space between them are one stretch of text, so that each row counts once.
+    apart = words.select(*table, "_row", "x0", "x1", F.coalesce(F.col("x0") > reach + col_gap, F.lit(True)).cast("int").alias("_apart"))
+    stretches = apart.select("*", F.sum("_apart").over(by_x.rowsBetween(Window.unboundedPreceding, 0)).alias("_stretch")).groupBy(
+        *table, "_row", "_stretch").agg(F.min("x0").alias("x0"), F.max("x1").alias("x1"))
+    edges = stretches.select(*table, "_row", F.inline(F.array(
+        F.struct(F.col("x0").alias("x"), F.lit(1).alias("_more")), F.struct((F.col("x1") + col_gap).alias("x"), F.lit(-1).alias("_more")))))
+    rows = words.groupBy(*table).agg(F.countDistinct("_row").alias("_rows"))
+    sweep = Window.partitionBy(*table).orderBy("x")
+    counted = edges.groupBy(*table, "x").agg(F.sum("_more").alias("_more")).select(*table, "x", F.sum("_more").over(sweep).alias("_here"))
+    sure = counted.join(rows, table).select(*table, "x", (F.col("_here") > F.greatest(F.lit(1), F.col("_rows") / 10)).alias("_sure"))
+    turns = sure.select("*", F.lag("_sure", 1, False).over(sweep).alias("_before")).where("_sure != _before")
+    columns = turns.select("*", F.lead("x").over(sweep).alias("_until")).where("_sure").groupBy(*table).agg(
+        F.collect_list(F.struct("x", "_until")).alias("_columns"))
+    touched = F.filter("_columns", lambda c: (c["x"] < F.col("x1")) & (c["_until"] - col_gap > F.col("x0")))
+    return words.join(columns, table, "left").select(
+        *[words[c] for c in words.columns], F.coalesce(F.size(touched) > 1, F.lit(False)).alias("_wide"))
+
+
 WORD_SCHEMA = "doc_id string, page int, x0 double, x1 double, top double, bottom double, text string"
 BOX_SCHEMA = "doc_id string, page int, x0 double, x1 double, top double, bottom double"
 _LAYOUT_SCHEMA = (
@@ -205,13 +234,13 @@ def extract_layout(docs: DataFrame, decoder) -> DataFrame:
             for doc_id, content in zip(pdf["doc_id"], pdf["content"]):
                 try:
                     words, boxes = decoder(bytes(content) if content is not None else b"")
+                    rows = [(doc_id, "word", int(p), float(a), float(b), float(t), float(u), str(x), None)
+                            for p, a, b, t, u, x in words]
+                    rows += [(doc_id, "box", int(p), float(a), float(b), float(t), float(u), None, None)
+                             for p, a, b, t, u in boxes]
                 except Exception as exc:  # a failing document becomes an error row
-                    out.append((doc_id, "error", None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-                    continue
-                out += [(doc_id, "word", int(p), float(a), float(b), float(t), float(u), str(x), None)
-                        for p, a, b, t, u, x in words]
-                out += [(doc_id, "box", int(p), float(a), float(b), float(t), float(u), None, None)
-                        for p, a, b, t, u in boxes]
+                    rows = [(doc_id, "error", None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+                out += rows
             frame = pd.DataFrame(out, columns=cols)
             yield frame.astype({"page": "Int32"})
 

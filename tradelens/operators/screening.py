@@ -40,8 +40,12 @@ def screen_documents(texts: DataFrame, keywords: list[str] = MEDICAL_KEYWORDS,
     least one keyword, with their keywords and the match-log line
     ``doc_id<TAB>kw1, kw2``."""
     docs = texts.where(F.col("doc_id").endswith(suffix) & (F.coalesce(F.length("text"), F.lit(0)) > 0))
-    m = match_keywords(docs, keywords).where(F.size("keywords") > 0)
-    return m.select(
+    return match_lines(match_keywords(docs, keywords))
+
+
+def match_lines(found: DataFrame) -> DataFrame:
+    """The documents with keywords, and the log line of each."""
+    return found.where(F.size("keywords") > 0).select(
         "doc_id", "keywords",
         F.concat(F.col("doc_id"), F.lit("\t"), F.array_join("keywords", ", ")).alias("line"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.text import is_blank, norm_cell, stem
 from tradelens.operators.ordering import global_index
 from tradelens.operators.trades import TRADE_FIELDS
+from tradelens.sources.named_files import file_stems, write_named_files
 
 POSITION = ["doc_id", "page", "table_no", "row_no"]
 
@@ -113,42 +114,40 @@ def csv_line(cells: Column | str = "cells", sep: str = ",") -> Column:
     return F.array_join(F.transform(c, one), sep)
 
 
-def export_lines(rows: DataFrame) -> DataFrame:
-    """One CSV line per row: ``table_name`` = document stem + '_table_' + n
-    (n from 1 over the document's tables in page, table_no order) and
-    ``line_no`` from 1 by row_no within the table.
+def _numbered_lines(rows: DataFrame) -> DataFrame:
+    """One CSV line per row (``doc_id``, ``n``, ``line_no``, ``line``): ``n`` numbers a document's tables from 1 in
+    page, table_no order, ``line_no`` a table's rows from 1 by row_no.
 
     Both numberings are counted over range partitions, so a document with
     very many tables, or a very long table, is numbered by many tasks.
     """
     tables = rows.select("doc_id", "page", "table_no").distinct()
     numbered = global_index(tables, ["page", "table_no"], "n", start=1, partition_by=["doc_id"])
-    named = numbered.select(
-        "doc_id", "page", "table_no",
-        F.concat(stem("doc_id"), F.lit("_table_"), F.col("n").cast("string")).alias("table_name"),
-    )
     lines = global_index(rows.select(*POSITION, csv_line().alias("line")), ["row_no"], "line_no", start=1,
                          partition_by=["doc_id", "page", "table_no"])
-    return lines.join(named, ["doc_id", "page", "table_no"]).select(
-        "table_name", F.col("line_no").cast("int").alias("line_no"), "line"
-    )
+    return lines.join(numbered, ["doc_id", "page", "table_no"]).select(
+        "doc_id", "n", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
-def write_tables(lines: DataFrame, path: str) -> None:
-    """Write one CSV per table under ``path``: folder ``table_name=<name>``,
-    lines in ``line_no`` order across its part files.
+def _table_name(of: Column | str) -> Column:
+    return F.concat(of, F.lit("_table_"), F.col("n").cast("string"))
 
-    Range partitioning on (table_name, line_no) lets a very long table be
-    written by several tasks instead of one.
-    """
-    (
-        lines.repartitionByRange("table_name", "line_no")
-        .sortWithinPartitions("table_name", "line_no")
-        .select("table_name", "line")
-        .write.mode("overwrite")
-        .partitionBy("table_name")
-        .text(path)
-    )
+
+def export_lines(rows: DataFrame) -> DataFrame:
+    """The lines of every table as CSV, with ``table_name`` = document stem + '_table_' + the table's number."""
+    return _numbered_lines(rows).select(_table_name(stem("doc_id")).alias("table_name"), "line_no", "line")
+
+
+def table_files(rows: DataFrame) -> DataFrame:
+    """The lines of every table (``value``) with the name of its CSV file (``file``), which no other table has."""
+    lines = _numbered_lines(rows)
+    return lines.join(file_stems(rows), "doc_id").select(
+        F.concat(_table_name("stem"), F.lit(".csv")).alias("file"), "line_no", F.concat("line", F.lit("\n")).alias("value"))
+
+
+def write_tables(rows: DataFrame, path: str) -> None:
+    """Write each table to a CSV file of its own, ``<stem>_table_<n>.csv`` below the new folder ``path``."""
+    write_named_files(table_files(rows), path, "line_no")
 
 
 def write_trade_table(trades: DataFrame, path: str) -> None:

@@ -7,12 +7,13 @@ A parent keeps a copy of its hash state from just before each child.  To see wha
 would be with another leaf, folding resumes that state with the new value and the siblings to
 its right; those to its left are not hashed again.
 
-The tree is cut into blocks of ten levels, so no task holds more than one block, however large
+The tree is cut into blocks of a few levels, so no task holds more than one block, however large
 a group is.  Blocks are hashed upwards; then the siblings above each block are handed down.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from hashlib import sha256
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tradelens.operators.ordering import global_index
 
-LEVELS = 10  # of a block
+BLOCK_LEVELS = 10
 _PATH = "array<struct<left: array<string>, right: array<string>>>"
 
 
@@ -75,49 +76,59 @@ class HashTree:
         return node
 
 
-def _tree(nodes: pa.Table, block: int, arity: int) -> HashTree:
-    # Only a group's first block can be its only one, and then it ends at the group's own root.
-    return HashTree(nodes.column("hash").to_pylist(), arity, LEVELS if block else None)
+@dataclass(frozen=True)
+class _Shape:
+    """How many children a node has, and how many levels a block."""
 
+    arity: int
+    levels: int
 
-def _climb(nodes: DataFrame, arity: int) -> list[DataFrame]:
-    """The nodes (``grp``, ``at``, ``hash``) of every tenth level up to one node for each group."""
+    def tree(self, nodes: pa.Table, block: int) -> HashTree:
+        # Only a group's first block can be its only one, and then it ends at the group's own root.
+        return HashTree(nodes.column("hash").to_pylist(), self.arity, self.levels if block else None)
+
+    def block(self) -> Column:
+        return F.expr(f"at div {self.arity ** self.levels}").alias("block")
+
+
+def _climb(nodes: DataFrame, shape: _Shape) -> list[DataFrame]:
+    """The nodes (``grp``, ``at``, ``hash``) of the lowest level of each block, up to one node for each group."""
     def hash_block(key: tuple, block: pa.Table) -> pa.Table:
-        root = _tree(block.sort_by("at"), key[1].as_py(), arity).root
+        root = shape.tree(block.sort_by("at"), key[1].as_py()).root
         return pa.table({"grp": pa.array([key[0].as_py()], block.schema.field("grp").type), "at": [key[1].as_py()], "hash": [root]})
 
     levels = [nodes]
     while (nodes.agg(F.max("at")).first()[0] or 0) > 0:
-        blocks = nodes.groupBy("grp", F.expr(f"at div {arity ** LEVELS}").alias("block"))
+        blocks = nodes.groupBy("grp", shape.block())
         nodes = blocks.applyInArrow(hash_block, nodes.schema).checkpoint()
         levels.append(nodes)
     return levels
 
 
-def _by_block(nodes: DataFrame, above: DataFrame, arity: int):
+def _by_block(nodes: DataFrame, above: DataFrame, shape: _Shape):
     """Each block of nodes with the row of its parent."""
-    return nodes.groupBy("grp", F.expr(f"at div {arity ** LEVELS}").alias("block")).cogroup(
+    return nodes.groupBy("grp", shape.block()).cogroup(
         above.groupBy("grp", F.col("at").alias("block")))
 
 
-def _hand_down(levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
+def _hand_down(levels: list[DataFrame], above: DataFrame, shape: _Shape) -> DataFrame:
     """Add the siblings on the way up (``path``) to the nodes of the lowest level.
 
     ``above`` has one row for each group: ``grp``, ``at`` (0), the ``path`` from there, and the roots.
     """
     def hand(key: tuple, nodes: pa.Table, parent: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("at")
-        tree, up = _tree(nodes, key[1].as_py(), arity), parent.slice(0, 1).to_pylist()[0]
+        tree, up = shape.tree(nodes, key[1].as_py()), parent.slice(0, 1).to_pylist()[0]
         rows = [up | {"at": at, "path": tree.siblings(i) + up["path"]} for i, at in enumerate(nodes.column("at").to_pylist())]
         return pa.Table.from_pylist(rows, parent.schema)
 
     for nodes in reversed(levels[:-1]):
-        above = _by_block(nodes, above, arity).applyInArrow(hand, above.schema).checkpoint()
+        above = _by_block(nodes, above, shape).applyInArrow(hand, above.schema).checkpoint()
     return above
 
 
 def check_rows(docs: DataFrame, columns: list[str], id_col: str = "doc_id", group_col: str = "lang", arity: int = 2,
-               received: dict[str, str] | None = None) -> DataFrame:
+               received: dict[str, str] | None = None, block_levels: int = BLOCK_LEVELS) -> DataFrame:
     """Build the manifest of ``docs`` and fold every row, as received, up to the root.
 
     ``columns`` are hashed in this order.  ``received`` names, for columns that were sent on, those
@@ -125,7 +136,7 @@ def check_rows(docs: DataFrame, columns: list[str], id_col: str = "doc_id", grou
     ``proof`` (its siblings on the way up), ``folded_root`` (the root with the row as received) and ``verified``.
 
     Nulls are values of their own, unlike empty texts; null ids and groups come first.  Rows that
-    repeat an id are ordered by their digests.  A single row is its own root.  Other columns are ignored.
+    repeat an id are ordered by their digests.  ``block_levels`` bounds what a task holds.  A single row is its own root.  Other columns are ignored.
     """
     now = {c: (received or {}).get(c, c) for c in columns}
     leaf = row_digest([F.col(c) for c in columns])
@@ -134,22 +145,23 @@ def check_rows(docs: DataFrame, columns: list[str], id_col: str = "doc_id", grou
     rows = docs.select(F.col(group_col).alias("grp"), F.col(id_col).alias("id"), leaf.alias("hash"), arrived.cast("string").alias("arrived"))
     rows = global_index(rows, ["id", "hash"], "at", partition_by=["grp"])
 
-    levels = _climb(rows.select("grp", "at", "hash"), arity)
+    shape = _Shape(arity, block_levels)
+    levels = _climb(rows.select("grp", "at", "hash"), shape)
     subroots = levels[-1].select("grp", F.col("hash").alias("subroot"))
     # The groups' own nodes are the leaves of one more tree.
     ranked = global_index(subroots, ["grp"], "at").checkpoint()
-    top = _climb(ranked.select(F.lit(0).alias("grp"), "at", F.col("subroot").alias("hash")), arity)
+    top = _climb(ranked.select(F.lit(0).alias("grp"), "at", F.col("subroot").alias("hash")), shape)
     root = top[-1].select("grp", "at", F.array().cast(_PATH).alias("path"), F.col("hash").alias("root"))
-    paths = _hand_down(top, root, arity).select("at", "path", "root")
+    paths = _hand_down(top, root, shape).select("at", "path", "root")
     above = ranked.join(paths, "at").select("grp", F.lit(0).cast("long").alias("at"), "path", "subroot", "root")
-    return _fold(rows, _hand_down(levels[1:], above, arity), arity).withColumnRenamed("id", id_col)
+    return _fold(rows, _hand_down(levels[1:], above, shape), shape).withColumnRenamed("id", id_col)
 
 
-def _fold(rows: DataFrame, above: DataFrame, arity: int) -> DataFrame:
+def _fold(rows: DataFrame, above: DataFrame, shape: _Shape) -> DataFrame:
     """Fold each row through its block, then through what is above it."""
     def fold(key: tuple, rows: pa.Table, parent: pa.Table) -> pa.Table:
         rows = rows.sort_by("at")
-        tree, up = _tree(rows, key[1].as_py(), arity), parent.to_pylist()[0]
+        tree, up = shape.tree(rows, key[1].as_py()), parent.to_pylist()[0]
         beyond = [(sha256("".join(step["left"]).encode()), step["right"]) for step in up["path"]]
         proofs, roots = [], []
         for at, (leaf, arrived) in enumerate(zip(rows.column("hash").to_pylist(), rows.column("arrived").to_pylist())):
@@ -164,5 +176,5 @@ def _fold(rows: DataFrame, above: DataFrame, arity: int) -> DataFrame:
             "proof": pa.array(proofs, pa.list_(pa.string())), "folded_root": roots, "verified": [r == up["root"] for r in roots]})
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return _by_block(rows, above, arity).applyInArrow(fold, (
+    return _by_block(rows, above, shape).applyInArrow(fold, (
         f"id {id_type}, leaf string, subroot string, root string, proof array<string>, folded_root string, verified boolean"))

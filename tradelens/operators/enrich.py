@@ -189,15 +189,14 @@ def _roles(pivot: str) -> Column:
     return F.when(is_pivot_trade(pivot), of(PIVOT_ROLES)).otherwise(of(CROSS_ROLES))
 
 
-def window_stats(keys: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
-                 pivot: str = "USD") -> DataFrame:
-    """Per key: row and usable counts of every candidate role's window, and
-    the (inverted) price extremes of the direct and reverse pair.
+def seconds_in_windows(keys: DataFrame, seconds: DataFrame, lookback: float = 30, pivot: str = "USD") -> DataFrame:
+    """Each key with the rows of ``seconds`` (``ccypair``, ``sec``, ...) that lie in its window, by ``role``
+    of the pair.
 
     Keys explode into their roles and the one or two ``lookback``-wide
-    buckets of seconds their window touches; per-second quotes take the
+    buckets of seconds their window touches; the others take the
     bucket of their second.  An equi-join on (pair, bucket) with the exact
-    window as a residual meets each quote second once per role.
+    window as a residual meets each second once per role.
     """
     span = _whole_seconds(lookback)
     t_s = F.unix_seconds(F.col("trade_time"))
@@ -206,11 +205,19 @@ def window_stats(keys: DataFrame, quotes: DataFrame, lookback: float = 30, level
         .withColumn("_bucket", F.explode(F.sequence(
             _floor_div(F.col("_t_s") - span, span), _floor_div(F.col("_t_s") - 1, span))))
     )
-    secs = second_quotes(quotes, level).withColumn("_bucket", _floor_div(F.col("sec"), span))
-    joined = cand.join(secs.withColumnRenamed("ccypair", "pair"), ["pair", "_bucket"]).where(
+    secs = seconds.withColumn("_bucket", _floor_div(F.col("sec"), span))
+    return cand.join(secs.withColumnRenamed("ccypair", "pair"), ["pair", "_bucket"]).where(
         (F.col("sec") >= F.col("_t_s") - span) & (F.col("sec") < F.col("_t_s"))
     )
 
+
+def window_stats(keys: DataFrame, quotes: DataFrame, lookback: float = 30, level: int = 1,
+                 pivot: str = "USD") -> DataFrame:
+    """Per key: row and usable counts of every candidate role's window, and
+    the (inverted) price extremes of the direct and reverse pair.
+    """
+    joined = seconds_in_windows(keys, second_quotes(quotes, level), lookback, pivot)
+
     def of(role: str, c: Column) -> Column:
         return F.when(F.col("role") == role, c)
 

@@ -32,3 +32,20 @@ def newest(spark: SparkSession, path: str) -> str:
     """The folder of the newest complete version below ``path``."""
     versions = spark.read.schema("version string, published_at timestamp").parquet(f"{path}/versions")
     return f"{path}/{versions.agg(F.max_by('version', 'published_at')).first()[0]}"
+
+
+def publish_parts(df: DataFrame, path: str, part: str) -> None:
+    """Write new versions of some parts of the table at ``path``: all parts that ``df`` has rows of,
+    told apart by the text column ``part``.  Readers see them all at once, and other parts stay as they are."""
+    version = f"v{uuid.uuid4().hex}"
+    df.write.partitionBy(part).parquet(f"{path}/parts/version={version}")
+    listed = df.sparkSession.read.schema(df.schema).parquet(f"{path}/parts/version={version}").select(part).distinct()
+    # One file, which appears as a whole.
+    listed.select(part, F.lit(version).alias("version"), F.current_timestamp().alias("published_at")).coalesce(1).write.mode(
+        "append").parquet(f"{path}/versions")
+
+
+def read_parts(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """The newest version of each part of a table.  Only their files are opened."""
+    versions = spark.read.parquet(f"{path}/versions").groupBy(part).agg(F.max_by("version", "published_at").alias("version"))
+    return spark.read.parquet(f"{path}/parts").join(F.broadcast(versions), [part, "version"]).drop("version")

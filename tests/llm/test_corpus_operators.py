@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tradelens.llm import (bpe, contamination, exact_duplicates, fluency, language, licenses, near_duplicates, repeated_text, shards,
+from tradelens.llm import (bpe, contamination, exact_duplicates, fluency, language, licenses, members, near_duplicates, repeated_text, shards,
                            url_filters)
 from tradelens.llm.components import connected_components
 
@@ -255,6 +255,17 @@ def test_empty_tables(spark):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    rows = [(1, "same text", 1), (2, "same text", 2), (3, "other text", 3), (3, "other text", 4), (None, "third", 5), (None, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long").selectExpr("*", "_row AS _bit", "_row AS name", "_row AS _name", "_row AS _gone")
+    once = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert once.columns == docs.columns
+    found = sorted(r._row for r in once.collect())
+    assert found in ([2, 3, 5, 6], [2, 4, 5, 6])
+    without = members.without_ids(docs, spark.createDataFrame([(3,), (None,), (9,)], "doc_id long"))
+    assert without.columns == docs.columns and sorted(r._bit for r in without.collect()) == [1, 2, 5, 6]
+
+
 def test_null_ids_keep_their_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, None)], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(rows).count() == 5

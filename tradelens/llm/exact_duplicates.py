@@ -21,6 +21,9 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Each partition's store would reserve several MB of disk, even for a few texts.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # All stores of an executor share this much memory; the rest of the state stays on disk.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 
 
@@ -112,9 +115,17 @@ def _clashes(docs: DataFrame, texts: DataFrame, id_col: str, text_col: str, dige
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    def name(of: DataFrame, digest: Column) -> DataFrame:
-        return of.withColumn("_row", F.concat_ws(" ", F.col(id_col).cast("long").cast("string"), digest))
-
-    kept = name(exact_duplicates(docs, id_col, text_col).where("kept"), F.col("digest")).select("_row")
-    named = name(docs, sha256(F.coalesce(text_col, F.lit(""))))
-    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    def name(row_id: Column, digest: Column) -> Column:
+        return F.concat_ws(" ", row_id.cast("string"), digest)
+
+    found = exact_duplicates(docs, id_col, text_col).groupBy(name(F.col(id_col), F.col("digest")).alias("_name")).agg(
+        F.max("kept").alias("_stays"), F.count("*").alias("_rows"))
+    gone = found.where("NOT _stays OR _rows > 1").checkpoint()
+    named = name(docs[id_col].cast("long"), sha256(F.coalesce(docs[text_col], F.lit(""))))
+    kept = docs.join(gone, named == gone["_name"], "left_anti")
+    repeated = gone.where("_stays")
+    if repeated.isEmpty():
+        return kept
+    # Rows that repeat both id and text: any one of them stays.
+    rows = docs.select(named.alias("name"), F.struct(*docs.columns).alias("row")).join(repeated, F.col("name") == repeated["_name"], "left_semi")
+    return kept.union(rows.dropDuplicates(["name"]).select("row.*"))

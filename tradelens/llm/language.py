@@ -20,7 +20,7 @@ UNKNOWN = "und"
 WINDOW = 64  # bytes that the network reads in one go
 AT_ONCE = 1024  # windows
 ROWS_PER_LANGUAGE = 600  # most training rows, on average
-SNIPPET = 256  # characters taken from each of them
+SNIPPET = 256  # characters taken from each of them, at a place drawn from its whole text
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -148,19 +148,20 @@ def train(samples: list[tuple[str, bytes]], size: int = 8, steps: int = 500, bat
 
 
 def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE,
-             **options) -> LanguageModel | None:
+             snippet: int = SNIPPET, **options) -> LanguageModel | None:
     """Fit a network to a bounded sample of labelled documents.
 
-    About ``rows_per_language`` rows of each language are drawn, and one snippet of each.  Rows
-    without text or language are ignored.  Returns None when nothing is left.
+    About ``rows_per_language`` rows of each language are drawn, and ``snippet`` characters of each, from
+    anywhere in its text.  Rows without text or language are ignored.  Returns None when nothing is left.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND length(text) > 0")
     counts = rows.groupBy("lang").agg(F.count("*").alias("rows"))
     draw = F.xxhash64("id", "text")  # so that copies are drawn one by one
     share = F.lit(float(rows_per_language)) / F.col("rows")
-    place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - SNIPPET + 1)).cast("int")
-    drawn = rows.join(counts, "lang").where(F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000).select(
-        "lang", F.encode(F.substring("text", place + 1, F.lit(SNIPPET)), "UTF-8").alias("snippet"))
+    place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - snippet + 1)).cast("int")
+    # The model has weights for each language, so their counts are small, too.  No text is shuffled.
+    drawn = rows.join(F.broadcast(counts), "lang").where(F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000).select(
+        "lang", F.encode(F.substring("text", place + 1, F.lit(snippet)), "UTF-8").alias("snippet"))
     return train([(row["lang"], bytes(row["snippet"])) for row in drawn.collect()], **options)
 
 
@@ -203,14 +204,15 @@ def least_score(held_out: DataFrame, model: LanguageModel | None, quantile: floa
 def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.0, text_col: str = "text") -> DataFrame:
     """The rows whose language can be told, with all their columns: those with a letter and a
     score of ``least`` or more.  Without a model, a letter is enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = _labels(model)
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col))
-            if model is None:
-                yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_()))
-                continue
-            for found in label([pa.record_batch({"id": texts, "text": texts})]):
-                kept = [lang != UNKNOWN and score >= least for lang, score in zip(*(found.column(c).to_pylist() for c in ("lang_pred", "score")))]
-                yield batch.filter(pa.array(kept, pa.bool_()))
-    return docs.mapInArrow(run, docs.schema)
+    label = _labels(model)
+
+    # Only texts go to Python, not whole rows.
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        if model is None:
+            return pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_())
+        found, = label([pa.record_batch({"id": texts, "text": texts})])
+        return pa.array([lang != UNKNOWN and score >= least for lang, score in zip(
+            found.column("lang_pred").to_pylist(), found.column("score").to_pylist())], pa.bool_())
+
+    return docs.where(identified(text_col))

@@ -55,8 +55,13 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     their columns.  Only rows that share a bit with an unwanted id are shuffled.  Rows with a
     null id stay."""
     ids = ids.select(F.col(id_col).cast("long").alias("_gone")).where("_gone IS NOT NULL").distinct().checkpoint()
-    marked = docs.withColumn("_bit", bit_of(F.col(id_col).cast("long")))
     bitmap = bitmap_of(ids.select(bit_of("_gone")))
-    doubtful = chosen(marked, "_bit", bitmap, True)
-    stay = doubtful.join(ids, doubtful[id_col].cast("long") == ids["_gone"], "left_anti")
-    return chosen(marked, "_bit", bitmap, False).union(stay)
+
+    # Only bit numbers go to Python, not whole rows.
+    @F.arrow_udf("boolean")
+    def doubtful(bits: pa.Array) -> pa.Array:
+        return pa.array(holds(bitmap, bits.to_numpy(zero_copy_only=False)))
+
+    marked = doubtful(bit_of(F.col(id_col).cast("long")))
+    stay = docs.where(marked).join(ids, docs[id_col].cast("long") == ids["_gone"], "left_anti")
+    return docs.where(~marked).union(stay)

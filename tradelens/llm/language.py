@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.batches import slices
+
 UNKNOWN = "und"
 WINDOW = 64  # bytes that the network reads in one go
 AT_ONCE = 1024  # windows
@@ -167,7 +169,7 @@ def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
 
 def _labels(model: LanguageModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             lettered = [i for i, t in enumerate(texts) if model and any(map(str.isalpha, t))]
             found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -211,8 +213,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float =
     def identified(texts: pa.Array) -> pa.Array:
         if model is None:
             return pa.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], pa.bool_())
-        found, = label([pa.record_batch({"id": texts, "text": texts})])
-        return pa.array([lang != UNKNOWN and score >= least for lang, score in zip(
+        return pa.array([lang != UNKNOWN and score >= least for found in label([pa.record_batch({"id": texts, "text": texts})]) for lang, score in zip(
             found.column("lang_pred").to_pylist(), found.column("score").to_pylist())], pa.bool_())
 
     return docs.where(identified(text_col))

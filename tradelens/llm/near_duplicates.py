@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
+from tradelens.llm.batches import slices
 from tradelens.llm.members import bit_of, bitmap_of, holds
 from tradelens.llm.texts import shingles
 
@@ -57,7 +58,7 @@ def _signature(found: np.ndarray) -> np.ndarray:
 
 def _summaries(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles((text.as_py() or "").encode(), width) for text in batch.column("text")]
             yield pa.record_batch({"id": batch.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
                                    "digest": pa.array([_digest(s) for s in sets], pa.binary())})
@@ -67,7 +68,7 @@ def _summaries(width: int):
 def _counted(width: int, counted_in: int):
     """The shingles to count over all documents, each with the key of its class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles((text.as_py() or "").encode(), width) for text in batch.column("text")]
             keys = np.array([int.from_bytes(_digest(s)[:8], signed=True) for s in sets], dtype=np.int64)
             parts = [s[s % np.uint64(counted_in) == 0] for s in sets]
@@ -78,7 +79,7 @@ def _counted(width: int, counted_in: int):
 
 def _sets(width: int, bitmap: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             batch = batch.filter(pa.array(holds(bitmap, batch.column("bit").to_numpy())))
             sets = [shingles((text.as_py() or "").encode(), width) for text in batch.column("text")]
             yield pa.record_batch({"id": batch.column("id"), "digest": pa.array([_digest(s) for s in sets], pa.binary()),

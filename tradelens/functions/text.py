@@ -65,3 +65,20 @@ def stem(col: Column | str) -> Column:
     """
     name = last_segment(col)
     return F.regexp_replace(name, r"(?<=.)\.[^.]*\z", "")
+
+
+def fixed_places(col: Column | str, places: int) -> Column:
+    """A plain decimal number of any length with exactly ``places`` decimals, as text, rounded half-up.
+    Works on the digits, as no number type holds all of them."""
+    c = F.col(col) if isinstance(col, str) else col
+    whole = F.regexp_replace(F.regexp_extract(c, r"^[+-]?0*([0-9]*)", 1), r"^\z", "0")
+    rest = F.rpad(F.regexp_extract(c, r"\.([0-9]*)", 1), places + 1, "0")
+    digits = F.concat(whole, F.substring(rest, 1, places))
+    # One more in the last place: nines at the end become zeros, and the digit before them grows.
+    head = F.regexp_extract(digits, r"^(.*?)9*\z", 1)
+    grown = F.when(head == "", "1").otherwise(F.concat(
+        F.substring(head, F.lit(1), F.length(head) - 1), (F.substring(head, -1, 1).cast("int") + 1).cast("string")))
+    up = F.substring(rest, places + 1, 1) >= "5"
+    found = F.when(up, F.concat(grown, F.repeat(F.lit("0"), F.length(digits) - F.length(head)))).otherwise(digits)
+    sign = F.when(c.startswith("-") & found.rlike("[1-9]"), "-").otherwise("")
+    return F.concat(sign, F.substring(found, F.lit(1), F.length(found) - places), F.lit("."), F.substring(found, -places, places))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.text import PLAIN_DECIMAL, is_plain_decimal, strip
+from tradelens.functions.text import PLAIN_DECIMAL, fixed_places, is_plain_decimal, strip
 from tradelens.functions.times import parse_trade_time
 
 # The nine trade columns, in statement order.
@@ -99,28 +99,38 @@ def counter_amount(trades: DataFrame) -> DataFrame:
 
     Buy: expected = from_amt * rate against to_amt; sell: expected =
     to_amt * rate against from_amt.  Exact decimal arithmetic, half-up to 2
-    places.  Rows with another side or non-plain numbers are left out.
+    places; null beyond 18 digits before the point or 37 digits in both factors.
+    Rows with another side or non-plain numbers are left out.
     """
     s = side("buy_sell")
     ok = s.isin("buy", "sell") & is_plain_decimal("from_amt") & is_plain_decimal("to_amt") & is_plain_decimal("exchange_rate")
     rows = trades.where(ok).select("buy_sell", "from_amt", "to_amt", "exchange_rate").distinct()
-    fa, ta, r = (F.col(c).cast("decimal(38,10)") for c in ("from_amt", "to_amt", "exchange_rate"))
     is_buy = side("buy_sell") == "buy"
-    # These types keep all places of the product, so that it is rounded once.  Larger
-    # numbers fall back to a product of fewer places.
-    amount = F.when(is_buy, F.col("from_amt")).otherwise(F.col("to_amt"))
-    short, rate = amount.try_cast("decimal(22,6)"), F.col("exchange_rate").try_cast("decimal(15,10)")
-    exact = F.when((short == amount.cast("decimal(38,10)")) & (rate == r), short * rate)
-    rough = F.when(is_buy, fa * r).otherwise(ta * r)
-    expected = F.coalesce(F.round(exact, 2).cast("decimal(20,2)"), F.round(rough, 2).cast("decimal(20,2)"))
-    stated = F.when(is_buy, ta).otherwise(fa)
+    amount, stated = (F.when(is_buy, F.col(a)).otherwise(F.col(b)) for a, b in (("from_amt", "to_amt"), ("to_amt", "from_amt")))
+    expected = fixed_places(_product(amount, F.col("exchange_rate")), 2).try_cast("decimal(20,2)")
+    # A stated amount with more than two places can't agree, unless these are zeros.
+    exact = ~stated.rlike(r"\.[0-9]{2}[0-9]*[1-9]")
     return rows.select(
         "buy_sell", "from_amt", "to_amt", "exchange_rate",
         expected.alias("expected"),
-        (expected == stated).alias("agrees"),
+        (exact & (expected.cast("string") == fixed_places(stated, 2))).alias("agrees"),
     )
 
 
+def _product(a: Column, b: Column) -> Column:
+    """The exact product of two plain decimal numbers, as text; null if they have more than 37 digits together."""
+    def decimals(c: Column) -> Column:
+        return F.length(F.regexp_extract(c, r"\.([0-9]*)", 1))
+
+    # Whole numbers keep all digits; the point is put back afterwards.
+    x, y = (F.replace(c, F.lit("."), F.lit("")) for c in (a, b))
+    product = F.coalesce(*[x.try_cast(f"decimal({n},0)") * y.try_cast(f"decimal({37 - n},0)") for n in (18, 24, 30, 12)])
+    places = decimals(a) + decimals(b)
+    digits = F.lpad(F.abs(product).cast("string"), F.greatest(places + 1, F.length(F.abs(product).cast("string"))), F.lit("0"))
+    sign = F.when(product < 0, "-").otherwise("")
+    return F.concat(sign, F.substring(digits, F.lit(1), F.length(digits) - places), F.lit("."), F.substring(digits, F.length(digits) - places + 1, places))
+
+
 _CCY = r"^[A-Z]{3}\z"
 
 
@@ -153,8 +163,7 @@ def clean_trades(trades: DataFrame) -> DataFrame:
 def _fixed(col: str, places: int) -> Column:
     """Plain decimals with exactly ``places`` decimals, half-up; others unchanged; null as ''."""
     c = F.col(col)
-    num = F.round(c.cast("decimal(38,10)"), places).cast(f"decimal(38,{places})").cast("string")
-    return F.coalesce(F.when(c.rlike(PLAIN_DECIMAL), num).otherwise(c), F.lit(""))
+    return F.coalesce(F.when(c.rlike(PLAIN_DECIMAL), fixed_places(c, places)).otherwise(c), F.lit(""))
 
 
 def trade_report(trades: DataFrame, rows_per_page: int = 30) -> DataFrame:

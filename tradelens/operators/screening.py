@@ -3,6 +3,10 @@ documents that match, the match log, and keyword coverage over a corpus."""
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +75,52 @@ def keyword_document_counts(matches: DataFrame, keywords: list[str] = MEDICAL_KE
     return counts.join(F.broadcast(listed), "keyword", "right").select(
         "keyword", "position", F.coalesce("documents", F.lit(0)).cast("long").alias("documents")
     )
+
+
+HITS_AT_ONCE = 10_000  # hits that one task gathers before it hands them on
+
+
+def _in_word(char: str) -> bool:
+    """Whether a character is a letter or digit of any script ('' is neither)."""
+    return bool(char) and (unicodedata.category(char)[0] == "L" or unicodedata.category(char) == "Nd")
+
+
+def keyword_hits(pages: DataFrame, keywords: list[str] = MEDICAL_KEYWORDS, around: int = 40) -> DataFrame:
+    """Every place where a keyword begins in the lowercased text of a page, overlapping ones included.
+
+    ``pages`` has ``doc_id``, ``page`` and ``text``.  Returns these two, ``keyword``, ``position`` (in characters,
+    from 1), ``excerpt`` (the keyword with up to ``around`` characters on both sides) and ``whole_word`` (whether no letter
+    or digit touches it).  Null texts have no hits.
+
+    One automaton finds all keywords in a single pass, so thousands of them take little longer than a few.
+    """
+    wanted = _distinct_in_order([k.lower() for k in keywords if k])
+    schema = "doc_id string, page int, keyword string, position int, excerpt string, whole_word boolean"
+    names = ["doc_id", "page", "keyword", "position", "excerpt", "whole_word"]
+    types = [pa.string(), pa.int32(), pa.string(), pa.int32(), pa.string(), pa.bool_()]
+
+    def packed(hits: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*hits), types)], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for word in wanted:
+            automaton.add_word(word, word)
+        automaton.make_automaton()
+        hits: list[tuple] = []
+        for batch in batches:
+            for doc_id, page, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                for last, word in automaton.iter(text):
+                    start, end = last + 1 - len(word), last + 1
+                    alone = not _in_word(text[start - 1:start]) and not _in_word(text[end:end + 1])
+                    hits.append((doc_id, page, word, start + 1, text[max(0, start - around):end + around], alone))
+                    if len(hits) >= HITS_AT_ONCE:
+                        yield packed(hits)
+                        hits = []
+        if hits:
+            yield packed(hits)
+
+    rows = pages.where("text IS NOT NULL").select("doc_id", F.col("page").cast("int"), F.lower("text").alias("text"))
+    return rows.mapInArrow(run, schema) if wanted else pages.sparkSession.createDataFrame([], schema)

@@ -5,16 +5,19 @@ Each job takes (spark, folder) and returns its result DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.functions.times import parse_trade_time
-from tradelens.operators import enrich, quotes as quote_ops, trades as trade_ops
+from tradelens.operators import accounts, enrich, quotes as quote_ops, trades as trade_ops
 from tradelens.sources.tables import read_table
 
 # Lookup parameters of the standard enrichment.
 LOOKBACK_SECONDS = 30
 BOOK_LEVEL = 1
 PIVOT = "USD"
+CLOSE = dt.datetime(2025, 7, 22, tzinfo=dt.timezone.utc)
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -114,6 +117,17 @@ def trade_report(spark: SparkSession, folder: str) -> DataFrame:
     return trade_ops.trade_report(read_table(spark, folder, "fx_trades"), rows_per_page=30)
 
 
+def account_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's net position per currency at the day's close, in USD at the last quote."""
+    return accounts.account_positions(*_inputs(spark, folder), CLOSE, BOOK_LEVEL)
+
+
+def execution_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account lost against the worst price quoted in the 30 s before its trades."""
+    trades, quotes = _inputs(spark, folder)
+    return accounts.execution_losses(enrich.enrich_trades(trades.distinct(), quotes, LOOKBACK_SECONDS, BOOK_LEVEL, PIVOT))
+
+
 # Quote-store jobs.
 
 def level_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +142,6 @@ def level_tick_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def quotes_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """EURUSD quotes from 00:05 to 00:25 UTC on 2025-07-21, oldest first."""
-    import datetime as dt
-
     utc = dt.timezone.utc
     return quote_ops.quotes_in_range(
         read_table(spark, folder, "fx_quotes"), "EURUSD",

@@ -209,3 +209,17 @@ def test_scan_documents_reads_files(spark, tmp_path):
     assert got == {"top.pdf": (8, b"%PDF top"), "mid.pdf": (8, b"%PDF mid"), "deep.pdf": (9, b"%PDF deep")}
     flat = doc_sources.scan_documents(spark, str(root), "*.pdf", recursive=False)
     assert [r.doc_id.rsplit("/", 1)[-1] for r in flat.collect()] == ["top.pdf"]
+
+
+def test_scan_documents_includes_hidden_and_empty_files(spark, tmp_path):
+    # Made-up file bodies for the test.
+    folder = tmp_path / "in box" / "_old" / ".kept"
+    folder.mkdir(parents=True)
+    (tmp_path / "in box" / "none").mkdir()
+    files = {"_draft.pdf": b"draft", ".dot.pdf": b"dot", "empty.pdf": b"", "50% \u00e9.pdf": b"odd name", "x.txt": b"text"}
+    for name, body in files.items():
+        (folder / name).write_bytes(body)
+    root = str(tmp_path / "in box")
+    got = {r.doc_id: (r.size_bytes, bytes(r.content)) for r in doc_sources.scan_documents(spark, root).collect()}
+    assert got == {f"{folder}/{name}": (len(body), body) for name, body in files.items() if name != "x.txt"}
+    assert doc_sources.list_documents(spark, root, recursive=False).count() == 0

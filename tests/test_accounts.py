@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from tradelens.operators import accounts, screening
+from tradelens.operators.trades import quarantine_trades
 from tradelens.plans import documents, fx
+from tradelens.sources.snapshots import newest
 
 UTC = dt.timezone.utc
 CLOSE = dt.datetime(2025, 7, 22, tzinfo=UTC)
@@ -90,3 +92,13 @@ def test_repeated_trades_change_nothing(spark, odd_dir):
     for job in (fx.account_positions, fx.execution_losses):
         rows = job(spark, odd_dir).collect()
         assert rows and len({(r.account, r.currency) for r in rows}) == len(rows)
+
+
+def test_quarantine_replaces_the_version_before(spark, tmp_path):
+    bad = ("31/02/25 10:00:00", "Hold", "EUR", "USD", "1", "1", "1", "T1", "A")
+    good = ("21/07/25 10:00:00", "Buy", "EUR", "USD", "1", "1", "1", "T2", "A")
+    path = str(tmp_path / "quarantine")
+    for rows, count in (([bad, bad, good], 2), ([bad], 1), ([good], 0)):
+        kept = quarantine_trades(spark.createDataFrame(rows, TRADE), path)
+        assert [r.problems for r in kept.collect()] == [["bad_time", "bad_side"]] * count
+        assert spark.read.parquet(newest(spark, path)).count() == count

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.text import PLAIN_DECIMAL, fixed_places, is_plain_decimal, strip
 from tradelens.functions.times import parse_trade_time
+from tradelens.sources.snapshots import publish
 
 # The nine trade columns, in statement order.
 TRADE_FIELDS = [
@@ -148,6 +149,12 @@ def trade_problems(trades: DataFrame) -> DataFrame:
     return trades.select("*", problems.alias("problems")).where(F.size("problems") > 0)
 
 
+def quarantine_trades(trades: DataFrame, path: str) -> DataFrame:
+    """Set the rows of ``trade_problems`` aside as the newest version below ``path``, and return them as stored.
+    Readers see the version before until this one is complete."""
+    return trades.sparkSession.read.parquet(publish(trade_problems(trades), path))
+
+
 def clean_trades(trades: DataFrame) -> DataFrame:
     """Rows without any problem of ``trade_problems``, unchanged."""
     amounts_ok = is_plain_decimal("from_amt") & is_plain_decimal("to_amt") & is_plain_decimal("exchange_rate")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.functions.times import parse_trade_time
 from tradelens.operators import accounts, enrich, quotes as quote_ops, trades as trade_ops
+from tradelens.session import new_run_dir
 from tradelens.sources.tables import read_table
 
 # Lookup parameters of the standard enrichment.
@@ -108,8 +109,8 @@ def counter_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Statement trades that cannot be enriched or priced as given, with reasons."""
-    return trade_ops.trade_problems(read_table(spark, folder, "fx_trades"))
+    """Statement trades that cannot be enriched or priced as given, set aside with their reasons."""
+    return trade_ops.quarantine_trades(read_table(spark, folder, "fx_trades"), new_run_dir(spark, "quarantine"))
 
 
 def trade_report(spark: SparkSession, folder: str) -> DataFrame:

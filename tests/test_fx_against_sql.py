@@ -12,6 +12,8 @@ TRADES_AND_QUOTES = ["fx_trades", "fx_quotes"]
 
 CASES = {
     "quote_bars": (fx.quote_bars, fx_sql.QUOTE_BARS_SQL, ["fx_quotes"]),
+    "best_market": (fx.best_market, fx_sql.BEST_MARKET_SQL, ["fx_quotes"]),
+    "suspect_quotes": (fx.suspect_quotes, fx_sql.SUSPECT_QUOTES_SQL, TRADES_AND_QUOTES),
     "quote_gaps": (fx.quote_gaps, fx_sql.QUOTE_GAPS_SQL, TRADES_AND_QUOTES),
     "enrich_trades": (fx.enrich_trades, fx_sql.ENRICH_TRADES_SQL, TRADES_AND_QUOTES),
     "enrich_trades_custom": (fx.enrich_trades_custom, fx_sql.ENRICH_TRADES_CUSTOM_SQL, TRADES_AND_QUOTES),

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.functions.times import parse_trade_time
-from tradelens.operators import accounts, enrich, quotes as quote_ops, trades as trade_ops
+from tradelens.operators import accounts, enrich, market, quotes as quote_ops, trades as trade_ops
 from tradelens.session import new_run_dir
 from tradelens.sources.tables import read_table
 
@@ -163,3 +163,14 @@ def quote_bars(spark: SparkSession, folder: str) -> DataFrame:
 def quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silent stretches of the quote feed, with the trades that looked for a price there."""
     return quote_ops.quote_gaps(*_inputs(spark, folder), LOOKBACK_SECONDS, PIVOT)
+
+
+def best_market(spark: SparkSession, folder: str) -> DataFrame:
+    """The best bid and ask over all venues at every quoted moment, and whether they cross."""
+    return market.best_market(read_table(spark, folder, "fx_quotes"), LOOKBACK_SECONDS, BOOK_LEVEL)
+
+
+def suspect_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes over 0.1% off their pair's market in the same minute, with the trades they may have priced."""
+    quotes = read_table(spark, folder, "fx_quotes")
+    return market.suspect_quotes(quotes, enrich_trades(spark, folder), 0.001, LOOKBACK_SECONDS, BOOK_LEVEL)

@@ -394,3 +394,31 @@ SELECT g.ccypair, last_quote, next_quote, (epoch_us(next_quote) - epoch_us(last_
 FROM g LEFT JOIN c ON c.pair = g.ccypair AND epoch_us(c.t) > epoch_us(last_quote) + 30000000 AND epoch_us(c.t) <= epoch_us(next_quote)
 WHERE epoch_us(next_quote) - epoch_us(last_quote) > 30000000
 GROUP BY g.ccypair, last_quote, next_quote"""
+
+# Best bid and ask over every venue's latest quote of the last 30 s.
+BEST_MARKET_SQL = f"""WITH q AS (
+  SELECT ccypair, "timestamp" AS ts, name, bids[2] AS b, asks[2] AS a FROM fx_quotes
+  QUALIFY row_number() OVER (PARTITION BY ccypair, "timestamp", name ORDER BY quoteId DESC, b DESC NULLS LAST, a DESC NULLS LAST) = 1
+), v AS (
+  SELECT m.ccypair, m.ts, q.b, q.a
+  FROM (SELECT DISTINCT ccypair, ts FROM q) m
+  JOIN q ON q.ccypair = m.ccypair AND epoch_us(q.ts) BETWEEN epoch_us(m.ts) - 30000000 AND epoch_us(m.ts)
+  QUALIFY row_number() OVER (PARTITION BY m.ccypair, m.ts, q.name ORDER BY q.ts DESC) = 1
+), best AS (
+  SELECT ccypair, ts, max(b) FILTER ({_valid('b', 'a')}) AS best_bid, min(a) FILTER ({_valid('b', 'a')}) AS best_ask,
+         CAST(count(*) FILTER ({_valid('b', 'a')}) AS INTEGER) AS venues
+  FROM v GROUP BY ccypair, ts
+)
+SELECT ccypair, ts AS "timestamp", best_bid, best_ask, venues, coalesce(best_bid > best_ask, false) AS crossed FROM best"""
+
+# Quotes over 0.1% off the median of their pair and minute, with the trades priced from the pair in the next 30 s.
+SUSPECT_QUOTES_SQL = f"""WITH e AS ({ENRICH_TRADES_SQL}),
+u AS (SELECT {_time('trade_datetime')} AS t, ccypair_used AS pair, cross_used FROM e),
+p AS (
+  SELECT "timestamp", ccypair, quoteId, name, (bids[2] + asks[2]) / 2 AS price, date_trunc('minute', "timestamp") AS minute
+  FROM fx_quotes WHERE {_valid('bids[2]', 'asks[2]')}
+), m AS (SELECT ccypair, minute, median(price) AS market FROM p GROUP BY ccypair, minute)
+SELECT p."timestamp", ccypair, quoteId, name, price, market, price / market - 1 AS deviation,
+  (SELECT count(*) FROM u WHERE epoch_us(t) > epoch_us(p."timestamp") AND epoch_us(t) <= epoch_us(p."timestamp") + 30000000
+     AND (pair = p.ccypair OR contains(cross_used, p.ccypair))) AS trades
+FROM p JOIN m USING (ccypair, minute) WHERE abs(price / market - 1) > 0.001"""

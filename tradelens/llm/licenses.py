@@ -1,36 +1,20 @@
-"""Licence notices in documents, found through their rarest words.
+"""Licence wordings in documents, found through a positional index of their rarest words.
 
-Each phrase and each notice template is looked up under one word, the one that the
-fewest documents contain.  The places of these words in a document, less the word's
-place in the template, are the only places where the template can start.  There, its
-words are compared by relative position.  Everything is a built-in expression.
+A wording can only stand where its key phrase does.  The index holds, for each wording, the two
+words of its key phrase that the fewest documents contain, with their positions in the phrase.
+A document's places of both words, each less the word's position, meet exactly where
+the phrase can start.  There the phrase is verified, and the rest of the wording is compared by
+relative position.  Everything is a built-in expression, and no document leaves its row.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Phrases that show a licence by themselves, with the licence's label.
-PHRASES = {
-    "mit license": "mit",
-    "apache license": "apache",
-    "general public license": "gpl",
-}
-
-# Notices as usually written: label, wording and the words that must stand as given.
-NOTICES = [
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
-    ("apache", "licensed under the apache license version 2 0", "apache license"),
-    ("gpl", "this work is licensed under the gnu general public license version 3", "general public license"),
-    ("gpl", "either version 3 of the license or at your option any later version", "any later version"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification", "source and binary forms"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
-]
+from tradelens.llm.license_texts import PASSAGES, PHRASES
 
 # Between words: ASCII characters other than letters and digits.
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -38,81 +22,88 @@ _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 def _words(text: Column) -> Column:
     """The words in lower case.  Only A-Z matter: no other letter's lower case makes or
-    breaks a word, and the phrases hold no letter that one turns into."""
+    breaks a word, and the wordings hold no letter that one turns into."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), "")
 
 
-def _literal(words: list[str]) -> Column:
-    return F.array(*[F.lit(w) for w in words])
+def _plain(wording: str) -> list[str]:
+    return re.findall("[a-z0-9]+", wording.lower())
 
 
 def document_frequencies(docs: DataFrame, words: list[str], text_col: str = "text") -> dict[str, int]:
     """The number of documents that contain each of a few given words."""
-    found = docs.select(F.explode(F.array_intersect(_words(F.col(text_col)), _literal(words))).alias("word"))
+    given = F.split(F.lit(" ".join(words)), " ")
+    found = docs.select(F.explode(F.array_intersect(given, _words(F.col(text_col)))).alias("word"))
     counts = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}  # a row for each given word
     return {w: counts.get(w, 0) for w in words}
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", enough: float = 0.8) -> DataFrame:
-    """Find licence phrases and notices in every document.
+def _indexed(label: str, wording: str, key_phrase: str, is_phrase: bool, frequency: dict[str, int]) -> tuple[Column, set[str]]:
+    """A wording as an entry of the index, and the words it is found by."""
+    words, key = _plain(wording), _plain(key_phrase)
+    key_at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+    once = sorted((w for w in key if key.count(w) == 1), key=lambda w: (frequency[w], w))
+    rare, second = once[0], once[min(1, len(once) - 1)]
+    entry = F.struct(
+        F.lit(label).alias("label"), F.lit(is_phrase).alias("is_phrase"),
+        F.split(F.lit(" ".join(words)), " ").alias("words"), F.split(F.lit(" ".join(key)), " ").alias("key"), F.lit(key_at).alias("key_at"),
+        F.lit(rare).alias("rare"), F.lit(key.index(rare)).alias("rare_at"),
+        F.lit(second).alias("second"), F.lit(key.index(second)).alias("second_at"))
+    return entry, {rare, second}
+
+
+def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", enough: float = 0.8,
+                  phrases: dict[str, str] = PHRASES, passages: list[tuple[str, str, str]] = PASSAGES) -> DataFrame:
+    """Find licence phrases and passages of licences in every document.
 
     Returns one row per document: the id, ``n_words``, ``starts`` (the word numbers, from
-    0, at which a phrase of ``PHRASES`` stands), ``phrase_labels``, ``labels`` (those and the
-    labels of notices) and ``score``, the largest share of a notice's words that stand where
-    the notice has them, if its key phrase does; 1 where a phrase stands.  A notice gives its
+    0, at which one of ``phrases`` stands), ``phrase_labels``, ``labels`` (those and the
+    labels of passages) and ``score``, the largest share of a passage's words that stand where
+    the passage has them, if its key phrase does; 1 where a phrase stands.  A passage gives its
     label from a share of ``enough``.
 
-    A null text has no words.  Labels are sorted and distinct.  Other columns are ignored.
+    Every key phrase needs a word that it holds only once.  A null text has no words.  Labels are sorted and
+    distinct.  Other columns are ignored.
     """
-    phrases = [(label, phrase.split()) for phrase, label in PHRASES.items()]
-    notices = [(label, words.split(), key.split()) for label, words, key in NOTICES]
-    vocabulary = sorted({w for _, words in phrases for w in words} | {w for _, _, key in notices for w in key})
-    frequency = document_frequencies(docs, vocabulary, text_col)
+    wordings = [(label, phrase, phrase, True) for phrase, label in phrases.items()] + [(*passage, False) for passage in passages]
+    frequency = document_frequencies(docs, sorted({w for _, _, key, _ in wordings for w in _plain(key)}), text_col)
+    entries, looked_up = zip(*[_indexed(*wording, frequency) for wording in wordings])
+    index = F.array(*entries)
 
-    def rarest(words: list[str]) -> str:
-        return min(words, key=lambda w: (frequency[w], w))
-
-    anchors = sorted({rarest(words) for _, words in phrases} | {rarest(key) for _, _, key in notices})
+    # The places of the words that the index is asked for.
     placed = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
-    index = F.filter(F.transform("words", lambda w, i: F.when(w.isin(anchors), F.struct(w.alias("word"), i.alias("at")))),
-                     lambda x: x.isNotNull())
-    placed = placed.select("id", "words", F.size("words").cast("long").alias("n_words"), index.alias("index"))
-
-    def starts(words: list[str], anchor: str) -> Column:
-        """Where a run of words can start, by the places of its anchor."""
-        own = F.filter("index", lambda x: (x["word"] == anchor) & (x["at"] >= words.index(anchor)))
-        return F.transform(own, lambda x: x["at"] - words.index(anchor))
-
-    def stands(words: list[str], start: Column) -> Column:
-        return F.slice("words", start + 1, len(words)) == _literal(words)
-
-    def phrase_starts(words: list[str]) -> Column:
-        places = [i for i, w in enumerate(words) if w == rarest(words)]
-        assert len(places) == 1, "a phrase's rarest word stands in it once"
-        return F.filter(starts(words, rarest(words)), lambda s: stands(words, s))
-
-    def share(words: list[str], key: list[str]) -> Column:
-        """The best share of a notice's words over the places of its key phrase."""
-        offset = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-
-        def at(start: Column) -> Column:
-            first = start - offset  # may lie before the text: those words are missing
-            there = F.slice("words", F.greatest(first, F.lit(0)) + 1, F.lit(len(words)) + F.least(first, F.lit(0)))
-            wanted = F.slice(_literal(words), F.lit(1) - F.least(first, F.lit(0)), len(words))
-            same = F.filter(F.zip_with(there, wanted, lambda a, b: a == b), lambda x: x)
-            return F.size(same) / float(len(words))
-
-        return F.coalesce(F.array_max(F.transform(phrase_starts(key), at)), F.lit(0.0))
-
-    found = placed.select(
-        "id", "n_words",
-        F.array(*[F.struct(F.lit(label).alias("label"), phrase_starts(words).alias("starts")) for label, words in phrases]).alias("phrases"),
-        F.array(*[F.struct(F.lit(label).alias("label"), share(words, key).alias("share")) for label, words, key in notices]).alias("notices"))
-    phrase_labels = F.transform(F.filter("phrases", lambda p: F.size(p["starts"]) > 0), lambda p: p["label"])
-    notice_labels = F.transform(F.filter("notices", lambda n: n["share"] >= enough), lambda n: n["label"])
+    hit = F.transform("words", lambda w, i: F.when(w.isin(sorted(set().union(*looked_up))), F.struct(w.alias("word"), i.alias("at"))))
+    placed = placed.select("id", "words", F.size("words").cast("long").alias("n_words"), F.filter(hit, lambda x: x.isNotNull()).alias("hits"))
+    placed = placed.select("*", F.array_distinct(F.transform("hits", lambda h: h["word"])).alias("present"))
+
+    def phrase_starts(entry: Column) -> Column:
+        """Where the places of both rare words agree on the start of the key phrase, and the phrase stands."""
+        def starts(word: str) -> Column:
+            own = F.filter("hits", lambda h: (h["word"] == entry[word]) & (h["at"] >= entry[f"{word}_at"]))
+            return F.transform(own, lambda h: h["at"] - entry[f"{word}_at"])
+
+        return F.filter(F.array_intersect(starts("rare"), starts("second")),
+                        lambda s: F.slice("words", s + 1, F.size(entry["key"])) == entry["key"])
+
+    def share(entry: Column, start: Column) -> Column:
+        """The share of a passage's words in place, given where its key phrase starts."""
+        first = start - entry["key_at"]  # may lie before the text: those words are missing
+        there = F.slice("words", F.greatest(first, F.lit(0)) + 1, F.size(entry["words"]) + F.least(first, F.lit(0)))
+        wanted = F.slice(entry["words"], F.lit(1) - F.least(first, F.lit(0)), F.size(entry["words"]))
+        return F.size(F.filter(F.zip_with(there, wanted, lambda a, b: a == b), lambda same: same)) / F.size(entry["words"])
+
+    possible = F.filter(index, lambda e: F.array_contains("present", e["rare"]) & F.array_contains("present", e["second"]))
+    found = placed.select("id", "n_words", "words", F.transform(possible, lambda e: F.struct(
+        e.alias("entry"), phrase_starts(e).alias("starts"))).alias("found"))
+    found = found.select("id", "n_words", F.transform(F.filter("found", lambda f: F.size(f["starts"]) > 0), lambda f: F.struct(
+        f["entry"]["label"].alias("label"), f["entry"]["is_phrase"].alias("is_phrase"), f["starts"].alias("starts"),
+        F.array_max(F.transform(f["starts"], lambda s: share(f["entry"], s))).alias("share"))).alias("found"))
+
+    def labels(kept) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(F.filter("found", kept), lambda f: f["label"])))
+
     return found.select(
         F.col("id").alias(id_col), "n_words",
-        F.array_sort(F.flatten(F.transform("phrases", lambda p: p["starts"]))).alias("starts"),
-        F.array_sort(F.array_distinct(phrase_labels)).alias("phrase_labels"),
-        F.array_sort(F.array_union(phrase_labels, notice_labels)).alias("labels"),
-        F.when(F.size(phrase_labels) > 0, 1.0).otherwise(F.array_max(F.transform("notices", lambda n: n["share"]))).alias("score"))
+        F.array_sort(F.flatten(F.transform(F.filter("found", lambda f: f["is_phrase"]), lambda f: f["starts"]))).alias("starts"),
+        labels(lambda f: f["is_phrase"]).alias("phrase_labels"), labels(lambda f: f["share"] >= enough).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["share"])), F.lit(0.0)).alias("score"))

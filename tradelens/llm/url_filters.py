@@ -26,9 +26,9 @@ def rule_intervals(entries: DataFrame) -> DataFrame:
     return at_once.withColumn("until", later).where("action = 'add'").select("rule", "since", "until")
 
 
-def url_rules(url: Column) -> Column:
-    """All rules that can match a URL: its host, each parent domain, and the host with each
-    start of its path, in lower case.  Scheme, user, port, query and fragment do not count;
+def url_rules(url: Column, depths: list[int]) -> Column:
+    """All rules that can match a URL: its host, each parent domain, and the host with the first
+    segments of its path, as many as each of ``depths`` says, in lower case.  Scheme, user, port, query and fragment do not count;
     a text that is no URL with a host has no rules."""
     address = F.lower(F.trim(url))
     host = F.regexp_extract(address, r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1)
@@ -37,7 +37,8 @@ def url_rules(url: Column) -> Column:
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(names) - 1)),
                           lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
     parts = F.array_remove(F.split(path, "/"), "")
-    paths = F.transform(parts, lambda _, i: F.concat_ws("/", host, F.array_join(F.slice(parts, 1, i + 1), "/")))
+    reached = F.filter(F.array(*[F.lit(d) for d in depths]).cast("array<int>"), lambda d: d <= F.size(parts))
+    paths = F.transform(reached, lambda d: F.concat_ws("/", host, F.array_join(F.slice(parts, 1, d), "/")))
     return F.when(F.length(host) > 0, F.concat(domains, paths)).otherwise(F.array().cast("array<string>"))
 
 
@@ -52,8 +53,12 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).alias("fetched_at"))
     # The answer depends on URL and time alone, so repeated captures are looked up once.
     asked = rows.where("url IS NOT NULL AND fetched_at IS NOT NULL").select("url", "fetched_at").distinct()
-    rules = asked.select("url", "fetched_at", F.explode(url_rules(F.col("url"))).alias("rule"))
-    held = rules.join(rule_intervals(entries), "rule").where("since <= fetched_at AND (until IS NULL OR fetched_at < until)")
+    intervals = rule_intervals(entries)
+    # One number for each depth of path in the list, however many rules have it.
+    depth = F.size(F.split("rule", "/")) - 1
+    depths = sorted(row["depth"] for row in intervals.select(depth.alias("depth")).where("depth > 0").distinct().collect())
+    rules = asked.select("url", "fetched_at", F.explode(url_rules(F.col("url"), depths)).alias("rule"))
+    held = rules.join(intervals, "rule").where("since <= fetched_at AND (until IS NULL OR fetched_at < until)")
     best = held.groupBy("url", "fetched_at").agg(
         F.min(F.struct((-F.length("rule")).alias("order"), "rule", "since")).alias("best"))
     return rows.join(best, ["url", "fetched_at"], "left").select(

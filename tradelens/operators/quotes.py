@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.functions.times import parse_trade_time
 from tradelens.operators.ordering import global_index
+from tradelens.sources import snapshots
 
 QUOTE_COLUMNS = ["timestamp", "date", "bids", "asks", "qtys", "ccypair", "quoteId", "name"]
 
@@ -121,32 +124,95 @@ QUOTE_SCHEMA = (
 )
 
 
+def _write_months(mode: str):
+    """A writer of quotes in folders ``yyyymm=<year*100+month of date>``.
+
+    Within each file, quotes are sorted by ccypair then timestamp, so Parquet row-group statistics skip most of
+    a month for a one-pair, short-range lookup.  Range partitioning on (yyyymm, ccypair, timestamp) spreads a hot
+    pair over many tasks, each writing few month folders.
+    """
+    def write(quotes: DataFrame, folder: str) -> None:
+        keyed = quotes.select(*QUOTE_COLUMNS, month_key("date").alias("yyyymm"))
+        keyed.repartitionByRange("yyyymm", "ccypair", "timestamp").sortWithinPartitions("yyyymm", "ccypair", "timestamp").write.mode(
+            mode).partitionBy("yyyymm").parquet(folder)
+
+    return write
+
+
 def write_quotes(quotes: DataFrame, path: str, mode: str = "append") -> None:
-    """Create (``mode='overwrite'``) or bulk-append the quote store.
-
-    Rows are stored unchanged, repeats included, in folders
-    ``yyyymm=<year*100+month of date>``; within each file they are sorted
-    by ccypair then timestamp, so Parquet row-group statistics skip most of
-    a month for a one-pair, short-range lookup.  Range partitioning on
-    (yyyymm, ccypair, timestamp) spreads a hot pair over many tasks, each
-    writing few month folders.
+    """Create (``mode='overwrite'``) or bulk-append the quote store below ``path``.
+
+    Rows are stored unchanged, repeats included, by month of their date.  A new store takes the place of the one before
+    once it is complete, so a failed run changes nothing.  ``quotes`` may come from the store that they replace.
     """
-    if mode not in ("append", "overwrite"):
+    if mode == "overwrite":
+        snapshots.publish(quotes, path, _write_months("error"))
+    elif mode == "append":
+        _write_months("append")(quotes, snapshots.newest(quotes.sparkSession, path))
+    else:
         raise ValueError("mode must be 'append' or 'overwrite'")
-    keyed = quotes.select(*QUOTE_COLUMNS, month_key("date").alias("yyyymm"))
-    (
-        keyed.repartitionByRange("yyyymm", "ccypair", "timestamp")
-        .sortWithinPartitions("yyyymm", "ccypair", "timestamp")
-        .write.mode(mode)
-        .partitionBy("yyyymm")
-        .parquet(path)
-    )
 
 
-def read_quotes(spark, path: str) -> DataFrame:
+def _stored(spark: SparkSession, folder: str, *files: str) -> DataFrame:
+    return spark.read.schema(QUOTE_SCHEMA + ", yyyymm int").option("basePath", folder).parquet(*(files or [folder]))
+
+
+def read_quotes(spark: SparkSession, path: str) -> DataFrame:
     """The quote store with its declared schema plus ``yyyymm``; filters on
     ``yyyymm`` prune month folders, filters on pair and time reach the scan."""
-    return spark.read.schema(QUOTE_SCHEMA + ", yyyymm int").parquet(path)
+    return _stored(spark, snapshots.newest(spark, path))
+
+
+def _file_name(file: Column) -> Column:
+    """A stored file's name below the store: its month folder and its own name."""
+    return F.substring_index(file, "/", -2)
+
+
+def list_quote_times(spark: SparkSession, path: str) -> None:
+    """Note the first and last quote time of every stored file that has none noted yet.
+
+    Run it after writing.  Months follow the supplied date, which may differ from the time, so they can't tell which
+    files a time range needs.  Only the times of new files are read.
+    """
+    folder = snapshots.newest(spark, path)
+    files = set(_names(_stored(spark, folder).inputFiles())) - {row["file"] for row in _quote_times(spark, folder).select("file").collect()}
+    if files:
+        _stored(spark, folder, *[f"{folder}/{name}" for name in sorted(files)]).groupBy(_file_name(F.col("_metadata.file_path")).alias("file")).agg(
+            F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).write.mode("append").parquet(f"{folder}_times")
+
+
+def _names(files: list[str]) -> list[str]:
+    return ["/".join(file.split("/")[-2:]) for file in files]
+
+
+def _quote_times(spark: SparkSession, folder: str) -> DataFrame:
+    schema = "file string, first timestamp, last timestamp"
+    try:
+        return spark.read.schema(schema).parquet(f"{folder}_times")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing noted yet
+
+
+def read_quotes_between(spark: SparkSession, path: str, start, end) -> DataFrame:
+    """Stored quotes with ``start <= timestamp < end``, as ``read_quotes`` returns them.
+
+    Files whose noted times lie outside are not opened; files without a note are.  The driver handles file names only,
+    as many as Spark lists for any read of the store.
+    """
+    folder, s, e = snapshots.newest(spark, path), _ts(start), _ts(end)
+    outside = {row["file"] for row in _quote_times(spark, folder).where((F.col("last") < s) | (F.col("first") >= e)).select("file").collect()}
+    files = [f"{folder}/{name}" for name in _names(_stored(spark, folder).inputFiles()) if name not in outside]
+    rows = _stored(spark, folder, *files) if files else _stored(spark, folder).limit(0)
+    return rows.where((F.col("timestamp") >= s) & (F.col("timestamp") < e))
+
+
+def load_quotes(spark: SparkSession, source: str | None, format: str = "parquet", **options: str) -> DataFrame:
+    """Quotes from elsewhere: a table of the catalog (``format='table'``), or anything that Spark reads by format and
+    options, such as a database.  Columns are taken by name and cast to the types of the quote store."""
+    rows = spark.table(source) if format == "table" else spark.read.format(format).options(**options).load(source)
+    return rows.select(*QUOTE_COLUMNS).to(StructType.fromDDL(QUOTE_SCHEMA)).select(*QUOTE_COLUMNS)
 
 
 def quote_bars(quotes: DataFrame, level: int = 1) -> DataFrame:

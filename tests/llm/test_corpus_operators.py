@@ -120,6 +120,18 @@ def test_tokens_equal_those_of_the_tokenizer_library(spark, texts):
         assert (row.tokens, row.decoded) == (want, known.decode(want, skip_special_tokens=False))
 
 
+def test_every_character_is_split_and_lowered_as_the_vocabulary_does():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = bpe.BpeEncoder(file.read())
+    planes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = [f"a{chr(c)}{chr(c)}b {chr(c)}" for c in planes]
+    wanted = known.encode_batch(texts, add_special_tokens=False)
+    assert [hex(c) for c, text, want in zip(planes, texts, wanted) if encoder.encode(text) != want.ids] == []
+
+
 def test_benchmark_windows_and_their_places(spark, texts):
     item = texts[25].split()[3:20]
     docs = [*texts, f"So: {', '.join(item[:10]).upper()}! End", f"{' '.join(item[:9])} other", "Short item, here"]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.byte_bpe import NEWER
+
 WORDS_REMEMBERED = 250_000
 ROWS_AT_ONCE = 200
 _NEVER = 1 << 60
@@ -33,6 +36,14 @@ _NEVER = 1 << 60
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Python's str.split() also splits at these, which are ordinary characters here.
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
+# Capitals that Unicode added in versions 16 and 17, with their small letters: Python may not know them yet.
+_NEW_CAPITALS = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+    **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
+_NEW_CAPITAL = re.compile(f"[{''.join(map(chr, _NEW_CAPITALS))}]")
+_NEWER = re.compile(f"[{NEWER}]")
 
 
 def _byte_characters() -> list[str]:
@@ -111,6 +122,8 @@ class BpeEncoder:
         self.between = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         pattern = next(p["pattern"]["Regex"] for p in parsed["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern)
+        # Letters and numbers newer than the vocabulary's character tables count as other signs.
+        self.careful = regex.compile(re.sub(r"\\p{.}", lambda kind: f"[{kind[0]}--[{NEWER}]]", pattern), regex.V1)
         # Token ids and labels by piece, as text: Python's collector need not track it.
         self.ids: dict[str, str] = {}
         self.known_labels: dict[str, str] = {}
@@ -154,7 +167,7 @@ class BpeEncoder:
             self.ids.clear()
             self.known_labels.clear()
             self.automaton.arcs.clear()
-        words = self.words.findall(piece)
+        words = (self.words if piece.isascii() or not _NEWER.search(piece) else self.careful).findall(piece)
         if words == [piece]:
             tokens = self.encode_word(piece)
             found, labels = " ".join(map(str, tokens)), self.decode(tokens)
@@ -173,7 +186,11 @@ class BpeEncoder:
         for special in [*self.between.finditer(text), None]:
             part = unicodedata.normalize("NFC", text[start:special.start() if special else len(text)])
             # Letters change case one by one: no final sigma.
-            part = part.replace("Σ", "σ").lower()
+            if not part.isascii():
+                part = part.replace("Σ", "σ")
+                if _NEW_CAPITAL.search(part):
+                    part = part.translate(_NEW_CAPITALS)
+            part = part.lower()
             for piece in _SPACE.split(part) if _ODD_SPACE.search(part) else part.split():
                 if piece:
                     ids.append(self.ids.get(piece) or self._learn(piece))

@@ -49,3 +49,10 @@ def test_a_report_shows_amounts_of_any_length(spark):
     row = ("f", "t", "buy", "EUR", "USD", "9" * 30 + ".995", "n/a", "0.00005", "1", "a")
     cells = [r.cells for r in trades.trade_report(spark.createDataFrame([row], columns)).orderBy("row_no").collect()]
     assert cells[1][4:7] == ["1" + "0" * 30 + ".00", "n/a", "0.0001"]
+
+
+def test_the_work_on_an_amount_does_not_multiply(spark):
+    rows = spark.createDataFrame([("buy", "1.00", "1.00", "1")], "buy_sell string, from_amt string, to_amt string, exchange_rate string")
+    plan = trades.counter_amount(rows)._jdf.queryExecution().optimizedPlan().toString()
+    # The product is tried with 18 digits once; each use of the result would have a copy of its own.
+    assert 0 < plan.count("as decimal(18,0)") <= 2

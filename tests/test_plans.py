@@ -30,6 +30,12 @@ def test_enrichment_plans_no_nested_loop_and_no_python(spark, sf_small):
             assert banned not in plan, (job.__name__, banned)
 
 
+def test_ticks_of_windows_are_not_shuffled(spark, sf_small):
+    for job in (fx.lookback_ticks,):
+        made = _plan(job(spark, sf_small)).split("Join")[0]  # the steps after keys have met their ticks
+        assert "Generate posexplode" in made and "Exchange" not in made and "Sort" not in made, job.__name__
+
+
 def test_pair_and_time_filters_reach_the_scan(spark, sf_small):
     quotes = spark.read.parquet(os.path.join(sf_small, "fx_quotes.parquet"))
     utc = dt.timezone.utc

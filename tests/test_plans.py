@@ -31,7 +31,7 @@ def test_enrichment_plans_no_nested_loop_and_no_python(spark, sf_small):
 
 
 def test_ticks_of_windows_are_not_shuffled(spark, sf_small):
-    for job in (fx.lookback_ticks,):
+    for job in (fx.lookback_ticks, fx.cross_tick_rates):
         made = _plan(job(spark, sf_small)).split("Join")[0]  # the steps after keys have met their ticks
         assert "Generate posexplode" in made and "Exchange" not in made and "Sort" not in made, job.__name__
 

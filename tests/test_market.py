@@ -47,3 +47,10 @@ def test_suspects_and_the_trades_they_reach(spark):
     found = [tuple(r)[2:] for r in market.suspect_quotes(quotes, trades).collect()]
     assert found == [("Q1", "b", 2.0, 1.0, pytest.approx(1.0), 3)] * 2
     assert market.suspect_quotes(quotes.limit(0), trades.limit(0)).count() == 0
+
+
+def test_venues_of_each_moment_are_not_shuffled(spark):
+    quotes = spark.createDataFrame([_quote(0, "a", 1.0, 1.3)], QUOTE)
+    plan = market.best_market(quotes)._jdf.queryExecution().executedPlan().toString()
+    made = plan.split("Join")[0]  # the steps after quotes have met the moments at which they stand
+    assert "Generate explode" in made and "Exchange" not in made

@@ -27,24 +27,26 @@ def best_market(quotes: DataFrame, lookback: int = 30, level: int = 1) -> DataFr
     ticks = level_ticks(quotes, level).withColumn("slot", _slot("timestamp", lookback))
     latest = ticks.groupBy("ccypair", "slot", "name", "timestamp").agg(
         F.max(F.struct("quoteId", "bid", "ask", "valid")).alias("quote"))
-    stated = latest.select("ccypair", "slot", "name", "timestamp", F.struct("timestamp", "quote").alias("last"))
-    carried = stated.groupBy("ccypair", "slot", "name").agg(F.max_by("last", "timestamp").alias("last")).select(
-        "ccypair", (F.col("slot") + 1).alias("slot"), "name", F.col("last.timestamp").alias("timestamp"), "last")
-    stated = stated.union(carried)
-
-    # Every venue of a slot at every moment of it, filled with the venue's last quote.
-    moments = ticks.select("ccypair", "slot", "timestamp").distinct()
-    asked = moments.join(stated.select("ccypair", "slot", "name").distinct(), ["ccypair", "slot"]).select(
-        "ccypair", "slot", "name", "timestamp", F.lit(True).alias("asked"))
-    until_now = Window.partitionBy("ccypair", "slot", "name").orderBy("timestamp")
-    filled = asked.unionByName(stated, allowMissingColumns=True).withColumn("last", F.last("last", ignorenulls=True).over(until_now))
-    age = F.unix_micros("timestamp") - F.unix_micros("last.timestamp")
-    priced = F.col("last.quote.valid") & (age <= lookback * 1_000_000)
-    return filled.where("asked").groupBy("ccypair", "timestamp").agg(
-        F.max(F.when(priced, F.col("last.quote.bid"))).alias("best_bid"),
-        F.min(F.when(priced, F.col("last.quote.ask"))).alias("best_ask"),
+    stated = latest.select("ccypair", "slot", "name", "timestamp", "quote.bid", "quote.ask", "quote.valid", F.lit(0).alias("carried"))
+    last = stated.groupBy("ccypair", "slot", "name").agg(F.max_by(F.struct("timestamp", "bid", "ask", "valid"), "timestamp").alias("last"))
+    stated = stated.union(last.select("ccypair", F.col("slot") + 1, "name", "last.*", F.lit(1)))
+
+    # A quote stands from its moment to the venue's next one.  Moments are numbered from 1 in their slot; a quote carried
+    # over stands from the first one, until it is too old.
+    moments = ticks.groupBy("ccypair", "slot").agg(F.sort_array(F.collect_set("timestamp")).alias("moments"))
+    in_slot = Window.partitionBy("ccypair", "slot").orderBy(F.when(F.col("carried") == 0, F.col("timestamp")).asc_nulls_first())
+    of_venue = Window.partitionBy("ccypair", "slot", "name").orderBy("timestamp")
+    placed = stated.withColumn("start", F.greatest(F.lit(1), F.dense_rank().over(in_slot) - F.first("carried").over(in_slot)))
+    placed = placed.withColumn("end", F.lead("start").over(of_venue)).withColumnRenamed("timestamp", "since")
+    stands = F.slice("moments", F.col("start"), F.coalesce("end", F.size("moments") + 1) - F.col("start"))
+    found = placed.join(moments, ["ccypair", "slot"]).select("ccypair", "slot", "since", "bid", "ask", "valid", F.explode(stands).alias("timestamp"))
+    # Rows of a slot are together already, so the venues of each moment are not shuffled.
+    priced = F.col("valid") & (F.unix_micros("timestamp") - F.unix_micros("since") <= lookback * 1_000_000)
+    return found.groupBy("ccypair", "slot", "timestamp").agg(
+        F.max(F.when(priced, F.col("bid"))).alias("best_bid"),
+        F.min(F.when(priced, F.col("ask"))).alias("best_ask"),
         F.count_if(priced).cast("int").alias("venues"),
-    ).withColumn("crossed", F.coalesce(F.col("best_bid") > F.col("best_ask"), F.lit(False)))
+    ).drop("slot").withColumn("crossed", F.coalesce(F.col("best_bid") > F.col("best_ask"), F.lit(False)))
 
 
 def pairs_used(enriched: DataFrame) -> DataFrame:

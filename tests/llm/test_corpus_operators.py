@@ -286,3 +286,14 @@ def test_null_ids_keep_their_rows(spark):
     assert repeated_text.remove_repeated_text(rows).count() == 5
     assert shards.assign_shards(rows, [1.0, 1.0]).count() == 5
     assert hashlib.sha256(b"").hexdigest() in {r.digest for r in exact}
+
+
+def test_the_least_score_counts_every_document(spark):
+    rng = random.Random(5)
+    model = language.train([("en", b"the cat and the dog"), ("de", b"der Hund und die Katze")], steps=5)
+    docs = _docs(spark, ["".join(rng.choices("abcdefghij ", k=8)) + "z" for _ in range(4000)])
+    scores = sorted(row.score for row in language.label_languages(docs, model).collect())
+    for quantile in (0.005, 0.1, 0.5):
+        place = quantile * (len(scores) - 1)
+        want = scores[int(place)] + (scores[math.ceil(place)] - scores[int(place)]) * (place % 1)
+        assert want - 1.1e-5 <= language.least_score(docs, model, quantile) <= want

@@ -83,6 +83,19 @@ def test_repeated_strings_are_cut_where_a_smaller_id_has_them(spark, texts, monk
         assert [bytes(r.kept) for r in sorted(found, key=lambda r: r.doc_id)] == kept
 
 
+def test_repeated_text_scans_the_documents_a_fixed_number_of_times(spark, texts):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+    docs = _docs(spark, texts)
+    repeated_text.remove_repeated_text(docs.mapInArrow(count, docs.schema)).collect()
+    # Digests, blocks, bytes of compared blocks, and the result's cut and whole texts.
+    assert scanned.value <= 5 * len(texts)
+
+
 def test_exact_duplicates_survive_a_digest_that_clashes(spark, texts):
     def weak(text):  # every text of the same length has the same digest
         return F.length(text).cast("string")

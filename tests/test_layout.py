@@ -4,6 +4,8 @@ missing boxes, stacked tables and duplicate words."""
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from tradelens.operators import layout
 
 WORDS = "doc_id string, page int, x0 double, x1 double, top double, bottom double, text string"
@@ -164,3 +166,20 @@ def test_a_layout_without_numbers_is_an_error_row(spark):
     decoded = layout.extract_layout(docs, decoder)
     assert [r.doc_id for r in layout.layout_errors(decoded).collect()] == ["a"]
     assert [r.doc_id for r in layout.layout_words(decoded).collect()] == ["b"]
+
+
+def test_decoding_hands_on_a_bounded_number_of_rows(monkeypatch):
+    class Docs:  # gives the decoding step itself, to be run on made-up files
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, step, _):
+            return step
+
+    monkeypatch.setattr(layout, "LAYOUT_ROWS_AT_ONCE", 4)
+    files = pa.record_batch({"doc_id": ["a", "b", "c"], "content": pa.array([b"3", b"x", b"7"], pa.binary())})
+    step = layout.extract_layout(Docs(), lambda content: ([(1, 0, 1, 0, 1, f"w{i}") for i in range(int(content))], []))
+    found = list(step(iter([files])))
+    assert [batch.num_rows for batch in found] == [4, 4, 3]
+    assert [(r["doc_id"], r["text"]) for batch in found for r in batch.to_pylist()] == [
+        *[("a", f"w{i}") for i in range(3)], ("b", None), *[("c", f"w{i}") for i in range(7)]]

@@ -208,6 +208,7 @@ def _reaching(words: DataFrame, col_gap: float) -> DataFrame:
 
 WORD_SCHEMA = "doc_id string, page int, x0 double, x1 double, top double, bottom double, text string"
 BOX_SCHEMA = "doc_id string, page int, x0 double, x1 double, top double, bottom double"
+LAYOUT_ROWS_AT_ONCE = 10_000  # words and boxes that a decoding task gathers
 _LAYOUT_SCHEMA = (
     "doc_id string, kind string, page int, x0 double, x1 double, top double, bottom double, text string, "
     "error string"
@@ -222,29 +223,40 @@ def extract_layout(docs: DataFrame, decoder) -> DataFrame:
     words as ``(page, x0, x1, top, bottom, text)`` and boxes as
     ``(page, x0, x1, top, bottom)``.  Output rows carry ``kind`` 'word' or
     'box'; a document the decoder rejects gives one 'error' row and the
-    others go on.  Decoding runs in Python over Arrow batches.
+    others go on.  Decoding runs in Python over Arrow batches, and hands on
+    a bounded number of rows at a time, however many documents a batch has.
     """
-    import pandas as pd
-
-    cols = ["doc_id", "kind", "page", "x0", "x1", "top", "bottom", "text", "error"]
+    import pyarrow as pa
+
+    schema = pa.schema([("doc_id", pa.string()), ("kind", pa.string()), ("page", pa.int32()), ("x0", pa.float64()), ("x1", pa.float64()),
+                        ("top", pa.float64()), ("bottom", pa.float64()), ("text", pa.string()), ("error", pa.string())])
+
+    def rows_of(doc_id, content):
+        try:
+            words, boxes = decoder(content if content is not None else b"")
+            rows = [(doc_id, "word", int(p), float(a), float(b), float(t), float(u), str(x), None)
+                    for p, a, b, t, u, x in words]
+            rows += [(doc_id, "box", int(p), float(a), float(b), float(t), float(u), None, None)
+                     for p, a, b, t, u in boxes]
+            return rows
+        except Exception as exc:  # a failing document becomes an error row
+            return [(doc_id, "error", None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
 
     def decode(batches):
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for doc_id, content in zip(pdf["doc_id"], pdf["content"]):
-                try:
-                    words, boxes = decoder(bytes(content) if content is not None else b"")
-                    rows = [(doc_id, "word", int(p), float(a), float(b), float(t), float(u), str(x), None)
-                            for p, a, b, t, u, x in words]
-                    rows += [(doc_id, "box", int(p), float(a), float(b), float(t), float(u), None, None)
-                             for p, a, b, t, u in boxes]
-                except Exception as exc:  # a failing document becomes an error row
-                    rows = [(doc_id, "error", None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
-                out += rows
-            frame = pd.DataFrame(out, columns=cols)
-            yield frame.astype({"page": "Int32"})
-
-    return docs.select("doc_id", "content").mapInPandas(decode, _LAYOUT_SCHEMA)
+            for doc_id, content in zip(batch.column("doc_id"), batch.column("content")):
+                out += rows_of(doc_id.as_py(), content.as_py())
+                while len(out) >= LAYOUT_ROWS_AT_ONCE:
+                    yield packed(out[:LAYOUT_ROWS_AT_ONCE])
+                    del out[:LAYOUT_ROWS_AT_ONCE]
+            if out:
+                yield packed(out)
+
+    def packed(rows):
+        return pa.record_batch([pa.array(values, field.type, from_pandas=True) for values, field in zip(zip(*rows), schema)], schema=schema)
+
+    return docs.select("doc_id", "content").mapInArrow(decode, _LAYOUT_SCHEMA)
 
 
 def layout_words(decoded: DataFrame) -> DataFrame:

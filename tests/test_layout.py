@@ -183,3 +183,12 @@ def test_decoding_hands_on_a_bounded_number_of_rows(monkeypatch):
     assert [batch.num_rows for batch in found] == [4, 4, 3]
     assert [(r["doc_id"], r["text"]) for batch in found for r in batch.to_pylist()] == [
         *[("a", f"w{i}") for i in range(3)], ("b", None), *[("c", f"w{i}") for i in range(7)]]
+
+
+def test_ruled_tables_copy_no_layout_to_every_executor(spark):
+    # Few bytes on disk, as layout compresses well, but many rows.
+    words = spark.createDataFrame([_word(12, 20, 12, "alpha")], WORDS)
+    boxes = spark.createDataFrame([_box(0, 30, 10, 18)], BOXES)
+    tables = layout.ruled_tables(words, boxes)
+    assert [r.cells for r in tables.collect()] == [["alpha"]]
+    assert "Broadcast" not in tables._jdf.queryExecution().executedPlan().toString()

@@ -11,6 +11,10 @@ a page), so work spreads over pages and no task sees more than one page's
 layout.  Words meet boxes through an equi-join on a coarse grid cell, with
 exact containment as a residual, so a word is compared with a handful of
 nearby boxes rather than every box of its page.
+
+Layout rows repeat their document's name, so they are far larger in memory than
+when compressed.  Spark goes by the compressed size when it decides to copy one side
+of a join to every executor, so the joins of ruled tables ask for sorted sides.
 """
 
 from __future__ import annotations
@@ -66,7 +70,7 @@ def assign_words(words: DataFrame, boxes: DataFrame, grid: float = GRID_MM) -> D
         (F.col("cx") >= F.col("x0")) & (F.col("cx") <= F.col("x1"))
         & (F.col("cy") >= F.col("top")) & (F.col("cy") <= F.col("bottom"))
     )
-    cand = w.join(b, [*PAGE, "gx", "gy"]).where(inside)
+    cand = w.join(b.hint("merge"), [*PAGE, "gx", "gy"]).where(inside)
     area = (F.col("x1") - F.col("x0")) * (F.col("bottom") - F.col("top"))
     best = cand.groupBy(*PAGE, "_wid", "w_x0", "w_top", "text").agg(
         F.min_by(F.struct("top", "x0"), F.struct(area, F.col("top"), F.col("x0"))).alias("_box")
@@ -95,7 +99,7 @@ def box_grid(boxes: DataFrame, touch: float = TOUCH_MM) -> DataFrame:
         *PAGE, "top", "table_no",
         F.row_number().over(Window.partitionBy(*PAGE, "table_no").orderBy("top")).cast("int").alias("row_no"),
     )
-    xs = boxes.select(*PAGE, "top", "x0").distinct().join(numbered, [*PAGE, "top"])
+    xs = boxes.select(*PAGE, "top", "x0").distinct().join(numbered.hint("merge"), [*PAGE, "top"])
     per_table = Window.partitionBy(*PAGE, "table_no")
     col_no = F.dense_rank().over(per_table.orderBy("x0")).cast("int")
     return xs.select(*PAGE, "top", "x0", "table_no", "row_no", col_no.alias("col_no")).select(
@@ -115,7 +119,7 @@ def ruled_tables(words: DataFrame, boxes: DataFrame, grid: float = GRID_MM, touc
             F.transform(F.sort_array(F.collect_list(F.struct("w_top", "w_x0", "text"))), lambda s: s["text"]), " "
         ).alias("text")
     )
-    grid_cells = box_grid(boxes, touch).join(texts, [*PAGE, "top", "x0"], "left")
+    grid_cells = box_grid(boxes, touch).join(texts.hint("merge"), [*PAGE, "top", "x0"], "left")
     per_row = grid_cells.groupBy(*PAGE, "table_no", "row_no", "ncols").agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", F.coalesce("text", F.lit(""))))).alias("_m")
     )

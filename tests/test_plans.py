@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tradelens.operators import enrich
 from tradelens.operators import quotes as quote_ops
 from tradelens.plans import fx, statements
 
@@ -36,6 +37,14 @@ def test_ticks_of_windows_are_not_shuffled(spark, sf_small):
         assert "Generate posexplode" in made and "Exchange" not in made and "Sort" not in made, job.__name__
 
 
+def test_quotes_are_shuffled_once_to_gather_their_ticks(spark, sf_small):
+    quotes = spark.read.parquet(os.path.join(sf_small, "fx_quotes.parquet"))
+    by_pair = enrich.tick_blocks(quotes, 30)
+    by_time = enrich.tick_blocks(quotes, 30, by=("block",)).groupBy("block").agg(F.collect_list("ccypair"))
+    for blocks in (by_pair, by_time):
+        assert _plan(blocks).count("Exchange") == 1
+
+
 def test_pair_and_time_filters_reach_the_scan(spark, sf_small):
     quotes = spark.read.parquet(os.path.join(sf_small, "fx_quotes.parquet"))
     utc = dt.timezone.utc

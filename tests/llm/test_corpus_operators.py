@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,19 @@ def test_repeated_strings_are_cut_where_a_smaller_id_has_them(spark, texts, monk
         assert [bytes(r.kept) for r in sorted(found, key=lambda r: r.doc_id)] == kept
 
 
+def test_strings_after_a_frequent_token_are_compared_in_place_and_dealt_out_in_packs():
+    line = b"made up: a line that very many of the documents have, with another end in each"
+    blocks = [line[:60] + b"%020d" % i for i in range(300)]
+    count = len(blocks)
+    batch = pa.record_batch({"id": pa.array(range(count)), "place": pa.array([0] * count), "strings": pa.array([31] * count),
+                             "bytes": pa.array(blocks, pa.binary())})
+    found = pa.Table.from_batches(repeated_text._deal_out(50, 4)(iter([batch]))).to_pylist()
+    runs, packs = ([r for r in found if (r["share"] is None) == done] for done in (True, False))
+    # Eleven strings lie in the line itself, and more in the zeros after it.
+    assert [r["id"] for r in runs] == list(range(1, count)) and min(r["strings"] for r in runs) >= 11
+    assert len(packs) <= 4 and sum(len(p["pack"]) for p in packs) // 24 + sum(r["strings"] for r in runs) == 31 * count
+
+
 def test_repeated_text_scans_the_documents_a_fixed_number_of_times(spark, texts):
     scanned = spark.sparkContext.accumulator(0)
 
